@@ -16,7 +16,7 @@ def parse_yyyymmdd(c: Column | str) -> Column:
     '201407' (too short) and '20140231' (no such day) both give NULL.
     """
     c = _c(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def utc_date(ts: Column | str) -> Column:
