@@ -77,3 +77,29 @@ def rates_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Effect rates split by year of receipt, without the minimum-rate cut."""
     inputs, build = _build(spark, base_dir)
     return rt.rates_by_year(inputs, build)
+
+
+def export_rates_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rate table published as one JSON document per indication, written and read back."""
+    from sidefx.plans.publish import read_rate_documents, write_rate_documents
+    from sidefx.session import new_work_dir
+
+    path = f"{new_work_dir(spark, 'rate-documents')}/documents"
+    write_rate_documents(_build(spark, base_dir)[1].rates, path)
+    return read_rate_documents(spark, path)
+
+
+def csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw drug table exported to CSV with a header and read back."""
+    from sidefx.plans.publish import csv_roundtrip as _roundtrip
+    from sidefx.session import new_work_dir
+
+    t = ReportTables(spark, base_dir)
+    return _roundtrip(spark, t.drugs, f"{new_work_dir(spark, 'csv')}/drugs_csv")
+
+
+def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load new landed files, rebuild rates and lists, and refresh default rankings."""
+    from sidefx.plans.refresh import nightly_refresh as _refresh
+
+    return _refresh(spark, base_dir)

@@ -1,6 +1,6 @@
 """Table schemas, readers and writers."""
 
-from sidefx.sources.schemas import RAW_REPORT_SCHEMA, TABLE_SCHEMAS
+from sidefx.sources.schemas import RAW_REPORTS, TABLE_SCHEMAS
 from sidefx.sources.tables import ReportTables, read_table
 
-__all__ = ["RAW_REPORT_SCHEMA", "TABLE_SCHEMAS", "ReportTables", "read_table"]
+__all__ = ["RAW_REPORTS", "TABLE_SCHEMAS", "ReportTables", "read_table"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sidefx.sources.schemas import RAW_REPORT_SCHEMA
+from sidefx.sources.schemas import RAW_RECORD, RAW_REPORTS
 
 
 def read_report_json(spark: SparkSession, path: str) -> DataFrame:
@@ -13,7 +13,7 @@ def read_report_json(spark: SparkSession, path: str) -> DataFrame:
     Each file holds one object with a `results` array of report records. A
     gzip file is not splittable, so parallelism comes from the number of files.
     """
-    wrapper = f"results ARRAY<STRUCT<{_fields()}>>"
+    wrapper = f"results ARRAY<STRUCT<{_as_struct_fields(RAW_RECORD)}>>"
     return (
         spark.read.schema(wrapper)
         .option("multiLine", "true")
@@ -24,7 +24,7 @@ def read_report_json(spark: SparkSession, path: str) -> DataFrame:
 
 def read_landed(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Read landed record files (Parquet, one record per row) in batch."""
-    reader = spark.read.schema(RAW_REPORT_SCHEMA)
+    reader = spark.read.schema(RAW_REPORTS)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
@@ -32,7 +32,7 @@ def read_landed(spark: SparkSession, path: str, glob: str | None = None) -> Data
 
 def stream_landed(spark: SparkSession, path: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Read landed record files as a stream; each new file is read once."""
-    reader = spark.readStream.schema(RAW_REPORT_SCHEMA)
+    reader = spark.readStream.schema(RAW_REPORTS)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
@@ -40,11 +40,16 @@ def stream_landed(spark: SparkSession, path: str, glob: str | None = None, files
     return reader.parquet(path)
 
 
-def _fields() -> str:
-    # The landed schema without the two columns added at landing time.
-    parts = []
-    for f in RAW_REPORT_SCHEMA.fields:
-        if f.name in ("source_url", "landed_at"):
-            continue
-        parts.append(f"{f.name}: {f.dataType.simpleString()}")
-    return ", ".join(parts)
+def _as_struct_fields(ddl: str) -> str:
+    """Turn top-level 'name TYPE' column definitions into 'name: TYPE' struct fields."""
+    out, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            name, _, kind = ddl[start:i].strip().partition(" ")
+            out.append(f"{name}: {kind.strip()}")
+            start = i + 1
+    return ", ".join(out)

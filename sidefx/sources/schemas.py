@@ -29,8 +29,8 @@ LEGACY_RATES = (
     "side_effect_count BIGINT, patient_count BIGINT, side_effect_prob DOUBLE"
 )
 
-# One landed source record. Every leaf is a string, as the source API sends it.
-RAW_REPORTS = (
+# One source record. Every leaf is a string, as the source API sends it.
+RAW_RECORD = (
     "safetyreportid STRING, receivedate STRING, serious STRING, seriousnesshospitalization STRING, "
     "seriousnessdeath STRING, seriousnessother STRING, "
     "primarysource STRUCT<reportercountry: STRING>, "
@@ -38,9 +38,10 @@ RAW_REPORTS = (
     "reaction: ARRAY<STRUCT<reactionmeddrapt: STRING>>, "
     "drug: ARRAY<STRUCT<medicinalproduct: STRING, drugindication: STRING, drugstartdate: STRING, "
     "drugenddate: STRING, openfda: STRUCT<brand_name: ARRAY<STRING>, generic_name: ARRAY<STRING>, "
-    "substance_name: ARRAY<STRING>, pharm_class_cs: ARRAY<STRING>>>>>, "
-    "source_url STRING, landed_at TIMESTAMP"
+    "substance_name: ARRAY<STRING>, pharm_class_cs: ARRAY<STRING>>>>>"
 )
+# A landed record: the source record plus the fetch it came from and when it landed.
+RAW_REPORTS = RAW_RECORD + ", source_url STRING, landed_at TIMESTAMP"
 
 TABLE_SCHEMAS: dict[str, str] = {
     "reports": REPORTS,
@@ -56,4 +57,8 @@ TABLE_SCHEMAS: dict[str, str] = {
     "legacy_rates": LEGACY_RATES,
 }
 
-RAW_REPORT_SCHEMA: StructType = StructType.fromDDL(RAW_REPORTS)
+
+
+def raw_report_schema() -> StructType:
+    """The landed record schema as a StructType (needs an active session)."""
+    return StructType.fromDDL(RAW_REPORTS)
