@@ -55,3 +55,15 @@ def stream_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
         glob="effect_requests*.parquet",
     )
     return spark.read.schema("request_id BIGINT, ranking_json STRING, best_four_json STRING").parquet(answers)
+
+
+def streaming_signal_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PRR alerts raised the first time each pair signals while landed records stream in."""
+    from sidefx.streaming import alerts as al
+
+    t = ReportTables(spark, base_dir)
+    work = new_work_dir(spark, "stream-alerts")
+    al.streaming_signal_alerts(
+        spark, base_dir, t.drug_names, f"{work}/state", f"{work}/checkpoint", glob="raw_reports*.parquet"
+    )
+    return spark.read.schema(al._ALERTS).parquet(f"{work}/state/alerts")
