@@ -5,6 +5,8 @@ TEST_DATA_DIR names the folder holding sf0.001, sf0.01, sf0.1 and odd.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -69,16 +71,35 @@ def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v, float_places: int):
+    if isinstance(v, float):
+        return None if v != v else round(v, float_places)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, str) and v[:1] in "[{":
+        try:
+            return json.dumps(_rounded_json(json.loads(v), float_places), sort_keys=True)
+        except ValueError:
+            return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x, float_places) for x in v)
+    return v
+
+
+def _rounded_json(v, places: int):
+    if isinstance(v, float):
+        return round(v, places)
+    if isinstance(v, list):
+        return [_rounded_json(x, places) for x in v]
+    if isinstance(v, dict):
+        return {k: _rounded_json(x, places) for k, x in v.items()}
+    return v
+
+
 def canonical_rows(rows, float_places: int = 9):
-    """Rows as sorted tuples with floats rounded, for order-free comparison."""
+    """Rows as sorted tuples with floats rounded, times in naive UTC and JSON text parsed."""
     out = []
     for r in rows:
-        vals = []
-        for v in r:
-            if isinstance(v, float):
-                v = None if v != v else round(v, float_places)
-            elif isinstance(v, list):
-                v = tuple(v)
-            vals.append(v)
+        vals = [_plain(v, float_places) for v in r]
         out.append(tuple(vals))
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
