@@ -66,7 +66,7 @@ FROM d GROUP BY 1"""
 
 VALIDATE_RAW_RECORDS_SQL = r"""
 WITH checks AS (
-  SELECT safetyreportid, source_url, landed_at, LIST_SORT(LIST_FILTER([
+  SELECT safetyreportid, source_url, timezone('UTC', landed_at) AS landed_at, LIST_SORT(LIST_FILTER([
     CASE WHEN """ + _DATE.format(x="receivedate") + r""" IS NULL THEN 'bad_receivedate' END,
     CASE WHEN patient IS NOT NULL AND patient.patientonsetage IS NOT NULL AND """ + _NUM.format(x="patient.patientonsetage") + r""" IS NULL THEN 'bad_age' END,
     CASE WHEN patient IS NOT NULL AND patient.patientsex IS NOT NULL AND NOT COALESCE(""" + _INT.format(x="patient.patientsex") + r""" IN (0, 1, 2), FALSE) THEN 'bad_sex' END,
@@ -82,7 +82,8 @@ SELECT * FROM checks WHERE LEN(problems) > 0"""
 
 PENDING_BATCHES_SQL = r"""
 WITH r AS (SELECT DISTINCT * FROM raw_reports),
-per AS (SELECT source_url, COUNT(*) AS records, MIN(landed_at) AS first_landed_at, MAX(landed_at) AS last_landed_at FROM r GROUP BY 1),
+per AS (SELECT source_url, COUNT(*) AS records, timezone('UTC', MIN(landed_at)) AS first_landed_at,
+               timezone('UTC', MAX(landed_at)) AS last_landed_at FROM r GROUP BY 1),
 st AS (SELECT queryurl AS source_url, BOOL_OR(COALESCE(results_entered = 1, FALSE)) AS entered FROM ingest_ledger GROUP BY 1)
 SELECT per.*, st.source_url IS NOT NULL AS in_ledger FROM per LEFT JOIN st USING (source_url) WHERE NOT COALESCE(st.entered, FALSE)"""
 

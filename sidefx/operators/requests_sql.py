@@ -63,7 +63,7 @@ SELECT indication_single_term, drug_short_name, side_effect, side_effect_count,
 FROM imported"""
 
 PARSE_REQUESTS_SQL = _with(_CTE_PARSED) + r"""
-SELECT request_id, route, received_at, indication,
+SELECT request_id, route, timezone('UTC', received_at) AS received_at, indication,
        CASE WHEN route IN ('recommendation', 'comparison') THEN effects END AS effects,
        CASE WHEN route = 'comparison' THEN drugs END AS drugs,
        error IS NULL AS valid, error
