@@ -28,7 +28,9 @@ def canonical_drug_names(drugs: DataFrame, drug_names: DataFrame, max_words: int
     """One row per drugs row: drug_id, medicinalproduct, drug_short_name (or NULL).
 
     The candidates of a drug are at most `max_words` rows, so the explode is
-    linear in the drug table; the canonical names join on an equality key.
+    linear in the drug table. Only the word count of the shortest match is
+    aggregated (an integer, so the aggregate stays hash-based); the phrase is
+    rebuilt from the product text afterwards.
     """
     names = (
         drug_names.select(clean_words("drug_short_name").alias("phrase"))
@@ -38,12 +40,17 @@ def canonical_drug_names(drugs: DataFrame, drug_names: DataFrame, max_words: int
     candidates = drugs.where(F.col("medicinalproduct").isNotNull()).select(
         "drug_id", F.posexplode(leading_phrases(F.col("medicinalproduct"), max_words)).alias("words", "phrase")
     )
-    matched = (
-        candidates.join(names, "phrase")
-        .groupBy("drug_id")
-        .agg(F.min_by("phrase", "words").alias("drug_short_name"))
+    shortest = candidates.join(names, "phrase").groupBy("drug_id").agg(F.min("words").alias("words"))
+    phrases = leading_phrases(F.col("medicinalproduct"), max_words)
+    return (
+        drugs.select("drug_id", "medicinalproduct")
+        .join(shortest, "drug_id", "left")
+        .select(
+            "drug_id",
+            "medicinalproduct",
+            F.when(F.col("words").isNotNull(), F.element_at(phrases, F.col("words") + 1)).alias("drug_short_name"),
+        )
     )
-    return drugs.select("drug_id", "medicinalproduct").join(matched, "drug_id", "left")
 
 
 def drug_name_map(drugs: DataFrame, drug_names: DataFrame) -> DataFrame:

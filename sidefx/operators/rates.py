@@ -63,12 +63,15 @@ def exposures_of(
     return (
         co.labelled_mentions(indications)
         .where(F.col("drug_id").isNotNull())
-        # top holds at most n rows and supported at most n times the drug vocabulary.
+        # top holds at most n rows, and supported at most n rows per canonical
+        # name, a dictionary that does not grow with the reports: both are
+        # broadcast, so the mentions are filtered without a shuffle.
         .join(F.broadcast(top.select("indication")), "indication", "left_semi")
         .join(drug_map, "drug_id")
-        .join(supported.select("indication", "drug_short_name"), ["indication", "drug_short_name"], "left_semi")
-        .join(cohort_ids, "patientid", "left_semi")
+        .join(F.broadcast(supported.select("indication", "drug_short_name")), ["indication", "drug_short_name"], "left_semi")
         .select("patientid", "indication", "drug_short_name")
+        .repartition("patientid")
+        .join(cohort_ids, "patientid", "left_semi")
         .distinct()
     )
 
