@@ -1,38 +1,70 @@
 """Sets of side effects reported together, and rules between them.
 
-Mining uses Spark's parallel FP-growth. Each transaction is one report's set
-of distinct effects, so collecting it is bounded by the size of one report.
+Sets are mined level by level (Apriori). A report's candidate sets of size
+k+1 extend its frequent sets of size k by one larger effect of the same
+report, so only frequent prefixes are ever extended. Every count is an
+ordinary aggregate that combines map-side, so an effect on a large share of
+reports never gathers its reports in one task. Frequent effects number at
+most 1 / min_share, which bounds the broadcast lists of frequent sets.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def effect_transactions(report_effects: DataFrame) -> DataFrame:
-    """One row per report with at least one effect: (patientid, items)."""
-    return report_effects.groupBy("patientid").agg(F.collect_set("side_effect").alias("items"))
+def _total(report_effects: DataFrame) -> DataFrame:
+    # One row: the number of reports with at least one effect.
+    return report_effects.select("patientid").distinct().agg(F.count(F.lit(1)).alias("t"))
 
 
-def frequent_effect_sets(transactions: DataFrame, min_share: float = 0.01, max_size: int = 3) -> DataFrame:
-    """Effect sets of up to `max_size` items on at least `min_share` of reports.
+def frequent_effect_sets(report_effects: DataFrame, min_share: float = 0.01, max_size: int = 3) -> DataFrame:
+    """Effect sets of 1..max_size effects on at least `min_share` of reports.
 
-    Columns: effects (sorted), size, support, share.
+    `report_effects` are distinct (patientid, side_effect) rows. Columns:
+    effects (sorted), size, support, share.
     """
-    model = FPGrowth(itemsCol="items", minSupport=min_share, minConfidence=1.0).fit(transactions)
-    # One row: the number of transactions.
-    total = transactions.agg(F.count(F.lit(1)).alias("t"))
-    return (
-        model.freqItemsets.where(F.size("items") <= max_size)
-        .crossJoin(F.broadcast(total))
-        .select(
-            F.array_sort("items").alias("effects"),
-            F.size("items").cast("int").alias("size"),
-            F.col("freq").cast("long").alias("support"),
-            (F.col("freq") / F.col("t")).alias("share"),
+    total = F.broadcast(_total(report_effects))
+    enough = F.col("support") >= F.lit(min_share) * F.col("t")
+
+    singles = (
+        report_effects.groupBy("side_effect")
+        .agg(F.count(F.lit(1)).alias("support"))
+        .crossJoin(total)
+        .where(enough)
+        .select(F.array("side_effect").alias("effects"), "support", "t")
+    )
+    frequent_items = singles.select(F.col("effects")[0].alias("side_effect"))
+    # Only reports' frequent effects can be part of a frequent set.
+    items = report_effects.join(F.broadcast(frequent_items), "side_effect").select("patientid", "side_effect")
+
+    levels = [singles]
+    current = items.select("patientid", F.array("side_effect").alias("effects"))
+    for _ in range(2, max_size + 1):
+        frequent_prev = F.broadcast(levels[-1].select("effects"))
+        grown = (
+            current.join(frequent_prev, "effects", "left_semi")
+            .join(items, "patientid")
+            .where(F.col("side_effect") > F.element_at("effects", -1))
+            .select("patientid", F.concat("effects", F.array("side_effect")).alias("effects"))
         )
+        counted = (
+            grown.groupBy("effects")
+            .agg(F.count(F.lit(1)).alias("support"))
+            .crossJoin(total)
+            .where(enough)
+        )
+        levels.append(counted.select("effects", "support", "t"))
+        current = grown
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out.select(
+        "effects",
+        F.size("effects").cast("int").alias("size"),
+        F.col("support").cast("long").alias("support"),
+        (F.col("support") / F.col("t")).alias("share"),
     )
 
 
@@ -44,13 +76,11 @@ def effect_association_rules(sets: DataFrame, min_confidence: float = 0.3) -> Da
     consequent are found by joining the sets with themselves on exact arrays.
     """
     big = sets.where(F.col("size").isin(2, 3)).select("effects", "support")
-    splits = big.select(
-        "effects", "support", F.explode("effects").alias("consequent")
-    ).withColumn("antecedent", F.array_remove("effects", F.col("consequent")))
-    ante = sets.select(F.col("effects").alias("antecedent"), F.col("support").alias("ante_support"))
-    single = sets.where(F.col("size") == 1).select(
-        F.col("effects")[0].alias("consequent"), F.col("share").alias("cons_share")
+    splits = big.select("effects", "support", F.explode("effects").alias("consequent")).withColumn(
+        "antecedent", F.array_remove("effects", F.col("consequent"))
     )
+    ante = sets.select(F.col("effects").alias("antecedent"), F.col("support").alias("ante_support"))
+    single = sets.where(F.col("size") == 1).select(F.col("effects")[0].alias("consequent"), F.col("share").alias("cons_share"))
     rules = (
         splits.join(ante, "antecedent")
         .join(single, "consequent")

@@ -128,36 +128,53 @@ def _log_nb(n: Column, e: Column, alpha: float, beta: float) -> Column:
     )
 
 
-def ebgm_summary(counts: DataFrame, e_bins: int = 400) -> DataFrame:
+def ebgm_summary(counts: DataFrame, exact_below: int = 200, bins_per_decade: int = 50, e_bins_per_unit: int = 10) -> DataFrame:
     """A compact summary of (a, expected) for fitting the prior.
 
-    Pairs are grouped by a and by a fine logarithmic bin of the expected count,
-    keeping the mean expected count per cell. Its size depends on the spread of
-    the counts, not on the number of pairs.
+    Pairs fall into cells: a exactly below `exact_below` and in logarithmic
+    bins above it; the expected count in bins of 1/`e_bins_per_unit` on the
+    natural-log scale. Each cell keeps the mean a, the mean expected count and
+    its number of pairs. The number of cells is bounded by the ranges of a and
+    E, not by the number of pairs, so the summary can go to the driver.
     """
     expected = (_d("a") + _d("b")) * (_d("a") + _d("c")) / _d("n")
     cells = counts.select(F.col("a"), expected.alias("e")).where(F.col("e") > 0)
-    b = F.floor(F.log(F.col("e")) * (e_bins / 20.0))
-    return cells.groupBy("a", b.alias("bin")).agg(F.avg("e").alias("e"), F.count(F.lit(1)).alias("w"))
+    a_bin = F.when(F.col("a") < exact_below, F.col("a")).otherwise(
+        F.lit(exact_below) + F.floor(F.log10(F.col("a") / exact_below) * bins_per_decade)
+    )
+    e_bin = F.floor(F.log(F.col("e")) * e_bins_per_unit)
+    return cells.groupBy(a_bin.alias("a_bin"), e_bin.alias("e_bin")).agg(
+        F.avg("a").alias("a"), F.avg("e").alias("e"), F.count(F.lit(1)).alias("w")
+    )
 
 
-def fit_gamma_mixture(summary_rows: list[tuple[int, float, int]], iterations: int = 400) -> tuple[float, float, float, float, float]:
+def _np_lgamma(x):
+    """log Gamma for positive NumPy arrays (shift by 6, then Stirling's series)."""
+    import numpy as np
+
+    z = x + 6.0
+    series = (z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5)
+    return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
+
+
+def fit_gamma_mixture(summary_rows: list[tuple[float, float, int]], iterations: int = 400) -> tuple[float, float, float, float, float]:
     """Maximum marginal likelihood fit of a two-gamma mixture prior (DuMouchel).
 
     `summary_rows` holds (a, expected, weight) cells from `ebgm_summary`. The
     fit runs a compass search on the log parameters with NumPy over those cells.
     """
     import numpy as np
-    from math import lgamma
 
     n = np.array([r[0] for r in summary_rows], dtype=float)
     e = np.array([r[1] for r in summary_rows], dtype=float)
     w = np.array([r[2] for r in summary_rows], dtype=float)
-    lg_n1 = np.array([lgamma(v + 1) for v in n])
-    vec_lgamma = np.vectorize(lgamma)
+    lg_n1 = _np_lgamma(n + 1)
 
     def log_nb(alpha, beta):
-        return vec_lgamma(alpha + n) - lgamma(alpha) - lg_n1 + n * np.log(e / (e + beta)) + alpha * np.log(beta / (e + beta))
+        return (
+            _np_lgamma(alpha + n) - _np_lgamma(np.array([alpha]))[0] - lg_n1
+            + n * np.log(e / (e + beta)) + alpha * np.log(beta / (e + beta))
+        )
 
     def nll(theta):
         a1, b1, a2, b2 = np.exp(theta[:4])
@@ -167,8 +184,7 @@ def fit_gamma_mixture(summary_rows: list[tuple[int, float, int]], iterations: in
         m = np.maximum(l1, l2)
         return -np.sum(w * (m + np.log(np.exp(l1 - m) + np.exp(l2 - m))))
 
-    theta = np.log(np.array([0.2, 0.1, 2.0, 4.0, 1.0]))
-    theta[4] = 0.0
+    theta = np.array([np.log(0.2), np.log(0.1), np.log(2.0), np.log(4.0), 0.0])
     best = nll(theta)
     step = 1.0
     for _ in range(iterations):

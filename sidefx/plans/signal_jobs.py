@@ -42,7 +42,7 @@ def ebgm_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     whose size does not grow with the number of pairs.
     """
     counts = _counts(spark, base_dir)
-    cells = [(int(r["a"]), float(r["e"]), int(r["w"])) for r in sg.ebgm_summary(counts).collect()]
+    cells = [(float(r["a"]), float(r["e"]), int(r["w"])) for r in sg.ebgm_summary(counts).collect()]
     prior = sg.fit_gamma_mixture(cells)
     return sg.ebgm_signals(counts, prior)
 
