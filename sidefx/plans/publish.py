@@ -55,3 +55,21 @@ def csv_roundtrip(spark: SparkSession, drugs: DataFrame, path: str) -> DataFrame
     """Export the raw drug table to CSV with a header and read it back with its schema."""
     write_csv(drugs, path)
     return read_csv(spark, path, DRUGS)
+
+
+def write_drug_name_map(canonical: DataFrame, out_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Store the drug_id -> canonical name map as a table and as CSV with a header.
+
+    Returns the map read back from the CSV files, which equals the table.
+    """
+    from sidefx.sources.csv_files import read_csv as _read, write_csv as _write
+
+    d = out_dir.rstrip("/")
+    write_table(canonical, f"{d}/drug_name_map", mode)
+    _write(canonical, f"{d}/drug_name_map_csv", mode)
+    return _read(canonical.sparkSession, f"{d}/drug_name_map_csv", "drug_id BIGINT, medicinalproduct STRING, drug_short_name STRING")
+
+
+def write_legacy_rates(imported: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Store imported legacy rates partitioned by condition slug, one task per slug."""
+    write_table(imported.repartition("indication_single_term"), path, mode, ["indication_single_term"])

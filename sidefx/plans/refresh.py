@@ -10,7 +10,8 @@ from sidefx.operators import ingest as ig
 from sidefx.operators import ledger as ld
 from sidefx.operators import rates as rt
 from sidefx.plans.loading import load_records
-from sidefx.plans.publish import write_rate_build, write_rate_documents, write_table
+from sidefx.operators.names import canonical_drug_names
+from sidefx.plans.publish import write_drug_name_map, write_rate_build, write_rate_documents, write_table
 from sidefx.session import new_work_dir
 from sidefx.sources.layered import LayeredTables
 from sidefx.sources.storage import read_or_empty
@@ -23,8 +24,9 @@ def refresh(spark: SparkSession, stored_dir: str, raw: DataFrame, ledger_path: s
 
     1. Load landed records from fetches the ledger does not mark entered into
        `new_rows_dir`, and mark them.
-    2. Rebuild the rates over the stored and new rows together.
-    3. Write the rate build, effect lists, default rankings and JSON documents.
+    2. Rebuild the canonical name map and the rates over the stored and new rows together.
+    3. Write the name map (table and CSV), the rate build, effect lists,
+       default rankings and JSON documents.
 
     Returns the refreshed default rankings.
     """
@@ -34,6 +36,7 @@ def refresh(spark: SparkSession, stored_dir: str, raw: DataFrame, ledger_path: s
     tables = LayeredTables(spark, [stored_dir, new_rows_dir])
     build = rt.build_rates(rt.RateInputs.from_tables(tables), DEFAULT_RATES)
     d = out_dir.rstrip("/")
+    write_drug_name_map(canonical_drug_names(tables.drugs, tables.drug_names), f"{d}/names")
     write_rate_build(build, f"{d}/build", mode="overwrite")
     rates = spark.read.parquet(f"{d}/build/effect_rates")
     choices = rt.effect_choices(rates, DEFAULT_SERVE.effect_choices)

@@ -137,3 +137,30 @@ def test_quarantine_split(spark, odd_dir):
     problems = ig.record_problems(raw)
     hard = problems.where(F.size(F.filter("problems", lambda x: ~x.isin(*ig.SOFT_PROBLEMS))) > 0).count()
     assert ig.loadable(raw).count() == raw.count() - hard
+
+
+def test_answer_requests_writes_each_answer_once(spark, odd_dir, scratch):
+    from sidefx.operators import legacy as lg
+    from sidefx.operators import requests as rq
+    from sidefx.plans.serving import answer_requests
+
+    requests = spark.read.schema(sc.EFFECT_REQUESTS).parquet(f"{odd_dir}/effect_requests.parquet")
+    rates = lg.import_legacy_rates(spark.read.schema(sc.LEGACY_RATES).parquet(f"{odd_dir}/legacy_rates.parquet"))
+    first = answer_requests(spark, requests, rates, scratch).count()
+    again = answer_requests(spark, requests, rates, scratch)
+    assert again.count() == first == again.select("request_id").distinct().count()
+    parsed = rq.parse_requests(requests)
+    assert first == parsed.where("valid").count()
+    assert spark.read.parquet(f"{scratch}/quarantined_requests").count() == parsed.where("not valid").count()
+
+
+def test_drug_name_map_round_trips_through_csv(spark, odd_dir, scratch):
+    from sidefx.operators.names import canonical_drug_names
+    from sidefx.plans.publish import write_drug_name_map
+
+    drugs = spark.read.schema(sc.DRUGS).parquet(f"{odd_dir}/drugs.parquet")
+    names = spark.read.schema(sc.DRUG_NAMES).parquet(f"{odd_dir}/drug_names.parquet")
+    canonical = canonical_drug_names(drugs, names)
+    back = write_drug_name_map(canonical, scratch)
+    assert sorted(back.collect()) == sorted(canonical.collect())
+    assert sorted(spark.read.parquet(f"{scratch}/drug_name_map").collect()) == sorted(canonical.collect())
