@@ -47,6 +47,11 @@ def top_indications(indications: DataFrame, n: int = 39) -> DataFrame:
     )
 
 
+def indication_catalog(top: DataFrame) -> DataFrame:
+    """The chosen indications and their slugs, in alphabetical order of label."""
+    return top.select("indication", "indication_single_term").orderBy("indication")
+
+
 def drug_mention_counts(indications: DataFrame, drug_map: DataFrame, top: DataFrame) -> DataFrame:
     """Mentions per (top indication, canonical drug), before any support cut.
 

@@ -57,6 +57,20 @@ def _positions(spark: SparkSession, values: list[str], name: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], f"position INT, {name} STRING")
 
 
+def effect_rates_for(rates: DataFrame, indication_single_term: str, effects: list[str]) -> DataFrame:
+    """Rates of the chosen effects for every drug of one condition.
+
+    Columns: side_effect, drug_short_name, effect_proportion. An empty effect
+    list is an error.
+    """
+    if not effects:
+        raise ValueError("effects must not be empty")
+    wanted = sorted(set(_normed_list(effects)))
+    return rates.where(
+        (F.col("indication_single_term") == indication_single_term) & F.col("side_effect").isin(wanted)
+    ).select("side_effect", "drug_short_name", "effect_proportion")
+
+
 def single_drug_rates(rates: DataFrame, indication_single_term: str, drug: str, effects: list[str]) -> DataFrame:
     """Rates of the chosen effects for one drug and condition, highest first.
 

@@ -24,9 +24,14 @@ def leading_phrases(text: F.Column, max_words: int = MAX_WORDS) -> F.Column:
     return F.transform(F.sequence(F.lit(1), n), lambda k: F.array_join(F.slice(words, 1, k), " "))
 
 
-def canonical_drug_names(drugs: DataFrame, drug_names: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
+def canonical_drug_names(
+    drugs: DataFrame, drug_names: DataFrame, max_words: int = MAX_WORDS, stop_names: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per drugs row: drug_id, medicinalproduct, drug_short_name (or NULL).
 
+    `stop_names` are canonical names never to match, such as a salt word that
+    is also listed as a name.
+
     The candidates of a drug are at most `max_words` rows, so the explode is
     linear in the drug table. Only the word count of the shortest match is
     aggregated (an integer, so the aggregate stays hash-based); the phrase is
@@ -37,6 +42,8 @@ def canonical_drug_names(drugs: DataFrame, drug_names: DataFrame, max_words: int
         .where(F.col("phrase") != "")
         .distinct()
     )
+    if stop_names:
+        names = names.where(~F.col("phrase").isin(*[" ".join(n.upper().split()) for n in stop_names]))
     candidates = drugs.where(F.col("medicinalproduct").isNotNull()).select(
         "drug_id", F.posexplode(leading_phrases(F.col("medicinalproduct"), max_words)).alias("words", "phrase")
     )

@@ -149,3 +149,5 @@ ec AS (SELECT d.year, d.indication, d.drug_short_name, e.side_effect, COUNT(*) A
 SELECT year, indication, drug_short_name, side_effect, side_effect_count, patient_count,
        side_effect_count / patient_count AS side_effect_prob
 FROM ec JOIN pc USING (year, indication, drug_short_name)"""
+
+INDICATION_CATALOG_SQL = _with(_CTE_TOP) + "\nSELECT indication, indication_single_term FROM top"

@@ -103,3 +103,9 @@ def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     from sidefx.plans.refresh import nightly_refresh as _refresh
 
     return _refresh(spark, base_dir)
+
+
+def indication_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The top indications and their slugs, alphabetically, for the condition chooser."""
+    t = ReportTables(spark, base_dir)
+    return co.indication_catalog(co.top_indications(t.indications, DEFAULT_RATES.top_n))

@@ -44,3 +44,22 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+BASE_TABLES = ("reports", "side_effects", "patient_side_effects", "drugs", "patient_drugs", "indications", "ingest_ledger")
+
+
+def create_tables(spark: SparkSession, database_dir: str, tables: tuple[str, ...] = BASE_TABLES) -> list[str]:
+    """Create each typed base table as an empty Parquet table unless it exists.
+
+    Returns the names of the tables created.
+    """
+    from sidefx.sources.schemas import TABLE_SCHEMAS
+
+    created = []
+    for name in tables:
+        path = f"{database_dir.rstrip('/')}/{name}.parquet"
+        if not path_exists(spark, path):
+            spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(path)
+            created.append(name)
+    return created

@@ -92,3 +92,16 @@ def test_ineffectiveness_keeps_drugs_never_reported_ineffective(inputs):
     build = rt.build_rates(inputs, RateConfig(support_above=2))
     got = {(r.drug_short_name, r.rank, r.ineffective_count) for r in rt.ineffectiveness_ranking(build.patient_counts, build.effect_counts).collect()}
     assert got == {("ALPHA", 1, 0), ("BETA", 2, 0)}
+
+
+def test_stop_names_and_create_tables(spark, inputs, scratch):
+    from sidefx.operators.names import canonical_drug_names
+    from sidefx.sources.storage import create_tables
+
+    names = {r.drug_id: r.drug_short_name for r in canonical_drug_names(inputs.drugs, inputs.drug_names, stop_names=("beta",)).collect()}
+    assert names[3] is None and names[1] == "ALPHA"
+    assert sorted(create_tables(spark, scratch)) == sorted(
+        ["reports", "side_effects", "patient_side_effects", "drugs", "patient_drugs", "indications", "ingest_ledger"]
+    )
+    assert create_tables(spark, scratch) == []
+    assert spark.read.parquet(f"{scratch}/reports.parquet").columns[0] == "patientid"

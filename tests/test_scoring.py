@@ -160,3 +160,20 @@ def test_import_keeps_largest_counts_and_rounds_half_up(spark):
     assert got[("BETA", "RASH")].patient_count == 0 and got[("BETA", "RASH")].effect_proportion is None
     assert got[("GAMMA", "RASH")].effect_proportion == 1.2
     assert len(got) == 3
+
+
+def test_wide_comparison_and_rates_for_every_drug(spark, rates):
+    body = json.dumps({"rankedSideEffects": ["NAUSEA", "DIZZINESS"], "drugList": ["E", "B", "A"]})
+    df = spark.createDataFrame(
+        [(1, None, "comparison", "ANXIETY", body)],
+        "request_id long, received_at timestamp, route string, indication_param string, body string",
+    )
+    wide = rq.comparison_matrix(rq.compare_drugs(rq.parse_requests(df), rates), 3).orderBy("effect_position").collect()
+    assert [(r.side_effect, r.drug_1, r.drug_2, r.drug_3) for r in wide] == [
+        ("NAUSEA", "0.0", "10.0", "50.0"),
+        ("DIZZINESS", "33.3", "60.0", "20.0"),
+    ]
+    got = {(r.side_effect, r.drug_short_name) for r in lg.effect_rates_for(rates, "anxiety", ["nausea", "RASH"]).collect()}
+    assert got == {("NAUSEA", "A"), ("NAUSEA", "B"), ("NAUSEA", "C")}
+    with pytest.raises(ValueError):
+        lg.effect_rates_for(rates, "anxiety", [])
