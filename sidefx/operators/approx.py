@@ -58,10 +58,8 @@ def approx_top_effects(patient_side_effects: DataFrame, side_effects: DataFrame,
     per_label = per_id.join(effect_labels(side_effects), "side_effect_id").groupBy("side_effect").agg(
         F.sum("n").alias("count_estimate")
     )
-    # One row: all labelled reaction rows.
-    total = per_label.agg(F.sum("count_estimate").alias("r"))
-    return (
-        per_label.crossJoin(F.broadcast(total))
-        .where(F.col("count_estimate") >= F.lit(min_share) * F.col("r"))
-        .select("side_effect", F.col("count_estimate").cast("long").alias("count_estimate"))
+    # All labelled reaction rows, as a scalar subquery.
+    total = per_label.agg(F.sum("count_estimate")).scalar()
+    return per_label.where(F.col("count_estimate") >= F.lit(min_share) * total).select(
+        "side_effect", F.col("count_estimate").cast("long").alias("count_estimate")
     )

@@ -35,19 +35,18 @@ def drug_cooccurrence(report_drugs: DataFrame, min_reports: int = 5) -> DataFram
         .agg(F.count(F.lit(1)).alias("reports"))
         .where(F.col("reports") >= min_reports)
     )
-    # One row: reports naming at least one canonical drug.
-    n = report_drugs.select("patientid").distinct().agg(F.count(F.lit(1)).alias("n"))
+    # Reports naming at least one canonical drug, as a scalar subquery.
+    n = report_drugs.select("patientid").distinct().agg(F.count(F.lit(1))).scalar()
     na = n_x.select(F.col("drug_short_name").alias("drug_a"), F.col("n_x").alias("n_a"))
     nb = n_x.select(F.col("drug_short_name").alias("drug_b"), F.col("n_x").alias("n_b"))
     return (
         pairs.join(na, "drug_a")
         .join(nb, "drug_b")
-        .crossJoin(F.broadcast(n))
         .select(
             "drug_a",
             "drug_b",
             "reports",
-            (F.col("n") * F.col("reports") / (F.col("n_a") * F.col("n_b"))).alias("lift"),
+            (n * F.col("reports") / (F.col("n_a") * F.col("n_b"))).alias("lift"),
         )
     )
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _total(report_effects: DataFrame) -> DataFrame:
-    # One row: the number of reports with at least one effect.
-    return report_effects.select("patientid").distinct().agg(F.count(F.lit(1)).alias("t"))
+def _total(report_effects: DataFrame) -> F.Column:
+    """The number of reports with at least one effect, as a scalar subquery."""
+    return report_effects.select("patientid").distinct().agg(F.count(F.lit(1))).scalar()
 
 
 def frequent_effect_sets(report_effects: DataFrame, min_share: float = 0.01, max_size: int = 3) -> DataFrame:
@@ -25,15 +25,14 @@ def frequent_effect_sets(report_effects: DataFrame, min_share: float = 0.01, max
     `report_effects` are distinct (patientid, side_effect) rows. Columns:
     effects (sorted), size, support, share.
     """
-    total = F.broadcast(_total(report_effects))
-    enough = F.col("support") >= F.lit(min_share) * F.col("t")
+    total = _total(report_effects)
+    enough = F.col("support") >= F.lit(min_share) * total
 
     singles = (
         report_effects.groupBy("side_effect")
         .agg(F.count(F.lit(1)).alias("support"))
-        .crossJoin(total)
         .where(enough)
-        .select(F.array("side_effect").alias("effects"), "support", "t")
+        .select(F.array("side_effect").alias("effects"), "support")
     )
     frequent_items = singles.select(F.col("effects")[0].alias("side_effect"))
     # Only reports' frequent effects can be part of a frequent set.
@@ -49,13 +48,8 @@ def frequent_effect_sets(report_effects: DataFrame, min_share: float = 0.01, max
             .where(F.col("side_effect") > F.element_at("effects", -1))
             .select("patientid", F.concat("effects", F.array("side_effect")).alias("effects"))
         )
-        counted = (
-            grown.groupBy("effects")
-            .agg(F.count(F.lit(1)).alias("support"))
-            .crossJoin(total)
-            .where(enough)
-        )
-        levels.append(counted.select("effects", "support", "t"))
+        counted = grown.groupBy("effects").agg(F.count(F.lit(1)).alias("support")).where(enough)
+        levels.append(counted.select("effects", "support"))
         current = grown
     out = levels[0]
     for level in levels[1:]:
@@ -64,7 +58,7 @@ def frequent_effect_sets(report_effects: DataFrame, min_share: float = 0.01, max
         "effects",
         F.size("effects").cast("int").alias("size"),
         F.col("support").cast("long").alias("support"),
-        (F.col("support") / F.col("t")).alias("share"),
+        (F.col("support") / total).alias("share"),
     )
 
 

@@ -47,14 +47,14 @@ def mark_entered_batches(ledger: DataFrame, landed_urls: DataFrame) -> DataFrame
         F.when(F.col("_landed"), F.lit(1)).otherwise(F.col("results_entered")).cast("int").alias("results_entered"),
     )
     unknown = urls.join(ledger.select("queryurl"), "queryurl", "left_anti")
-    top_id = ledger.agg(F.coalesce(F.max("queryid"), F.lit(0)).alias("_top"))
+    # The largest existing id, as a scalar subquery.
+    top_id = ledger.agg(F.coalesce(F.max("queryid"), F.lit(0))).scalar()
     bucket = F.pmod(F.xxhash64("queryurl"), F.lit(_ID_BUCKETS))
     numbered = unknown.withColumn("_b", bucket).withColumn(
         "_i", F.row_number().over(Window.partitionBy("_b").orderBy("queryurl")) - 1
     )
-    # top_id is a one-row aggregate.
-    added = numbered.crossJoin(F.broadcast(top_id)).select(
-        (F.col("_top") + 1 + F.col("_i") * _ID_BUCKETS + F.col("_b")).cast("long").alias("queryid"),
+    added = numbered.select(
+        (top_id + 1 + F.col("_i") * _ID_BUCKETS + F.col("_b")).cast("long").alias("queryid"),
         "queryurl",
         F.lit(1).cast("int").alias("results_entered"),
     )

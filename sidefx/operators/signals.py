@@ -30,17 +30,17 @@ def drug_event_counts(report_drugs: DataFrame, report_effects: DataFrame) -> Dat
     a = drugs.join(effects, "patientid").groupBy("drug_short_name", "side_effect").agg(F.count(F.lit(1)).alias("a"))
     n_x = drugs.groupBy("drug_short_name").agg(F.count(F.lit(1)).alias("n_x"))
     n_e = effects.groupBy("side_effect").agg(F.count(F.lit(1)).alias("n_e"))
-    # One row: the size of the universe.
-    n = drugs.select("patientid").distinct().agg(F.count(F.lit(1)).alias("n"))
-    t = a.join(n_x, "drug_short_name").join(n_e, "side_effect").crossJoin(F.broadcast(n))
+    # The size of the universe, as a scalar subquery.
+    n = drugs.select("patientid").distinct().agg(F.count(F.lit(1))).scalar()
+    t = a.join(n_x, "drug_short_name").join(n_e, "side_effect")
     return t.select(
         "drug_short_name",
         "side_effect",
         "a",
         (F.col("n_x") - F.col("a")).alias("b"),
         (F.col("n_e") - F.col("a")).alias("c"),
-        (F.col("n") - F.col("n_x") - F.col("n_e") + F.col("a")).alias("d"),
-        "n",
+        (n - F.col("n_x") - F.col("n_e") + F.col("a")).alias("d"),
+        n.alias("n"),
     )
 
 
@@ -255,13 +255,13 @@ def first_signal_quarter(report_drugs: DataFrame, report_effects: DataFrame, rep
     n_inc = qd.select("patientid", "q").distinct().groupBy("q").agg(F.count(F.lit(1)).alias("dn"))
 
     all_q = n_inc.select("q")
-    span = all_q.agg(F.max("q").alias("last_q"))
-    # One row: the last quarter with reports.
-    firsts = a_inc.groupBy("drug_short_name", "side_effect").agg(F.min("q").alias("first_q")).crossJoin(F.broadcast(span))
+    # The last quarter with reports, as a scalar subquery.
+    last_q = all_q.agg(F.max("q")).scalar()
+    firsts = a_inc.groupBy("drug_short_name", "side_effect").agg(F.min("q").alias("first_q"))
     grid = firsts.select(
         "drug_short_name",
         "side_effect",
-        F.explode(F.sequence("first_q", "last_q", F.expr("INTERVAL 3 MONTHS"))).alias("q"),
+        F.explode(F.sequence("first_q", last_q, F.expr("INTERVAL 3 MONTHS"))).alias("q"),
     )
 
     def running(df: DataFrame, keys: list[str], inc: str, out: str) -> DataFrame:

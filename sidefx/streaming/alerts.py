@@ -68,16 +68,16 @@ def signals_from_totals(totals: DataFrame) -> DataFrame:
     pairs = totals.where(F.col("kind") == "pair").select("drug_short_name", "side_effect", F.col("n").alias("a"))
     per_drug = totals.where(F.col("kind") == "drug").select("drug_short_name", F.col("n").alias("n_x"))
     per_effect = totals.where(F.col("kind") == "effect").select("side_effect", F.col("n").alias("n_e"))
-    # One row: the universe size.
-    n = totals.where(F.col("kind") == "total").select("n")
-    table = pairs.join(per_drug, "drug_short_name").join(per_effect, "side_effect").crossJoin(F.broadcast(n)).select(
+    # The universe size, as a scalar subquery.
+    n = totals.where(F.col("kind") == "total").agg(F.sum("n")).scalar()
+    table = pairs.join(per_drug, "drug_short_name").join(per_effect, "side_effect").select(
         "drug_short_name",
         "side_effect",
         "a",
         (F.col("n_x") - F.col("a")).alias("b"),
         (F.col("n_e") - F.col("a")).alias("c"),
-        (F.col("n") - F.col("n_x") - F.col("n_e") + F.col("a")).alias("d"),
-        "n",
+        (n - F.col("n_x") - F.col("n_e") + F.col("a")).alias("d"),
+        n.alias("n"),
     )
     return table.where(F.col("a") >= 3).select("drug_short_name", "side_effect", "a", *prr_columns()).where("signal")
 
