@@ -8,7 +8,6 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sidefx.operators import approx as ap
 from sidefx.operators import cooccurrence as cc
 from sidefx.operators import insights as ins
 from sidefx.operators import models as ml

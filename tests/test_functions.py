@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from sidefx.functions import clean_label, clean_words, norm, parse_yyyymmdd, percent_text, ratio_half_up, slug, to_double, to_int
 from sidefx.functions.text import url_decode_lenient

@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from sidefx.operators import legacy as lg
 from sidefx.operators import rates as rt
