@@ -52,14 +52,19 @@ def drug_cooccurrence(report_drugs: DataFrame, min_reports: int = 5) -> DataFram
 
 
 def interaction_signals(
-    report_drugs: DataFrame, report_effects: DataFrame, pairs: DataFrame, min_a: int = 3, factor: float = 2.0
+    report_drugs: DataFrame,
+    report_effects: DataFrame,
+    pairs: DataFrame,
+    min_a: int = 3,
+    factor: float = 2.0,
+    in_universe: bool = False,
 ) -> DataFrame:
     """Effects reported far more often with two drugs together than with either alone.
 
     `pairs` are co-occurring drug pairs (drug_a, drug_b). Counts use the reports
     that name at least one drug and one effect.
     """
-    drugs, effects = universe(report_drugs, report_effects)
+    drugs, effects = (report_drugs, report_effects) if in_universe else universe(report_drugs, report_effects)
     pair_keys = pairs.select("drug_a", "drug_b")
     on_report = drug_pairs_on_reports(drugs).join(pair_keys, ["drug_a", "drug_b"], "left_semi")
     n_ab = on_report.groupBy("drug_a", "drug_b").agg(F.count(F.lit(1)).alias("n_ab"))

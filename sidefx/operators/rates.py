@@ -105,9 +105,13 @@ def exposed_patient_counts(exposures: DataFrame, cohort: DataFrame | None = None
     return per_pair.select("indication", "drug_short_name").join(per_drug, "drug_short_name")
 
 
-def build_rates(inputs: RateInputs, config: RateConfig = DEFAULT_RATES) -> RateBuild:
-    """All stages of the rate build, from base tables to the pruned rate table."""
-    drug_map = drug_name_map(inputs.drugs, inputs.drug_names)
+def build_rates(inputs: RateInputs, config: RateConfig = DEFAULT_RATES, drug_map: DataFrame | None = None) -> RateBuild:
+    """All stages of the rate build, from base tables to the pruned rate table.
+
+    `drug_map` (drug_id, drug_short_name) may be given when already built.
+    """
+    if drug_map is None:
+        drug_map = drug_name_map(inputs.drugs, inputs.drug_names)
     top = co.top_indications(inputs.indications, config.top_n)
     drug_counts = co.drug_mention_counts(inputs.indications, drug_map, top)
     supported = co.supported_drugs(drug_counts, config.support_above)

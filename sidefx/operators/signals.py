@@ -24,9 +24,13 @@ def universe(report_drugs: DataFrame, report_effects: DataFrame) -> tuple[DataFr
     return drugs, effects
 
 
-def drug_event_counts(report_drugs: DataFrame, report_effects: DataFrame) -> DataFrame:
-    """The 2x2 table of every (drug, effect) reported together: a, b, c, d and n."""
-    drugs, effects = universe(report_drugs, report_effects)
+def drug_event_counts(report_drugs: DataFrame, report_effects: DataFrame, in_universe: bool = False) -> DataFrame:
+    """The 2x2 table of every (drug, effect) reported together: a, b, c, d and n.
+
+    With `in_universe` the inputs are already restricted to reports naming
+    both a drug and an effect.
+    """
+    drugs, effects = (report_drugs, report_effects) if in_universe else universe(report_drugs, report_effects)
     a = drugs.join(effects, "patientid").groupBy("drug_short_name", "side_effect").agg(F.count(F.lit(1)).alias("a"))
     n_x = drugs.groupBy("drug_short_name").agg(F.count(F.lit(1)).alias("n_x"))
     n_e = effects.groupBy("side_effect").agg(F.count(F.lit(1)).alias("n_e"))
@@ -235,48 +239,56 @@ def ebgm_signals(counts: DataFrame, prior: tuple[float, float, float, float, flo
 # ---- When did a pair first signal ----
 
 
-def first_signal_quarter(report_drugs: DataFrame, report_effects: DataFrame, reports: DataFrame) -> DataFrame:
+def first_signal_quarter(
+    report_drugs: DataFrame, report_effects: DataFrame, reports: DataFrame, min_a: int = 3, in_universe: bool = False
+) -> DataFrame:
     """For each pair that ever meets the PRR rule on reports received by a quarter's end,
     the first such quarter and a at that time.
 
     Counts are built per quarter of receipt and accumulated with running sums,
-    so each report is read once; the dense (pair, quarter) grid starts at the
-    quarter a pair first appears and is bounded by pairs times quarters.
+    so each report is read once. A pair's count a never decreases, so its
+    quarter grid starts at the first quarter where a reaches `min_a`; pairs
+    that never do are dropped before the grid is built. The grid is bounded by
+    pairs times quarters.
     """
-    drugs, effects = universe(report_drugs, report_effects)
+    drugs, effects = (report_drugs, report_effects) if in_universe else universe(report_drugs, report_effects)
     quarters = reports.where(F.col("receivedate").isNotNull()).select(
         "patientid", F.trunc("receivedate", "quarter").alias("q")
     )
     qd = drugs.join(quarters, "patientid")
     qe = effects.join(quarters, "patientid")
-    a_inc = qd.join(effects, "patientid").groupBy("drug_short_name", "side_effect", "q").agg(F.count(F.lit(1)).alias("da"))
+    pair = ["drug_short_name", "side_effect"]
+    a_inc = qd.join(effects, "patientid").groupBy(*pair, "q").agg(F.count(F.lit(1)).alias("da"))
     x_inc = qd.groupBy("drug_short_name", "q").agg(F.count(F.lit(1)).alias("dx"))
     e_inc = qe.groupBy("side_effect", "q").agg(F.count(F.lit(1)).alias("de"))
     n_inc = qd.select("patientid", "q").distinct().groupBy("q").agg(F.count(F.lit(1)).alias("dn"))
 
-    all_q = n_inc.select("q")
-    # The last quarter with reports, as a scalar subquery.
-    last_q = all_q.agg(F.max("q")).scalar()
-    firsts = a_inc.groupBy("drug_short_name", "side_effect").agg(F.min("q").alias("first_q"))
-    grid = firsts.select(
-        "drug_short_name",
-        "side_effect",
-        F.explode(F.sequence("first_q", last_q, F.expr("INTERVAL 3 MONTHS"))).alias("q"),
-    )
-
     def running(df: DataFrame, keys: list[str], inc: str, out: str) -> DataFrame:
         w = Window.partitionBy(*keys).orderBy("q").rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(out, F.sum(inc).over(w)).drop(inc)
+        return df.withColumn(out, F.sum(inc).over(w))
+
+    # Quarters where a pair's running count first reaches min_a, and the count
+    # accumulated before that quarter.
+    a_sparse = running(a_inc, pair, "da", "a_run")
+    starts = (
+        a_sparse.where(F.col("a_run") >= min_a)
+        .groupBy(*pair)
+        .agg(F.min_by(F.struct("q", (F.col("a_run") - F.col("da")).alias("base")), "q").alias("s"))
+        .select(*pair, F.col("s.q").alias("start_q"), F.col("s.base").alias("base"))
+    )
+    # The last quarter with reports, as a scalar subquery.
+    last_q = n_inc.agg(F.max("q")).scalar()
+    grid = starts.select(*pair, "base", F.explode(F.sequence("start_q", last_q, F.expr("INTERVAL 3 MONTHS"))).alias("q"))
+    a_grid = grid.join(a_inc, [*pair, "q"], "left").fillna(0, ["da"])
+    a_cum = running(a_grid, pair, "da", "a_run").select(*pair, "q", (F.col("base") + F.col("a_run")).alias("a"))
 
     # One row per quarter with reports, so this window is bounded by time.
     n_cum = n_inc.withColumn("n", F.sum("dn").over(Window.orderBy("q").rowsBetween(Window.unboundedPreceding, 0))).drop("dn")
-    x_cum = running(x_inc, ["drug_short_name"], "dx", "n_x")
-    e_cum = running(e_inc, ["side_effect"], "de", "n_e")
-    a_grid = grid.join(a_inc, ["drug_short_name", "side_effect", "q"], "left").fillna(0, ["da"])
-    a_cum = running(a_grid, ["drug_short_name", "side_effect"], "da", "a")
+    x_cum = running(x_inc, ["drug_short_name"], "dx", "n_x").drop("dx")
+    e_cum = running(e_inc, ["side_effect"], "de", "n_e").drop("de")
 
-    # Per-drug and per-effect totals only change in quarters with reports; carry
-    # them forward to every quarter of the grid with a last-value window.
+    # Per-drug and per-effect totals change only in quarters with reports;
+    # carry them forward to every quarter of the grid.
     def carried(df: DataFrame, key: str, col: str) -> DataFrame:
         keyed = a_cum.select(key, "q").distinct().join(df, [key, "q"], "left")
         w = Window.partitionBy(key).orderBy("q").rowsBetween(Window.unboundedPreceding, 0)
@@ -284,15 +296,14 @@ def first_signal_quarter(report_drugs: DataFrame, report_effects: DataFrame, rep
 
     x_all = carried(x_cum, "drug_short_name", "n_x")
     e_all = carried(e_cum, "side_effect", "n_e")
-    n_all = all_q.join(n_cum, "q")
     t = (
         a_cum.join(x_all, ["drug_short_name", "q"])
         .join(e_all, ["side_effect", "q"])
-        .join(F.broadcast(n_all), "q")
+        # n_cum holds one row per quarter.
+        .join(F.broadcast(n_cum), "q")
         .fillna(0, ["n_x", "n_e"])
         .select(
-            "drug_short_name",
-            "side_effect",
+            *pair,
             "q",
             "a",
             (F.col("n_x") - F.col("a")).alias("b"),
@@ -301,6 +312,6 @@ def first_signal_quarter(report_drugs: DataFrame, report_effects: DataFrame, rep
             "n",
         )
     )
-    hits = t.select("drug_short_name", "side_effect", "q", "a", *prr_columns()).where(F.col("signal"))
-    first = hits.groupBy("drug_short_name", "side_effect").agg(F.min_by(F.struct("q", "a"), "q").alias("f"))
-    return first.select("drug_short_name", "side_effect", F.col("f.q").alias("first_quarter"), F.col("f.a").cast("long").alias("a"))
+    hits = t.select(*pair, "q", "a", *prr_columns()).where(F.col("signal"))
+    first = hits.groupBy(*pair).agg(F.min_by(F.struct("q", "a"), "q").alias("f"))
+    return first.select(*pair, F.col("f.q").alias("first_quarter"), F.col("f.a").cast("long").alias("a"))

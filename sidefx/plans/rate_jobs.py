@@ -8,12 +8,14 @@ from sidefx.config import DEFAULT_RATES, DEFAULT_SERVE
 from sidefx.operators import cohort as co
 from sidefx.operators import rates as rt
 from sidefx.operators.names import canonical_drug_names as _canonical, drug_name_map
+from sidefx.plans import common
 from sidefx.sources.tables import ReportTables
 
 
 def _build(spark: SparkSession, base_dir: str) -> tuple[rt.RateInputs, rt.RateBuild]:
-    inputs = rt.RateInputs.from_tables(ReportTables(spark, base_dir))
-    return inputs, rt.build_rates(inputs, DEFAULT_RATES)
+    t = ReportTables(spark, base_dir)
+    inputs = rt.RateInputs.from_tables(t)
+    return inputs, rt.build_rates(inputs, DEFAULT_RATES, common.drug_map(t))
 
 
 def canonical_drug_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,9 +33,8 @@ def top_indications(spark: SparkSession, base_dir: str) -> DataFrame:
 def supported_drugs(spark: SparkSession, base_dir: str) -> DataFrame:
     """(top indication, canonical drug) pairs mentioned more than 300 times."""
     t = ReportTables(spark, base_dir)
-    drug_map = drug_name_map(t.drugs, t.drug_names)
     top = co.top_indications(t.indications, DEFAULT_RATES.top_n)
-    counts = co.drug_mention_counts(t.indications, drug_map, top)
+    counts = co.drug_mention_counts(t.indications, drug_name_map(t.drugs, t.drug_names), top)
     return co.supported_drugs(counts, DEFAULT_RATES.support_above)
 
 

@@ -9,15 +9,16 @@ from sidefx.operators import insights as ins
 from sidefx.operators import quality as qa
 from sidefx.operators.effects import report_effects
 from sidefx.operators.names import canonical_drug_names, drug_name_map
+from sidefx.plans import common
 from sidefx.sources.tables import ReportTables
 
 
 def _report_drugs(t: ReportTables) -> DataFrame:
-    return co.report_drug_pairs(t.patient_drugs, drug_name_map(t.drugs, t.drug_names), t.reports)
+    return common.report_drugs(t)
 
 
 def _report_effects(t: ReportTables) -> DataFrame:
-    return report_effects(t.patient_side_effects, t.side_effects, t.reports)
+    return common.report_effects(t)
 
 
 def reports_by_country(spark: SparkSession, base_dir: str) -> DataFrame:

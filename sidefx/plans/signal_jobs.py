@@ -6,13 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sidefx.operators import cooccurrence as cc
 from sidefx.operators import signals as sg
-from sidefx.plans.report_jobs import _report_drugs, _report_effects
+from sidefx.plans import common
+from sidefx.session import cut_lineage
 from sidefx.sources.tables import ReportTables
 
 
+def _universe(t: ReportTables) -> tuple[DataFrame, DataFrame]:
+    """Report drugs and effects of reports naming both, each materialised once.
+
+    Every screen reads these sets several times (pair counts, per-drug and
+    per-effect counts, the universe size); writing them once to the checkpoint
+    folder is cheaper than deriving them again in each branch.
+    """
+    drugs, effects = sg.universe(common.report_drugs(t), common.report_effects(t))
+    return cut_lineage(drugs), cut_lineage(effects)
+
+
 def _counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = ReportTables(spark, base_dir)
-    return sg.drug_event_counts(_report_drugs(t), _report_effects(t))
+    drugs, effects = _universe(ReportTables(spark, base_dir))
+    return sg.drug_event_counts(drugs, effects, in_universe=True)
 
 
 def drug_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,23 +62,24 @@ def ebgm_signals(spark: SparkSession, base_dir: str) -> DataFrame:
 def first_signal_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first quarter by whose end each pair met the PRR criteria."""
     t = ReportTables(spark, base_dir)
-    return sg.first_signal_quarter(_report_drugs(t), _report_effects(t), t.reports)
+    drugs, effects = _universe(t)
+    return sg.first_signal_quarter(drugs, effects, t.reports, in_universe=True)
 
 
 def drug_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of drugs often named on the same report, with lift."""
-    t = ReportTables(spark, base_dir)
-    return cc.drug_cooccurrence(_report_drugs(t), 5)
+    return cc.drug_cooccurrence(common.report_drugs(ReportTables(spark, base_dir)), 5)
 
 
 def interaction_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Effects reported far more often with two drugs together than with either alone."""
     t = ReportTables(spark, base_dir)
-    rd = _report_drugs(t)
-    return cc.interaction_signals(rd, _report_effects(t), cc.drug_cooccurrence(rd, 5))
+    rd = cut_lineage(common.report_drugs(t))
+    drugs, effects = sg.universe(rd, common.report_effects(t))
+    drugs, effects = cut_lineage(drugs), cut_lineage(effects)
+    return cc.interaction_signals(drugs, effects, cc.drug_cooccurrence(rd, 5), in_universe=True)
 
 
 def drug_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Canonical drugs grouped by frequent co-prescription."""
-    t = ReportTables(spark, base_dir)
-    return cc.drug_components(_report_drugs(t), 20)
+    return cc.drug_components(cut_lineage(common.report_drugs(ReportTables(spark, base_dir))), 20)
