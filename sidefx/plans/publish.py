@@ -37,7 +37,7 @@ def write_rate_build(build: rt.RateBuild, out_dir: str, mode: str = "errorifexis
     write_table(build.rates.repartition("indication"), f"{d}/effect_rates", mode, ["indication"])
 
 
-def write_rate_documents(rates: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_rate_documents(rates: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON document per indication, in a folder per indication slug."""
     docs = rt.rate_documents(rates).repartition("indication_single_term")
     docs.select("indication_single_term", "document").write.mode(mode).partitionBy("indication_single_term").text(path)
@@ -57,7 +57,7 @@ def csv_roundtrip(spark: SparkSession, drugs: DataFrame, path: str) -> DataFrame
     return read_csv(spark, path, DRUGS)
 
 
-def write_drug_name_map(canonical: DataFrame, out_dir: str, mode: str = "overwrite") -> DataFrame:
+def write_drug_name_map(canonical: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Store the drug_id -> canonical name map as a table and as CSV with a header.
 
     Returns the map read back from the CSV files, which equals the table.
@@ -70,6 +70,6 @@ def write_drug_name_map(canonical: DataFrame, out_dir: str, mode: str = "overwri
     return _read(canonical.sparkSession, f"{d}/drug_name_map_csv", "drug_id BIGINT, medicinalproduct STRING, drug_short_name STRING")
 
 
-def write_legacy_rates(imported: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_legacy_rates(imported: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store imported legacy rates partitioned by condition slug, one task per slug."""
     write_table(imported.repartition("indication_single_term"), path, mode, ["indication_single_term"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,21 +30,22 @@ def refresh(spark: SparkSession, stored_dir: str, raw: DataFrame, ledger_path: s
     3. Write the name map (table and CSV), the rate build, effect lists,
        default rankings and JSON documents.
 
-    Returns the refreshed default rankings.
+    Each run publishes into a new folder `run-<id>` under `out_dir`; nothing
+    published before is touched. Returns the refreshed default rankings.
     """
     ledger = read_or_empty(spark, ledger_path, INGEST_LEDGER)
     pending = ld.pending_batches(ig.distinct_records(raw), ledger).select("source_url")
     load_records(spark, raw.join(pending, "source_url", "left_semi"), new_rows_dir, ledger_path)
     tables = LayeredTables(spark, [stored_dir, new_rows_dir])
     build = rt.build_rates(rt.RateInputs.from_tables(tables), DEFAULT_RATES)
-    d = out_dir.rstrip("/")
+    d = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     write_drug_name_map(canonical_drug_names(tables.drugs, tables.drug_names), f"{d}/names")
-    write_rate_build(build, f"{d}/build", mode="overwrite")
+    write_rate_build(build, f"{d}/build")
     rates = spark.read.parquet(f"{d}/build/effect_rates")
     choices = rt.effect_choices(rates, DEFAULT_SERVE.effect_choices)
-    write_table(choices, f"{d}/effect_choices", "overwrite")
+    write_table(choices, f"{d}/effect_choices")
     rankings = rt.default_rankings(rates, spark.read.parquet(f"{d}/effect_choices"))
-    write_table(rankings, f"{d}/default_rankings", "overwrite", ["indication"])
+    write_table(rankings, f"{d}/default_rankings", partition_by=["indication"])
     write_rate_documents(rates, f"{d}/rate_documents")
     return spark.read.parquet(f"{d}/default_rankings")
 

@@ -29,7 +29,7 @@ def stream_effect_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-counts")
     out = f"{work}/weekly_effect_counts.parquet"
     sc.stream_effect_counts(spark, base_dir, out, f"{work}/checkpoint", glob="raw_reports*.parquet")
-    return spark.read.parquet(out)
+    return sc.latest_counts(spark, out)
 
 
 def watermarked_weekly_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,10 +33,11 @@ def append_new(df: DataFrame, path: str, key: str, schema: str) -> None:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the table at `path` with `df`, even when `df` reads that table.
+    """Replace the files of the table at `path` with `df`, even when `df` reads that table.
 
-    The new content is first checkpointed to the shared checkpoint folder, so
-    the overwrite no longer depends on the files it deletes.
+    For tables a job updates in place, such as the fetch ledger. The new
+    content is first checkpointed to the shared checkpoint folder, so the
+    replacement no longer depends on the files it removes.
     """
     fixed = cut_lineage(df)
     writer = fixed.write.mode("overwrite")

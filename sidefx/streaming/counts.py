@@ -45,7 +45,9 @@ def stream_effect_counts(
 
     Records without a valid receive date are left out; late records are
     counted in their week. The running totals live in the streaming state; each
-    micro-batch rewrites the bounded (week x effect) table at `output_path`.
+    micro-batch writes the whole bounded (week x effect) table as a new snapshot
+    partition `batch_id=N` under `output_path`, and `latest_counts` reads the
+    newest. A replayed batch rewrites only its own partition.
     """
     stream = deduplicated(stream_landed(spark, landed_dir, glob, files_per_batch), dedup_delay)
     rows = record_effect_mentions(stream, week_start(parse_yyyymmdd("receivedate")))
@@ -54,7 +56,13 @@ def stream_effect_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(output_path)
+        )
 
     (
         counts.writeStream.outputMode("complete")
@@ -66,6 +74,13 @@ def stream_effect_counts(
     )
 
 
+def latest_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """The newest snapshot written by `stream_effect_counts`."""
+    snapshots = spark.read.parquet(output_path)
+    newest = snapshots.agg(F.max("batch_id")).scalar()
+    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def watermarked_weekly_counts(
     spark: SparkSession, landed_dir: str, output_path: str, checkpoint_dir: str, glob: str | None = None,
     files_per_batch: int | None = None, lateness: str = "14 days",

@@ -60,7 +60,7 @@ def test_stream_effect_counts_equal_a_brute_force_count(spark, odd_dir, scratch)
                 os.link(f"{p}/{f}", f"{landed}/part-{i}.parquet")
     out = f"{scratch}/counts"
     scn.stream_effect_counts(spark, landed, out, f"{scratch}/ckpt", files_per_batch=1)
-    got = {(r.week, r.side_effect): (r.records, r.mentions) for r in spark.read.parquet(out).collect()}
+    got = {(r.week, r.side_effect): (r.records, r.mentions) for r in scn.latest_counts(spark, out).collect()}
 
     expected = defaultdict(lambda: [0, 0])
     seen = set()
