@@ -279,3 +279,28 @@ def rate_documents(rates: DataFrame) -> DataFrame:
         "indication_single_term",
         F.to_json(F.struct(F.col("indication"), F.col("drugs"))).alias("document"),
     )
+
+
+def effect_rate_intervals(rates: DataFrame, z: float = 1.96) -> DataFrame:
+    """Wilson score interval around each effect rate.
+
+    A rate of 0.1 from 10 reports and from 10,000 reports reads the same; the
+    interval shows how much each could move. Columns: indication,
+    drug_short_name, side_effect, side_effect_count, patient_count,
+    side_effect_prob, rate_lower, rate_upper.
+    """
+    n = F.col("patient_count").cast("double")
+    p = F.col("side_effect_count") / n
+    z2 = z * z
+    centre = (p + F.lit(z2) / (2 * n)) / (1 + F.lit(z2) / n)
+    half = F.lit(z) * F.sqrt(p * (1 - p) / n + F.lit(z2) / (4 * n * n)) / (1 + F.lit(z2) / n)
+    return rates.select(
+        "indication",
+        "drug_short_name",
+        "side_effect",
+        "side_effect_count",
+        "patient_count",
+        "side_effect_prob",
+        (centre - half).alias("rate_lower"),
+        (centre + half).alias("rate_upper"),
+    )

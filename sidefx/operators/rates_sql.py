@@ -151,3 +151,15 @@ SELECT year, indication, drug_short_name, side_effect, side_effect_count, patien
 FROM ec JOIN pc USING (year, indication, drug_short_name)"""
 
 INDICATION_CATALOG_SQL = _with(_CTE_TOP) + "\nSELECT indication, indication_single_term FROM top"
+
+EFFECT_RATE_INTERVALS_SQL = (
+    _with(_CTE_DRUG_MAP, _CTE_TOP, _CTE_SUPPORTED, _CTE_COHORT, _CTE_RATES)
+    + r"""
+, w AS (SELECT *, side_effect_count / patient_count AS p, 1.96 * 1.96 AS z2 FROM rates)
+SELECT indication, drug_short_name, side_effect, side_effect_count, patient_count, side_effect_prob,
+       (p + z2 / (2 * patient_count)) / (1 + z2 / patient_count)
+         - 1.96 * SQRT(p * (1 - p) / patient_count + z2 / (4 * patient_count * patient_count)) / (1 + z2 / patient_count) AS rate_lower,
+       (p + z2 / (2 * patient_count)) / (1 + z2 / patient_count)
+         + 1.96 * SQRT(p * (1 - p) / patient_count + z2 / (4 * patient_count * patient_count)) / (1 + z2 / patient_count) AS rate_upper
+FROM w"""
+)

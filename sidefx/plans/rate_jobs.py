@@ -110,3 +110,8 @@ def indication_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The top indications and their slugs, alphabetically, for the condition chooser."""
     t = ReportTables(spark, base_dir)
     return co.indication_catalog(co.top_indications(t.indications, DEFAULT_RATES.top_n))
+
+
+def effect_rate_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each built effect rate with its Wilson 95% interval."""
+    return rt.effect_rate_intervals(_build(spark, base_dir)[1].rates)

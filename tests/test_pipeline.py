@@ -105,3 +105,14 @@ def test_stop_names_and_create_tables(spark, inputs, scratch):
     )
     assert create_tables(spark, scratch) == []
     assert spark.read.parquet(f"{scratch}/reports.parquet").columns[0] == "patientid"
+
+
+def test_rate_intervals_contain_the_rate(inputs):
+    build = rt.build_rates(inputs, RateConfig(support_above=2))
+    rows = rt.effect_rate_intervals(build.rates).collect()
+    assert rows
+    for r in rows:
+        assert 0 <= r.rate_lower <= r.side_effect_prob <= r.rate_upper <= 1
+    one = [r for r in rows if r.patient_count == 1][0]
+    # With one report the interval is wide.
+    assert one.rate_upper - one.rate_lower > 0.5
