@@ -82,18 +82,18 @@ def supported_drugs(counts: DataFrame, support_above: int = 300) -> DataFrame:
 def report_drug_pairs(patient_drugs: DataFrame, drug_map: DataFrame, reports: DataFrame) -> DataFrame:
     """Distinct (patientid, drug_short_name) for reports present in `reports`.
 
-    Rows are hash-partitioned by patientid once; the semi join with the
-    reports, the distinct and any later per-report window or join on patientid
-    reuse that partitioning instead of shuffling again.
+    The distinct runs first and combines map-side, so even a report with a
+    huge number of drug rows leaves each task as at most one row per canonical
+    name. The semi join with the reports then partitions those rows by
+    patientid, and later per-report windows and joins reuse that partitioning.
     """
     return (
         patient_drugs.where(F.col("drug_id").isNotNull())
         .select("patientid", "drug_id")
         .join(drug_map, "drug_id")
         .select("patientid", "drug_short_name")
-        .repartition("patientid")
-        .join(reports.select("patientid"), "patientid", "left_semi")
         .distinct()
+        .join(reports.select("patientid"), "patientid", "left_semi")
     )
 
 

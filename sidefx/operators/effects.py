@@ -22,14 +22,15 @@ def report_effects(patient_side_effects: DataFrame, side_effects: DataFrame, rep
     Effects repeated on a report, or spelled by two ids with the same
     normalised label, count once. With `reports`, only its patientids count.
     """
+    # The distinct combines map-side first, so a report's repeated rows shrink
+    # to one per effect before any shuffle by report.
     rows = (
         patient_side_effects.where(F.col("side_effect_id").isNotNull())
         .select("patientid", "side_effect_id")
         .join(effect_labels(side_effects), "side_effect_id")
         .select("patientid", "side_effect")
-        # One shuffle by report serves the distinct and every later join on patientid.
-        .repartition("patientid")
+        .distinct()
     )
     if reports is not None:
         rows = rows.join(reports.select("patientid"), "patientid", "left_semi")
-    return rows.distinct()
+    return rows

@@ -70,9 +70,10 @@ def exposures_of(
         .join(drug_map, "drug_id")
         .join(F.broadcast(supported.select("indication", "drug_short_name")), ["indication", "drug_short_name"], "left_semi")
         .select("patientid", "indication", "drug_short_name")
-        .repartition("patientid")
-        .join(cohort_ids, "patientid", "left_semi")
+        # Distinct first, combining map-side; the semi join then partitions the
+        # distinct rows by patientid for the join with the effects.
         .distinct()
+        .join(cohort_ids, "patientid", "left_semi")
     )
 
 
