@@ -9,7 +9,8 @@ from sidefx.operators import ingest as ig
 from sidefx.operators import ledger as ld
 from sidefx.session import cut_lineage
 from sidefx.sources import schemas as sc
-from sidefx.sources.storage import append_new, read_or_empty, replace_table
+from sidefx.functions.dates import utc_date
+from sidefx.sources.storage import append_new, append_new_by_day, read_or_empty, replace_table
 
 
 def load_records(
@@ -19,22 +20,29 @@ def load_records(
 
     Every distinct record is loaded once: each table appends only records whose
     key it does not hold yet, so a rerun, or a run after a stop part-way through,
-    adds nothing twice. New products and reaction terms extend the drugs and
+    adds nothing twice. The report tables are partitioned by landing day, and
+    only the days of the incoming records are read for that check. New products and reaction terms extend the drugs and
     side_effects tables. With `skip_problems`, records that fail validation
     (beyond a bad age, sex or drug date) are left out.
 
     Returns one row per source_url: records, drug_rows, reaction_rows, results_entered.
     """
     source = ig.loadable(raw) if skip_problems else raw
-    records = cut_lineage(ig.distinct_records(source))
+    # A record without a landing time is filed under the first day of the epoch.
+    day = F.coalesce(utc_date("landed_at"), F.lit("1970-01-01").cast("date"))
+    records = cut_lineage(ig.distinct_records(source).withColumn("landed_day", day))
     d = database_dir.rstrip("/")
-    append_new(ig.bridge_drugs(records), f"{d}/patient_drugs.parquet", "patientid", sc.PATIENT_DRUGS)
-    append_new(ig.bridge_indications(records), f"{d}/indications.parquet", "patientid", sc.INDICATIONS)
-    append_new(ig.bridge_effects(records), f"{d}/patient_side_effects.parquet", "patientid", sc.PATIENT_SIDE_EFFECTS)
+
+    def with_day(rows: DataFrame) -> DataFrame:
+        return rows.join(records.select("patientid", "landed_day"), "patientid")
+
+    append_new_by_day(with_day(ig.bridge_drugs(records)), f"{d}/patient_drugs.parquet", sc.PATIENT_DRUGS)
+    append_new_by_day(with_day(ig.bridge_indications(records)), f"{d}/indications.parquet", sc.INDICATIONS)
+    append_new_by_day(with_day(ig.bridge_effects(records)), f"{d}/patient_side_effects.parquet", sc.PATIENT_SIDE_EFFECTS)
     append_new(ig.build_drug_dimension(records), f"{d}/drugs.parquet", "drug_id", sc.DRUGS)
     append_new(ig.build_effect_dimension(records), f"{d}/side_effects.parquet", "side_effect_id", sc.SIDE_EFFECTS)
     # Reports go last: a report row means its bridge rows are in place.
-    append_new(ig.flatten_reports(records), f"{d}/reports.parquet", "patientid", sc.REPORTS)
+    append_new_by_day(with_day(ig.flatten_reports(records)), f"{d}/reports.parquet", sc.REPORTS)
     ledger = read_or_empty(spark, ledger_path, sc.INGEST_LEDGER)
     replace_table(ld.mark_entered_batches(ledger, records.select("source_url")), ledger_path)
     return ig.record_sizes(records).withColumn("results_entered", F.lit(1).cast("int"))

@@ -21,7 +21,7 @@ def ingest_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     si.ingest_incremental(
         spark, base_dir, f"{work}/database", ledger_path, f"{work}/checkpoint", glob="raw_reports*.parquet"
     )
-    return spark.read.parquet(f"{work}/database/reports.parquet")
+    return ReportTables(spark, f"{work}/database").reports
 
 
 def stream_effect_counts(spark: SparkSession, base_dir: str) -> DataFrame:

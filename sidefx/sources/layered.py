@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sidefx.sources.schemas import TABLE_SCHEMAS
 from sidefx.sources.storage import path_exists
-from sidefx.sources.tables import ReportTables, table_path
+from sidefx.sources.tables import ReportTables, declared_columns, table_path
 
 
 class LayeredTables(ReportTables):
@@ -25,7 +25,7 @@ class LayeredTables(ReportTables):
     def table(self, name: str) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
         parts = [
-            self.spark.read.schema(schema).parquet(table_path(layer, name))
+            self.spark.read.schema(schema).parquet(table_path(layer, name)).select(*declared_columns(name))
             for layer in self.layers
             if path_exists(self.spark, table_path(layer, name))
         ]

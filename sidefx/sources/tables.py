@@ -17,9 +17,30 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def declared_columns(name: str) -> list[str]:
+    return [part.strip().split(" ")[0] for part in _top_level_fields(TABLE_SCHEMAS[name])]
+
+
+def _top_level_fields(ddl: str) -> list[str]:
+    out, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            out.append(ddl[start:i])
+            start = i + 1
+    return out
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base, name))
+    """Read one stored table with its declared schema.
+
+    Tables written by loading are partitioned by landing day; the partition
+    column is storage layout and is left out here.
+    """
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base, name)).select(*declared_columns(name))
 
 
 class ReportTables:

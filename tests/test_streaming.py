@@ -12,6 +12,7 @@ from sidefx.operators import ingest as ig
 from sidefx.operators import legacy as lg
 from sidefx.operators import requests as rq
 from sidefx.sources import schemas as sc
+from sidefx.sources.tables import ReportTables
 from sidefx.streaming import counts as scn
 from sidefx.streaming import ingest as si
 from sidefx.streaming import serving as sv
@@ -44,7 +45,7 @@ def test_incremental_ingest_survives_restarts(spark, odd_dir, scratch):
                 os.link(f"{p}/{f}", f"{landed}/part-{i}.parquet")
         si.ingest_incremental(spark, landed, db, ledger, ckpt, files_per_batch=1)
     si.ingest_incremental(spark, landed, db, ledger, ckpt, files_per_batch=1)
-    loaded = spark.read.parquet(f"{db}/reports.parquet")
+    loaded = ReportTables(spark, db).reports
     expected = ig.flatten_reports(ig.distinct_records(raw))
     assert loaded.count() == expected.count() == raw.distinct().count()
     assert sorted(loaded.collect()) == sorted(expected.collect())
