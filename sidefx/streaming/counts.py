@@ -88,6 +88,10 @@ def watermarked_weekly_counts(
     """Weekly effect counts by receive date that close a week once the receive-date
     watermark passes its end plus `lateness`; records arriving after that are dropped.
 
+    The watermark is the latest receive date seen minus `lateness`. As Spark
+    does for chained stateful operators, a row counts as late against the
+    watermark of the micro-batch before its own.
+
     Weeks run Monday to Sunday (1970-01-05 was a Monday, four days after the
     epoch). Closed weeks are appended to Parquet files at `output_path`.
     """

@@ -107,3 +107,47 @@ def test_stream_recommendations_answer_each_request_once(spark, odd_dir, scratch
     assert got.count() == got.select("request_id").distinct().count()
     assert sorted(got.collect()) == sorted(expected.collect())
     assert spark.read.parquet(quarantine).count() == parsed.where(~F.col("valid")).count()
+
+
+def _record(spark, rid, date, terms, landed):
+    # A made-up landed record with only the fields the weekly counts read.
+    patient = {"patientonsetage": None, "patientweight": None, "patientsex": None,
+               "reaction": [{"reactionmeddrapt": t} for t in terms], "drug": None}
+    row = (rid, date, "1", None, None, None, None, patient, "u", landed)
+    return spark.createDataFrame([row], sc.RAW_REPORTS)
+
+
+def test_watermarked_weeks_drop_records_later_than_the_allowance(spark, scratch):
+    import datetime as dt
+
+    landed = f"{scratch}/landed"
+    os.makedirs(landed)
+    t0 = dt.datetime(2014, 7, 1, 12, 0)
+    # Spark drops a row as late once the watermark of the batch before its own
+    # has passed it, so one more batch (E) separates the advance (C) from the
+    # late record (D).
+    files = [
+        [("A", "20140303", ["NAUSEA", "nausea", "RASH"]), ("B", "20140305", ["NAUSEA"])],
+        [("C", "20140601", ["HEADACHE"])],
+        [("E", "20140602", ["HEADACHE"])],
+        [("D", "20140304", ["NAUSEA"])],
+    ]
+    for i, rows in enumerate(files):
+        df = None
+        for rid, date, terms in rows:
+            r = _record(spark, rid, date, terms, t0 + dt.timedelta(hours=i))
+            df = r if df is None else df.unionByName(r)
+        df.coalesce(1).write.parquet(f"{scratch}/staging-{i}")
+        part = [f for f in os.listdir(f"{scratch}/staging-{i}") if f.endswith(".parquet")][0]
+        os.link(f"{scratch}/staging-{i}/{part}", f"{landed}/part-{i}.parquet")
+        # Files are read in order of modification time.
+        os.utime(f"{landed}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    out = f"{scratch}/weeks"
+    scn.watermarked_weekly_counts(spark, landed, out, f"{scratch}/ckpt", files_per_batch=1, lateness="14 days")
+    got = {(r.week, r.side_effect): (r.records, r.mentions) for r in spark.read.parquet(out).collect()}
+    week = dt.date(2014, 3, 3)
+    # Record D arrived after the watermark passed its week, so it is not counted.
+    assert got[(week, "NAUSEA")] == (2, 3)
+    assert got[(week, "RASH")] == (1, 1)
+    # The weeks of C and E are still open when the input ends.
+    assert (dt.date(2014, 5, 26), "HEADACHE") not in got
