@@ -84,9 +84,8 @@ def test_gzipped_json_reports(spark, scratch):
     os.makedirs(f"{scratch}/landed")
     with gzip.open(f"{scratch}/landed/part-1.json.gz", "wt") as fh:
         fh.write(text)
-    records = read_report_json(spark, f"{scratch}/landed").withColumn("source_url", F.lit("u")).withColumn(
-        "landed_at", F.lit(None).cast("timestamp")
-    )
+    records = read_report_json(spark, f"{scratch}/landed")
+    assert records.where(F.col("source_url").endswith("part-1.json.gz") & F.col("landed_at").isNotNull()).count() == 2
     keyed = ig.distinct_records(records)
     flat = {r.safetyreportid: r for r in ig.flatten_reports(keyed).collect()}
     assert flat["R1"].country == "US" and flat["R1"].age == 54.0 and flat["R1"].n_drugs == 2 and flat["R1"].n_side_effects == 2
@@ -163,3 +162,24 @@ def test_drug_name_map_round_trips_through_csv(spark, odd_dir, scratch):
     back = write_drug_name_map(canonical, scratch)
     assert sorted(back.collect()) == sorted(canonical.collect())
     assert sorted(spark.read.parquet(f"{scratch}/drug_name_map").collect()) == sorted(canonical.collect())
+
+
+
+def test_streaming_ingest_of_api_files(spark, scratch):
+    import gzip
+
+    from sidefx.sources.tables import ReportTables
+    from sidefx.streaming.ingest import ingest_incremental
+
+    os.makedirs(f"{scratch}/api")
+    # Two made-up API files with one report each; the second repeats the first file's report.
+    body = '{"results": [{"safetyreportid": "R%d", "receivedate": "20140131", "patient": {"reaction": [{"reactionmeddrapt": "RASH"}]}}]}'
+    for i, rid in enumerate((1, 2)):
+        with gzip.open(f"{scratch}/api/fetch-{i}.json.gz", "wt") as fh:
+            fh.write(body % rid)
+    ledger = f"{scratch}/ledger.parquet"
+    ingest_incremental(spark, f"{scratch}/api", f"{scratch}/db", ledger, f"{scratch}/ckpt", file_format="json")
+    ingest_incremental(spark, f"{scratch}/api", f"{scratch}/db", ledger, f"{scratch}/ckpt", file_format="json")
+    reports = ReportTables(spark, f"{scratch}/db").reports
+    assert sorted(r.safetyreportid for r in reports.collect()) == ["R1", "R2"]
+    assert spark.read.parquet(ledger).where("results_entered = 1").count() == 2
