@@ -41,8 +41,13 @@ def record_key(raw_columns: tuple[str, ...] = _RAW_COLUMNS) -> Column:
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """Raw rows keyed by content, each distinct row once, as `patientid`."""
-    return raw.withColumn("patientid", record_key()).dropDuplicates(["patientid"])
+    """Raw rows keyed by content, each distinct row once, as `patientid`.
+
+    Rows equal in every column are collapsed by a hash aggregate on the row
+    itself, which combines copies map-side (a fetch landed many times shrinks
+    to one row per task before the shuffle); the key is computed afterwards.
+    """
+    return raw.distinct().withColumn("patientid", record_key())
 
 
 def flatten_reports(records: DataFrame) -> DataFrame:
