@@ -129,14 +129,15 @@ def build_drug_dimension(raw: DataFrame) -> DataFrame:
     d = F.col("d")
     fda = d["openfda"]
     elements = raw.select(F.explode(F.col("patient")["drug"]).alias("d"))
-    return elements.select(
-        drug_key(d).alias("drug_id"),
+    products = elements.select(
         d["medicinalproduct"].alias("medicinalproduct"),
         _first(fda["brand_name"]).alias("brand_name"),
         _first(fda["generic_name"]).alias("generic_name"),
         _first(fda["substance_name"]).alias("substance_name"),
         _first(fda["pharm_class_cs"]).alias("pharm_class_cs"),
-    ).dropDuplicates(["drug_id"])
+    ).distinct()
+    key = F.xxhash64(F.to_json(F.array("medicinalproduct", "brand_name", "generic_name", "substance_name", "pharm_class_cs")))
+    return products.select(key.alias("drug_id"), *products.columns)
 
 
 def effect_key(term: Column) -> Column:
