@@ -104,3 +104,14 @@ SELECT safetyreportid, origin, COUNT(*) OVER (PARTITION BY safetyreportid) AS ve
 FROM c
 QUALIFY ROW_NUMBER() OVER (PARTITION BY safetyreportid ORDER BY receivedate IS NOT NULL DESC, receivedate DESC, o DESC,
                            landed_at DESC NULLS LAST, patientid DESC NULLS LAST) = 1"""
+
+INGEST_REPORT_FILES_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM raw_reports)
+SELECT source_url, COUNT(*) AS records,
+       CAST(SUM(COALESCE(LEN(patient.drug), 0)) AS BIGINT) AS drug_rows,
+       CAST(SUM(COALESCE(LEN(patient.reaction), 0)) AS BIGINT) AS reaction_rows,
+       CAST(1 AS INTEGER) AS results_entered
+FROM r GROUP BY source_url"""
+
+CSV_ROUNDTRIP_SQL = r"""
+SELECT drug_id, medicinalproduct, brand_name, generic_name, substance_name, pharm_class_cs FROM drugs"""

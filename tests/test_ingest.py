@@ -28,6 +28,7 @@ KEYLESS = [
     ("validate_raw_records", ij.validate_raw_records, ingest_sql.VALIDATE_RAW_RECORDS_SQL),
     ("pending_batches", ij.pending_batches, ingest_sql.PENDING_BATCHES_SQL),
     ("current_reports", ij.current_reports, ingest_sql.CURRENT_REPORTS_SQL),
+    ("ingest_report_files", ij.ingest_report_files, ingest_sql.INGEST_REPORT_FILES_SQL),
 ]
 
 
