@@ -73,3 +73,16 @@ def test_url_decode_keeps_stray_percent(spark):
     rows = [("CROHN%27S+DISEASE",), ("100%",), ("x%zz",), ("caf%C3%A9",), ("a%20b",)]
     got = [r[0] for r in spark.createDataFrame(rows, "s string").select(url_decode_lenient("s")).collect()]
     assert got == ["CROHN'S DISEASE", "100%", "x%zz", "café", "a b"]
+
+
+def test_global_rank_equals_a_sorted_numbering(spark):
+    from pyspark.sql import functions as F
+
+    from sidefx.functions import global_rank
+
+    df = spark.range(5000).select(((F.col("id") * 7919) % 5003).alias("k"), F.col("id")).repartition(9)
+    ranked = global_rank(df, [F.col("k").desc(), F.col("id").asc()]).collect()
+    expected = sorted(((r.k, r.id) for r in df.collect()), key=lambda t: (-t[0], t[1]))
+    got = sorted(((r.rank, r.k, r.id) for r in ranked))
+    assert [(k, i) for _, k, i in got] == expected
+    assert [r for r, _, _ in got] == list(range(1, 5001))
