@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sidefx.config import DEFAULT_RATES, DEFAULT_SERVE
 from sidefx.operators import ingest as ig
@@ -58,4 +57,4 @@ def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     t.ingest_ledger.write.parquet(ledger_path)
     return refresh(spark, base_dir, t.raw_reports, ledger_path, f"{work}/new_rows", f"{work}/published").select(
         "indication", "rank", "drug_short_name", "score"
-    ).orderBy("indication", F.col("rank"))
+    )
