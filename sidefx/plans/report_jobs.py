@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sidefx.operators import cohort as co
 from sidefx.operators import insights as ins
 from sidefx.operators import quality as qa
-from sidefx.operators.effects import report_effects
 from sidefx.operators.names import canonical_drug_names, drug_name_map
 from sidefx.plans import common
 from sidefx.sources.tables import ReportTables
