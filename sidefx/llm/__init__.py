@@ -1 +1,8 @@
 """Operators that prepare text for language model training."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get this package's functions by value, so the executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

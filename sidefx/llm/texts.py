@@ -13,15 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-import sidefx.llm
-
-#: Tasks get these functions by value, so the executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sidefx.llm)
-
 SLICE_BYTES = 1 << 20
 
 _SEEDED = np.random.default_rng(20)
