@@ -139,12 +139,12 @@ def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterato
         i = j
 
 
-def map_slices(df: DataFrame, text: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
+def map_slices(df: DataFrame, text: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str, most: int = SLICE_BYTES) -> DataFrame:
     """Rows of `schema` that `compute` makes, column by column, from the slices of each partition."""
     names = T.StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in compute(s for b in batches for s in slices(b, text)):
+        for found in compute(s for b in batches for s in slices(b, text, most)):
             yield pa.RecordBatch.from_arrays([found[n] if isinstance(found[n], pa.Array) else pa.array(found[n]) for n in names], names)
 
     return df.mapInArrow(run, schema)
