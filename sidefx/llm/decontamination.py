@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sidefx.llm.texts import Words, add_columns, find_words, lists, mixed, text_buffer
+from sidefx.llm.texts import Words, add_columns, find_words, lists, mixed, packed, text_buffer, unpacked
 
 #: ASCII apart from letters and digits separates words; every other character is part of one.
 SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -156,7 +156,7 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, text: str = "text
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark window, with their own columns."""
-    return find_benchmark(documents, benchmark).where(F.size("hits") == 0).select(*documents.columns)
+    return find_benchmark(packed(documents, "text"), benchmark).where(F.size("hits") == 0).select(*unpacked(documents.columns, "text"))
 
 
 def contamination_report(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sidefx.llm.texts import add_columns
+from sidefx.llm.texts import add_columns, packed, unpacked
 
 WINDOW = 256
 WIDTHS = (2, 3, 5)
@@ -185,8 +185,8 @@ def fit(documents: DataFrame, id: str = "doc_id", text: str = "text", lang: str
 
 def keep_known_languages(documents: DataFrame, least_score: float = 0.3) -> DataFrame:
     """The documents whose language can be told; text without letters or with no clear language goes."""
-    judged = tell_languages(documents, fit(documents))
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select(*documents.columns)
+    judged = tell_languages(packed(documents, "text"), fit(documents))
+    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select(*unpacked(documents.columns, "text"))
 
 
 def language_report(spark: SparkSession, base: str) -> DataFrame:

@@ -16,12 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from sidefx.functions.graphs import connected_components
-from sidefx.llm.texts import find_words, map_slices, mixed, text_buffer
+from sidefx.llm.texts import find_words, map_slices, mixed, packed, text_buffer, unpacked
 from sidefx.session import cut_lineage, work_tables
 
 #: Grams are counted in this many buckets. A gram held by more than a few in ten thousand documents
@@ -191,8 +191,8 @@ def group_near_duplicates(documents: DataFrame, id: str = "doc_id", text: str =
     `words`-word shingles is at least `percent` / 100; component_id is the
     smallest id that links lead to. A to Z are lower-cased and words are parted
     by ASCII white space. A shorter text is one shingle. A null text, or one
-    without words, has no shingles and no links. Ids must be unique and not null;
-    other columns are ignored.
+    without words, has no shingles and no links. Rows with equal ids count as one
+    document, and a row without an id is linked with equal sets only; other columns are ignored.
     """
     with work_tables(documents.sparkSession, "near-duplicates") as keep:
         join = _Join(documents.select(F.col(id).alias("id"), F.col(text).alias("text")), words, percent, keep)
@@ -200,9 +200,17 @@ def group_near_duplicates(documents: DataFrame, id: str = "doc_id", text: str =
 
 
 def drop_near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """`documents` with only the first document of each group of near duplicates."""
-    first = group_near_duplicates(documents, id, text, words, percent).where(F.col(id) == F.col("component_id")).select(id)
-    return documents.join(first, id, "left_semi")
+    """`documents` with only one of each group of near duplicates: that with the smallest id, or one without an id if no other is left.
+
+    Ids may be null or repeated here. Of rows with equal ids and texts one stays.
+    """
+    rows = packed(documents, text).withColumns({"id": F.col(f"own.`{id}`"), "row": F.xxhash64(f"own.`{id}`", "text")})
+    groups = group_near_duplicates(rows, "row", "text", words, percent).select("row", "component_id")
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    first = rows.select("id", "row").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    # The rows of a key lie together after the join.
+    nth = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    return rows.drop("id").join(first, "row").withColumn("nth", nth).where("nth = 1").select(*unpacked(documents.columns, text))
 
 
 def near_duplicate_report(spark: SparkSession, base: str) -> DataFrame:

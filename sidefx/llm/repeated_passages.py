@@ -19,8 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sidefx.llm.texts import Words, find_words, map_slices, span_codes, text_buffer
+from sidefx.llm.texts import Words, find_words, map_slices, packed, span_codes, text_buffer, unpacked
 from sidefx.session import cut_lineage, work_tables
 
 WINDOW = 50
@@ -113,7 +114,7 @@ def _remove(found: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         np.add.at(cover, w.first[rows] + spans["stop"], -1)
         gone = np.cumsum(cover[:-1]) > 0
         removed = np.bincount(w.rows[gone], minlength=s.num_rows)
-        yield {"id": s.column("id"), "n_words": w.counts, "n_removed": removed, "kept": _joined(data, w, np.flatnonzero(~gone))}
+        yield {"own": s.column("own"), "text": s.column("text"), "n_words": w.counts, "n_removed": removed, "kept": _joined(data, w, np.flatnonzero(~gone))}
 
 
 def find_repeats(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
@@ -136,22 +137,32 @@ def find_repeats(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHO
 
 
 def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
-    """(id, n_words, n_removed, kept): each document without the passages that begin in a document with a smaller id.
+    """`documents` with `n_words`, `n_removed` and `kept`: their words without passages that a document with a smaller id has.
 
     Words are parted by ASCII white space and compared unchanged. A word goes if
     it lies in a run of `window` words that some document with a smaller id has
     too; `kept` holds the other words, joined by one space. All documents are
     judged as they came in. A null text has no words. Rows without an id lose
-    nothing and take nothing from others, and rows with equal ids leave each other alone.
+    nothing and take nothing from others, and rows with equal ids leave each other
+    alone. Input columns named like the three results are replaced.
     """
-    named = documents.select(F.col(id).alias("id"), F.xxhash64(id, text).alias("row"), F.col(text).alias("text"))
-    spans = find_repeats(named.where("id is not null"), window)
-    kind = named.schema["id"].dataType
-    out = map_slices(named.join(spans, ["id", "row"], "left").drop("row"), "text", _remove, f"id {kind.simpleString()}, n_words long, n_removed long, kept string")
-    return out.withColumnRenamed("id", id)
+    named = packed(documents, text).withColumns({"id": F.col(f"own.`{id}`"), "row": F.xxhash64(f"own.`{id}`", "text")})
+    spans = find_repeats(named.where("id is not null").select("id", "row", "text"), window)
+    rows = named.join(spans, ["id", "row"], "left").select("own", "text", "spans")
+    new = T.StructType.fromDDL("n_words long, n_removed long, kept string")
+    out = map_slices(rows, "text", _remove, T.StructType([*rows.schema.fields[:2], *new.fields]))
+    return out.select(*unpacked([c for c in documents.columns if c not in new.names], text), *new.names)
+
+
+def drop_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+    """`documents` with repeated passages cut out of their texts; texts without any stay as they are, and those with nothing left go."""
+    rows = packed(documents, text).withColumn("id", F.col(f"own.`{id}`")).withColumnRenamed("own", "document")
+    found = remove_repeats(rows, "id", "text", window)
+    cut = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
+    return found.where("n_removed = 0 or n_removed < n_words").select(*[(cut if c == text else F.col(f"document.`{c}`")).alias(c) for c in documents.columns])
 
 
 def passage_report(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document an earlier one already has, and a digest of the rest."""
-    kept = remove_repeats(spark.read.parquet(f"{base}/documents.parquet"))
+    kept = remove_repeats(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 20
@@ -139,9 +140,9 @@ def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterato
         i = j
 
 
-def map_slices(df: DataFrame, text: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str, most: int = SLICE_BYTES) -> DataFrame:
+def map_slices(df: DataFrame, text: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str | T.StructType, most: int = SLICE_BYTES) -> DataFrame:
     """Rows of `schema` that `compute` makes, column by column, from the slices of each partition."""
-    names = T.StructType.fromDDL(schema).names
+    names = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in compute(s for b in batches for s in slices(b, text, most)):
@@ -164,7 +165,18 @@ def add_columns(df: DataFrame, text: str, compute: Callable[[np.ndarray, np.ndar
             yield dict(zip(s.schema.names, s.columns, strict=True)) | compute(*text_buffer(s.column(text)))
 
     out = T.StructType([f for f in kept.schema if f.name not in new.names] + new.fields)
-    return map_slices(kept, text, run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out))
+    return map_slices(kept, text, run, out)
+
+
+def packed(df: DataFrame, text: str) -> DataFrame:
+    """`df` as two columns: `text`, and all others within `own`, so that no new column can clash with them."""
+    others = [F.col(f"`{c}`") for c in df.columns if c != text]
+    return df.select(F.struct(F.lit(True).alias("packed"), *others).alias("own"), F.col(f"`{text}`").alias("text"))
+
+
+def unpacked(columns: list[str], text: str) -> list[Column]:
+    """The columns that `packed` has put away, in their order."""
+    return [F.col("text" if c == text else f"own.`{c}`").alias(c) for c in columns]
 
 
 def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:

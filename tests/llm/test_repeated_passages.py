@@ -40,7 +40,7 @@ def made_up_rows():
 def test_matches_direct_search(spark):
     rows = made_up_rows()
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"row": F.lit("extra"), "spans": F.lit(1), "id": F.lit(None)})
-    found = [tuple(r) for r in remove_repeats(df.repartition(5), window=20).collect()]
+    found = [tuple(r) for r in remove_repeats(df.repartition(5), window=20).select("doc_id", "n_words", "n_removed", "kept").collect()]
     order = lambda r: (r[0] is None, r[0] or 0, r[1:])
     assert sorted(found, key=order) == sorted(direct(rows, 20), key=order)
     assert sum(r[2] for r in found) > 500
