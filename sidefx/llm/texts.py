@@ -1,7 +1,7 @@
 """Whole texts as NumPy arrays, straight from the UTF-8 buffers that Arrow hands to a task.
 
 A task gets its rows in Arrow batches. `add_columns` walks a batch in slices of
-about a megabyte, so memory does not grow with the batch, and lets a function
+about a quarter of a megabyte, so memory does not grow with the batch, and lets a function
 compute new columns for each slice. `find_words` finds the words of all texts of
 a slice at once and gives each a 64-bit code; equal words have equal codes.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _SEEDED = np.random.default_rng(20)
 _BYTE_CODES = _SEEDED.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
