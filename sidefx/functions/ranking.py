@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sidefx.session import cut_lineage
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Number rows 1..N by `order`, which must be a total order (unique keys).
 
     A window without PARTITION BY would sort everything in one task. Instead the
     rows are range-partitioned by the sort, numbered within each range, and each
-    range is shifted by the row counts of the ranges before it. The table of
-    offsets has one row per partition, so it is broadcast safely.
+    range is shifted by the row counts of the ranges before it. The bounds of the
+    ranges come from a sample, and a second evaluation may draw others, so the
+    numbered rows are materialised before they are counted. The table of offsets
+    has one row per partition, so it is broadcast safely.
     """
     ordered = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
     within = Window.partitionBy("_part").orderBy(*order)
-    numbered = ordered.withColumn("_pos", F.row_number().over(within))
+    numbered = cut_lineage(ordered.withColumn("_pos", F.row_number().over(within)))
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sidefx.functions.graphs import connected_components
 from sidefx.operators.signals import universe
 from sidefx.session import cut_lineage
 
@@ -46,7 +47,7 @@ def drug_cooccurrence(report_drugs: DataFrame, min_reports: int = 5) -> DataFram
             "drug_a",
             "drug_b",
             "reports",
-            (n * F.col("reports") / (F.col("n_a") * F.col("n_b"))).alias("lift"),
+            (n.cast("double") * F.col("reports") / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
         )
     )
 
@@ -103,35 +104,12 @@ def interaction_signals(
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label each node (column `node`) with the smallest node of its component.
-
-    Min-label propagation over an undirected edge list (src, dst): each round
-    every node takes the smallest label among itself and its neighbours, until
-    no label changes. Lineage is cut every round so plans stay small.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iterations):
-        offers = both.join(labels.select(F.col("node").alias("src"), "label"), "src").select(F.col("dst").alias("node"), "label")
-        new = (
-            labels.unionByName(offers)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-        )
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def drug_components(report_drugs: DataFrame, min_reports: int = 20) -> DataFrame:
     """Canonical drugs grouped by frequent co-prescription: component_id (smallest name) and size."""
     nodes = report_drugs.select(F.col("drug_short_name").alias("node")).distinct()
     edges = drug_cooccurrence(report_drugs, min_reports).select(F.col("drug_a").alias("src"), F.col("drug_b").alias("dst"))
-    labels = connected_components(nodes, edges)
+    found = connected_components(edges)
+    labels = cut_lineage(nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("drug_short_name"), F.col("label").alias("component_id"), "component_size"

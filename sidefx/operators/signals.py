@@ -166,6 +166,8 @@ def fit_gamma_mixture(summary_rows: list[tuple[float, float, int]], iterations:
 
     `summary_rows` holds (a, expected, weight) cells from `ebgm_summary`. The
     fit runs a compass search on the log parameters with NumPy over those cells.
+    Only pairs that were reported are known, so each cell's likelihood is that of
+    its count given that the count is not zero.
     """
     import numpy as np
 
@@ -186,7 +188,8 @@ def fit_gamma_mixture(summary_rows: list[tuple[float, float, int]], iterations:
         l1 = np.log(p) + log_nb(a1, b1)
         l2 = np.log(1 - p) + log_nb(a2, b2)
         m = np.maximum(l1, l2)
-        return -np.sum(w * (m + np.log(np.exp(l1 - m) + np.exp(l2 - m))))
+        none = p * (b1 / (e + b1)) ** a1 + (1 - p) * (b2 / (e + b2)) ** a2
+        return -np.sum(w * (m + np.log(np.exp(l1 - m) + np.exp(l2 - m)) - np.log(np.maximum(1 - none, 1e-300))))
 
     theta = np.array([np.log(0.2), np.log(0.1), np.log(2.0), np.log(4.0), 0.0])
     best = nll(theta)

@@ -18,6 +18,12 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     writer.parquet(path)
 
 
+def stored(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store a result as a new table and read it back."""
+    write_table(df, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_rate_build(build: rt.RateBuild, out_dir: str, mode: str = "errorifexists") -> None:
     """Store the rate table partitioned by indication and the intermediate tables.
 
@@ -28,15 +34,19 @@ def write_rate_build(build: rt.RateBuild, out_dir: str, mode: str = "errorifexis
     write_table(build.top, f"{d}/top_indications", mode)
     write_table(build.drug_counts, f"{d}/drugs_by_indication", mode)
     write_table(build.supported, f"{d}/supported_drugs", mode)
-    pairs = build.report_drugs.repartitionByRange("patientid").sortWithinPartitions("patientid")
-    write_table(pairs.select("patientid", "drug_short_name"), f"{d}/report_drug_pairs", mode)
-    counts = build.report_drugs.select("patientid", "drug_count").distinct()
-    write_table(counts, f"{d}/report_drug_counts", mode)
+    write_report_drugs(build.report_drugs, d, mode)
     write_table(build.cohort, f"{d}/cohort", mode)
     # One task per indication keeps each indication in few files.
     write_table(build.rates.repartition("indication"), f"{d}/effect_rates", mode, ["indication"])
 
 
+def write_report_drugs(report_drugs: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Store the drugs of every report, in the order of the reports, and how many each has."""
+    pairs = report_drugs.repartitionByRange("patientid").sortWithinPartitions("patientid")
+    write_table(pairs.select("patientid", "drug_short_name"), f"{out_dir}/report_drug_pairs", mode)
+    write_table(report_drugs.select("patientid", "drug_count").distinct(), f"{out_dir}/report_drug_counts", mode)
+
+
 def write_rate_documents(rates: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON document per indication, in a folder per indication slug."""
     docs = rt.rate_documents(rates).repartition("indication_single_term")

@@ -9,6 +9,16 @@ from sidefx.operators import cohort as co
 from sidefx.operators import rates as rt
 from sidefx.operators.names import canonical_drug_names as _canonical, drug_name_map
 from sidefx.plans import common
+from sidefx.plans.publish import csv_roundtrip as _roundtrip
+from sidefx.plans.publish import (
+    read_rate_documents,
+    stored,
+    write_drug_name_map,
+    write_rate_build,
+    write_rate_documents,
+    write_report_drugs,
+)
+from sidefx.session import cut_lineage, new_work_dir
 from sidefx.sources.tables import ReportTables
 
 
@@ -19,36 +29,50 @@ def _build(spark: SparkSession, base_dir: str) -> tuple[rt.RateInputs, rt.RateBu
 
 
 def canonical_drug_names(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every raw product spelling with its canonical short name, or NULL."""
+    """Every raw product spelling with its canonical short name, or NULL.
+
+    The map is stored as a table and exported as CSV, from which it is read back.
+    """
     t = ReportTables(spark, base_dir)
-    return _canonical(t.drugs, t.drug_names)
+    return write_drug_name_map(cut_lineage(_canonical(t.drugs, t.drug_names)), new_work_dir(spark, "drug-names"))
 
 
 def top_indications(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 39 most stated known indications with their slugs."""
+    """The 39 most stated known indications with their slugs, stored as a table."""
     t = ReportTables(spark, base_dir)
-    return co.top_indications(t.indications, DEFAULT_RATES.top_n)
+    return stored(co.top_indications(t.indications, DEFAULT_RATES.top_n), f"{new_work_dir(spark, 'indications')}/top_indications")
 
 
 def supported_drugs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(top indication, canonical drug) pairs mentioned more than 300 times."""
+    """(top indication, canonical drug) pairs mentioned more than 300 times; all counts are stored beside them."""
     t = ReportTables(spark, base_dir)
+    work = new_work_dir(spark, "supported-drugs")
     top = co.top_indications(t.indications, DEFAULT_RATES.top_n)
     counts = co.drug_mention_counts(t.indications, drug_name_map(t.drugs, t.drug_names), top)
-    return co.supported_drugs(counts, DEFAULT_RATES.support_above)
+    counts = stored(counts, f"{work}/drugs_by_indication")
+    return stored(co.supported_drugs(counts, DEFAULT_RATES.support_above), f"{work}/supported_drugs")
 
 
 def select_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Report and drug pairs of reports naming one to three canonical drugs."""
+    """Report and drug pairs of reports naming one to three canonical drugs, stored beside all pairs and counts."""
     t = ReportTables(spark, base_dir)
     drug_map = drug_name_map(t.drugs, t.drug_names)
     pairs = co.with_drug_counts(co.report_drug_pairs(t.patient_drugs, drug_map, t.reports))
-    return co.select_cohort(pairs, DEFAULT_RATES.drugs_below)
+    work = new_work_dir(spark, "cohort")
+    pairs = cut_lineage(pairs)
+    write_report_drugs(pairs, work)
+    return stored(co.select_cohort(pairs, DEFAULT_RATES.drugs_below), f"{work}/cohort")
 
 
 def build_effect_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shares of cohort reports naming each effect, per top indication and common drug."""
-    return _build(spark, base_dir)[1].rates
+    """Shares of cohort reports naming each effect, per top indication and common drug.
+
+    The rates are stored by indication, with every intermediate table beside them.
+    """
+    build = _build(spark, base_dir)[1]
+    work = new_work_dir(spark, "rates")
+    write_rate_build(build, work)
+    return spark.read.schema(build.rates.schema).parquet(f"{work}/effect_rates").select(*build.rates.columns)
 
 
 def effect_choices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,9 +81,10 @@ def effect_choices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def default_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per top indication, the drug ranking for its default effect list."""
-    rates = _build(spark, base_dir)[1].rates
-    return rt.default_rankings(rates, rt.effect_choices(rates, DEFAULT_SERVE.effect_choices))
+    """Per top indication, the drug ranking for its default effect list, stored by indication."""
+    rates = cut_lineage(_build(spark, base_dir)[1].rates)
+    ranked = rt.default_rankings(rates, rt.effect_choices(rates, DEFAULT_SERVE.effect_choices))
+    return stored(ranked.repartition("indication"), f"{new_work_dir(spark, 'rankings')}/default_rankings", ["indication"])
 
 
 def ineffectiveness_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,9 +107,6 @@ def rates_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_rates_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rate table published as one JSON document per indication, written and read back."""
-    from sidefx.plans.publish import read_rate_documents, write_rate_documents
-    from sidefx.session import new_work_dir
-
     path = f"{new_work_dir(spark, 'rate-documents')}/documents"
     write_rate_documents(_build(spark, base_dir)[1].rates, path)
     return read_rate_documents(spark, path)
@@ -92,9 +114,6 @@ def export_rates_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw drug table exported to CSV with a header and read back."""
-    from sidefx.plans.publish import csv_roundtrip as _roundtrip
-    from sidefx.session import new_work_dir
-
     t = ReportTables(spark, base_dir)
     return _roundtrip(spark, t.drugs, f"{new_work_dir(spark, 'csv')}/drugs_csv")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sidefx.operators import legacy as lg
 from sidefx.session import new_work_dir
-from sidefx.sources.tables import ReportTables
+from sidefx.sources.tables import ReportTables, stream_path
 from sidefx.streaming import counts as sc
 from sidefx.streaming import ingest as si
 from sidefx.streaming import serving as sv
@@ -19,7 +19,7 @@ def ingest_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     ledger_path = f"{work}/ingest_ledger.parquet"
     t.ingest_ledger.write.parquet(ledger_path)
     si.ingest_incremental(
-        spark, base_dir, f"{work}/database", ledger_path, f"{work}/checkpoint", glob="raw_reports*.parquet"
+        spark, stream_path(base_dir, "raw_reports"), f"{work}/database", ledger_path, f"{work}/checkpoint"
     )
     return ReportTables(spark, f"{work}/database").reports
 
@@ -28,7 +28,7 @@ def stream_effect_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running weekly effect counts over all landed records."""
     work = new_work_dir(spark, "stream-counts")
     out = f"{work}/weekly_effect_counts.parquet"
-    sc.stream_effect_counts(spark, base_dir, out, f"{work}/checkpoint", glob="raw_reports*.parquet")
+    sc.stream_effect_counts(spark, stream_path(base_dir, "raw_reports"), out, f"{work}/checkpoint")
     return sc.latest_counts(spark, out)
 
 
@@ -36,7 +36,7 @@ def watermarked_weekly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly effect counts closed after a lateness allowance."""
     work = new_work_dir(spark, "stream-weekly")
     out = f"{work}/closed_weeks.parquet"
-    sc.watermarked_weekly_counts(spark, base_dir, out, f"{work}/checkpoint", glob="raw_reports*.parquet")
+    sc.watermarked_weekly_counts(spark, stream_path(base_dir, "raw_reports"), out, f"{work}/checkpoint")
     return spark.read.schema("week DATE, side_effect STRING, records BIGINT, mentions BIGINT").parquet(out)
 
 
@@ -47,12 +47,11 @@ def stream_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     answers = f"{work}/answers.parquet"
     sv.stream_recommendations(
         spark,
-        base_dir,
+        stream_path(base_dir, "effect_requests"),
         lg.import_legacy_rates(t.legacy_rates),
         answers,
         f"{work}/quarantine.parquet",
         f"{work}/checkpoint",
-        glob="effect_requests*.parquet",
     )
     return spark.read.schema("request_id BIGINT, ranking_json STRING, best_four_json STRING").parquet(answers)
 
@@ -64,6 +63,6 @@ def streaming_signal_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = ReportTables(spark, base_dir)
     work = new_work_dir(spark, "stream-alerts")
     al.streaming_signal_alerts(
-        spark, base_dir, t.drug_names, f"{work}/state", f"{work}/checkpoint", glob="raw_reports*.parquet"
+        spark, stream_path(base_dir, "raw_reports"), t.drug_names, f"{work}/state", f"{work}/checkpoint"
     )
     return spark.read.schema(al._ALERTS).parquet(f"{work}/state/alerts")

@@ -17,6 +17,15 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base: str, name: str) -> str:
+    """The table's path for a file stream.
+
+    A stream takes a plain path for a folder and fails on a single file; as a
+    pattern that only this name matches, the path may be either.
+    """
+    return f"{base.rstrip('/')}/{name}.parque[t]"
+
+
 def declared_columns(name: str) -> list[str]:
     return [part.strip().split(" ")[0] for part in _top_level_fields(TABLE_SCHEMAS[name])]
 

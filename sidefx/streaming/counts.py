@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from sidefx.functions.dates import parse_yyyymmdd, week_start
 from sidefx.functions.text import norm
 from sidefx.operators.ingest import record_key
+from sidefx.session import cut_lineage
 from sidefx.sources.landed import stream_landed
+from sidefx.sources.storage import read_or_empty
 
 
 def _terms() -> Column:
@@ -24,49 +26,42 @@ def record_effect_mentions(records: DataFrame, when: Column) -> DataFrame:
     )
 
 
-def deduplicated(stream: DataFrame, allowed_delay: str) -> DataFrame:
-    """Drop landed rows equal to one seen before.
-
-    Equal rows share their landing time, so state is kept per landing time
-    and dropped once the landing clock has moved `allowed_delay` past it.
-    """
-    return (
-        stream.withColumn("record_key", record_key())
-        .withWatermark("landed_at", allowed_delay)
-        .dropDuplicatesWithinWatermark(["record_key"])
-    )
+_KEYS = "record_key BIGINT, landed_day DATE, batch_id BIGINT"
+_INCREMENTS = "week DATE, side_effect STRING, records BIGINT, mentions BIGINT, batch_id BIGINT"
 
 
 def stream_effect_counts(
     spark: SparkSession, landed_dir: str, output_path: str, checkpoint_dir: str, glob: str | None = None,
-    files_per_batch: int | None = None, dedup_delay: str = "7 days",
+    files_per_batch: int | None = None,
 ) -> None:
     """Weekly counts of records naming each effect, and of mentions, over all landed records.
 
-    Records without a valid receive date are left out; late records are
-    counted in their week. The running totals live in the streaming state; each
-    micro-batch writes the whole bounded (week x effect) table as a new snapshot
-    partition `batch_id=N` under `output_path`, and `latest_counts` reads the
-    newest. A replayed batch rewrites only its own partition.
+    Records without a valid receive date are left out; late records are counted
+    in their week, however late their file lands. Equal landed rows count once:
+    they share their landing time, so a micro-batch looks for its records among
+    the stored keys of its own landing days only. Each micro-batch adds its own
+    counts and keys under `output_path`, and `latest_counts` adds them up. A
+    replayed batch replaces what it wrote before.
     """
-    stream = deduplicated(stream_landed(spark, landed_dir, glob, files_per_batch), dedup_delay)
-    rows = record_effect_mentions(stream, week_start(parse_yyyymmdd("receivedate")))
-    counts = rows.groupBy(F.col("when").alias("week"), "side_effect").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("mentions").cast("long").alias("mentions")
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(output_path)
+    keys_path, increments_path = f"{output_path}/keys", f"{output_path}/increments"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.withColumns({"record_key": record_key(), "landed_day": F.coalesce(F.to_date("landed_at"), F.lit("1970-01-01").cast("date"))}).dropDuplicates(["record_key"])
+        stored = read_or_empty(spark, keys_path, _KEYS).where(F.col("batch_id") < batch_id)
+        known = stored.join(keyed.select("landed_day").distinct(), "landed_day", "left_semi").select("record_key")
+        fresh = cut_lineage(keyed.join(known, "record_key", "left_anti"))
+        rows = record_effect_mentions(fresh, week_start(parse_yyyymmdd("receivedate")))
+        counts = rows.groupBy(F.col("when").alias("week"), "side_effect").agg(
+            F.count(F.lit(1)).alias("records"), F.sum("mentions").cast("long").alias("mentions")
         )
+        new_keys = fresh.select("record_key", "landed_day")
+        for df, path, by in ((new_keys, keys_path, ["batch_id", "landed_day"]), (counts, increments_path, ["batch_id"])):
+            out = df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+            out.option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
     (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        stream_landed(spark, landed_dir, glob, files_per_batch)
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -75,10 +70,9 @@ def stream_effect_counts(
 
 
 def latest_counts(spark: SparkSession, output_path: str) -> DataFrame:
-    """The newest snapshot written by `stream_effect_counts`."""
-    snapshots = spark.read.parquet(output_path)
-    newest = snapshots.agg(F.max("batch_id")).scalar()
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+    """The sums of all counts written by `stream_effect_counts`."""
+    increments = read_or_empty(spark, f"{output_path}/increments", _INCREMENTS)
+    return increments.groupBy("week", "side_effect").agg(F.sum("records").alias("records"), F.sum("mentions").alias("mentions"))
 
 
 def watermarked_weekly_counts(
