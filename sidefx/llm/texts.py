@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 18
+#: Spark's setting for the size of Arrow batches, and the size that suits whole texts: several batches of
+#: each task are in memory at a time, on both sides of the pipe. A smaller setting is left alone.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 _SEEDED = np.random.default_rng(20)
 _BYTE_CODES = _SEEDED.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -140,6 +143,14 @@ def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterato
         i = j
 
 
+def _bytes(size: str) -> int:
+    """A size as Spark's settings give it, such as 64m."""
+    number, unit = size.lower().rstrip("b"), 1
+    if number[-1:] in "kmg" and number:
+        number, unit = number[:-1], 1 << 10 * ("kmg".index(number[-1]) + 1)
+    return int(number) * unit
+
+
 def map_slices(df: DataFrame, text: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str | T.StructType, most: int = SLICE_BYTES) -> DataFrame:
     """Rows of `schema` that `compute` makes, column by column, from the slices of each partition."""
     names = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
@@ -148,6 +159,9 @@ def map_slices(df: DataFrame, text: str, compute: Callable[[Iterator[pa.RecordBa
         for found in compute(s for b in batches for s in slices(b, text, most)):
             yield pa.RecordBatch.from_arrays([found[n] if isinstance(found[n], pa.Array) else pa.array(found[n]) for n in names], names)
 
+    conf = df.sparkSession.conf
+    if _bytes(conf.get(BATCH_SETTING)) > BATCH_BYTES:
+        conf.set(BATCH_SETTING, f"{BATCH_BYTES}b")
     return df.mapInArrow(run, schema)
 
 
