@@ -31,7 +31,8 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, small_dir, name, job
 
 
 def test_rate_build_reads_only_needed_columns(spark, small_dir):
-    plan = rate_jobs.build_effect_rates(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # The job that builds the rates returns them as stored; this one returns the plan of the build.
+    plan = rate_jobs.effect_rate_intervals(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<patientid:bigint>" in plan  # the reports table is only checked for presence
     assert "struct<patientid:bigint,drugindication:string,drug_id:bigint>" in plan
     assert "age" not in plan.split("reports.parquet")[1].split("\n")[0]
