@@ -85,6 +85,13 @@ def fit(labelled: DataFrame, id: str = "doc_id", text: str = "text", quality: st
     return train(texts, np.array(labels) == "1")
 
 
+def sample_labels(labels: DataFrame, id: str = "doc_id", quality: str = "quality", most: int = SAMPLE_TEXTS) -> DataFrame:
+    """About `most` labels of either quality, chosen by a hash of the id; few enough to broadcast."""
+    counts = labels.agg(F.count_if(F.col(quality) == 1).alias("good"), F.count_if(F.col(quality) == 0).alias("bad")).first()
+    chance = F.pmod(F.xxhash64(F.col(id), F.lit("label")), F.lit(1_000_000)) / 1_000_000
+    return labels.where(((F.col(quality) == 1) & (chance < most / max(counts.good, 1))) | ((F.col(quality) == 0) & (chance < most / max(counts.bad, 1))))
+
+
 def _spread(groups: DataFrame, parents: DataFrame) -> Column:
     """How many documents a parent's mean weighs when it is mixed with that of a group.
 
@@ -147,5 +154,5 @@ def quality_report(spark: SparkSession, base: str, least: float = 0.5) -> DataFr
     """Every document's quality and whether it is kept; its source is the host, and its language the path there."""
     documents = spark.read.parquet(f"{base}/documents.parquet")
     labels = spark.read.parquet(f"{base}/labels.parquet").where("quality is not null").select("doc_id", "quality")
-    classifier = fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+    classifier = fit(documents.select("doc_id", "text").join(F.broadcast(sample_labels(labels)), "doc_id"))
     return judge_quality(documents, classifier, F.col("source"), F.col("lang")).withColumn("keep", F.col("score") >= least)
