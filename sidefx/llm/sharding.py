@@ -31,7 +31,7 @@ class _Node:
     first: int
     shards: int
     total: int = 0
-    keys: list[int] = field(default_factory=list)  # the order of its rows: the widest dimension, then the others, the id's hash last
+    keys: list[int] = field(default_factory=list)  # the order of its rows: the widest dimension, then the others, the hashes of the id and of the row last
     fixed: list[int] = field(default_factory=list)  # values of the leading keys at the median
     low: int = 0
     high: int = _TOP
@@ -85,7 +85,7 @@ def _split(rows: DataFrame, nodes: list[_Node], dimensions: int, spans: list[int
         width = [(r[f"high{d}"] - r[f"low{d}"]) / spans[d] for d in range(dimensions)]
         widest = max(range(dimensions), key=lambda d: width[d])
         n = by_first[r.node]
-        n.total, n.keys = r.total, [widest, *(d for d in range(dimensions + 1) if d != widest)]
+        n.total, n.keys = r.total, [widest, *(d for d in range(dimensions + 2) if d != widest)]
         n.low, n.high = r[f"low{widest}"], r[f"high{widest}"]
     open_nodes = [n for n in nodes if n.total]
     while open_nodes:
@@ -128,11 +128,14 @@ def deal_into_shards(rows: DataFrame, shards: int, dimensions: list[str], id: st
     `dimensions` name columns of whole numbers from 0 to 2**32 - 1 without
     nulls. The shards' sums of `size` are near equal. Rows that agree in every
     dimension stay together unless their bytes alone would tip the balance; then
-    a hash of the id parts them. Columns named shard or slot are replaced.
+    hash of the id parts them. Ids may be null or repeated; every row gets its
+    own slot. Columns named shard or slot are replaced.
     """
     count = len(dimensions)
-    keys = {f"k{i}": F.col(f"`{d}`").cast("long") for i, d in enumerate(dimensions)} | {f"k{count}": F.xxhash64(id).bitwiseAND(_TOP)}
-    table = cut_lineage(rows.select(F.col(id).alias("id"), F.col(size).alias("size"), *[c.alias(k) for k, c in keys.items()]))
+    # Rows are told apart by a number, which has to be written before it is used twice.
+    numbered = cut_lineage(rows.select(F.struct(*[f"`{c}`" for c in rows.columns]).alias("own"), F.monotonically_increasing_id().alias("row")))
+    keys = [F.col(f"own.`{d}`").cast("long") for d in dimensions] + [F.xxhash64(x).bitwiseAND(_TOP) for x in (f"own.`{id}`", "row")]
+    table = cut_lineage(numbered.select("row", F.col(f"own.`{size}`").alias("size"), *[c.alias(f"k{i}") for i, c in enumerate(keys)]))
     whole = table.agg(*[(F.max(f"k{d}") - F.min(f"k{d}")).alias(f"k{d}") for d in range(count)], F.count(F.lit(1)).alias("n")).first()
     spans = [max(1, whole[f"k{d}"] or 0) for d in range(count)]
     dealt = table.withColumn("node", F.lit(0))
@@ -145,24 +148,25 @@ def deal_into_shards(rows: DataFrame, shards: int, dimensions: list[str], id: st
             # Written once for each level, so that no node's conditions pile up in the next plan.
             dealt = cut_lineage(dealt.withColumn("node", F.coalesce(moved, F.col("node"))))
         nodes = [m for n in nodes for m in ([n] if n.shards == 1 else [_Node(n.first, n.left), _Node(n.first + n.left, n.shards - n.left)])]
-    return _numbered(dealt.select("id", F.col("node").alias("shard")), rows, shards, whole["n"], id)
+    slots = _slots(dealt.select("row", F.col("node").alias("shard")), shards, whole["n"])
+    kept = [F.col(f"own.`{c}`").alias(c) for c in rows.columns if c not in ("shard", "slot")]
+    return numbered.join(slots, "row").select(*kept, "shard", "slot")
 
 
-def _numbered(dealt: DataFrame, rows: DataFrame, shards: int, n: int, id: str) -> DataFrame:
+def _slots(dealt: DataFrame, shards: int, n: int) -> DataFrame:
     """Number each shard's rows in parts, each part after the ones before it."""
     parts = max(16, -(-n // (shards * SLOT_ROWS)))
-    parted = dealt.withColumn("part", F.pmod(F.xxhash64("id", F.lit("slot")), F.lit(parts)))
+    parted = dealt.withColumn("part", F.pmod(F.xxhash64("row", F.lit("slot")), F.lit(parts)))
     sizes = parted.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")
-    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("id")) - 1
+    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("row")) - 1
     placed = parted.withColumn("place", place).join(sizes.select("shard", "part", before.alias("before")), ["shard", "part"])
-    slots = placed.select(F.col("id").alias(id), "shard", (F.col("before") + F.col("place")).alias("slot"))
-    return rows.drop("shard", "slot").join(slots, id)
+    return placed.select("row", "shard", (F.col("before") + F.col("place")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, base: str, shards: int = 24) -> DataFrame:
     """Every document's shard: texts of similar length and equal texts lie together, and all shards have near equal bytes."""
     text = F.coalesce("text", F.lit(""))
     documents = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    dealt = deal_into_shards(cut_lineage(documents), shards, ["size", "text_crc32"], id="doc_id")
+    dealt = deal_into_shards(documents, shards, ["size", "text_crc32"], id="doc_id")
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

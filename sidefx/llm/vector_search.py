@@ -120,9 +120,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame
 
 
 def whole_vectors(embeddings: DataFrame, id: str = "vec_id", vector: str = "embedding", scale: int = 64) -> DataFrame:
-    """(id, vector) with every component as floor(scale * x); vectors that are null or hold null or non-finite components are left out."""
+    """(id, vector) with every component as floor(scale * x); left out are vectors that are null or hold null or non-finite components, and rows without an id."""
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return embeddings.where(F.col(vector).isNotNull() & usable).select(
+    return embeddings.where(F.col(id).isNotNull() & F.col(vector).isNotNull() & usable).select(
         F.col(id).cast("long").alias("id"), F.transform(vector, lambda x: F.floor(scale * x.cast("double"))).alias("vector")
     )
 
