@@ -50,8 +50,8 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     return raw.distinct().withColumn("patientid", record_key())
 
 
-def flatten_reports(records: DataFrame) -> DataFrame:
-    """One typed report row per keyed record."""
+def flatten_reports(records: DataFrame, *also: str) -> DataFrame:
+    """One typed report row per keyed record, with the record's columns `also`."""
     p = F.col("patient")
     return records.select(
         "patientid",
@@ -67,11 +67,12 @@ def flatten_reports(records: DataFrame) -> DataFrame:
         to_int("seriousnessother").alias("seriousnessother"),
         F.coalesce(F.size(p["drug"]), F.lit(0)).cast("int").alias("n_drugs"),
         F.coalesce(F.size(p["reaction"]), F.lit(0)).cast("int").alias("n_side_effects"),
+        *also,
     )
 
 
-def _drug_elements(records: DataFrame) -> DataFrame:
-    return records.select("patientid", F.posexplode(F.col("patient")["drug"]).alias("pos", "d"))
+def _drug_elements(records: DataFrame, *also: str) -> DataFrame:
+    return records.select("patientid", *also, F.posexplode(F.col("patient")["drug"]).alias("pos", "d"))
 
 
 def _first(arr: Column) -> Column:
@@ -112,11 +113,11 @@ def explode_indications(records: DataFrame) -> DataFrame:
     )
 
 
-def explode_effects(records: DataFrame) -> DataFrame:
-    """One row per reaction entry with its normalised term, which may be NULL."""
+def explode_effects(records: DataFrame, *also: str) -> DataFrame:
+    """One row per reaction entry with its normalised term, which may be NULL, and the record's columns `also`."""
     terms = F.transform(F.col("patient")["reaction"], lambda r: r["reactionmeddrapt"])
-    return records.select("patientid", F.explode(terms).alias("term")).select(
-        "patientid", norm("term").alias("side_effect")
+    return records.select("patientid", *also, F.explode(terms).alias("term")).select(
+        "patientid", norm("term").alias("side_effect"), *also
     )
 
 
@@ -156,27 +157,28 @@ def build_effect_dimension(raw: DataFrame) -> DataFrame:
     )
 
 
-def bridge_drugs(records: DataFrame) -> DataFrame:
+def bridge_drugs(records: DataFrame, *also: str) -> DataFrame:
     """patient_drugs rows of keyed records, pointing at drug dimension keys."""
-    return _drug_elements(records).select(
+    return _drug_elements(records, *also).select(
         "patientid",
         drug_key(F.col("d")).alias("drug_id"),
         parse_yyyymmdd(F.col("d")["drugstartdate"]).alias("drugstartdate"),
         parse_yyyymmdd(F.col("d")["drugenddate"]).alias("drugenddate"),
+        *also,
     )
 
 
-def bridge_indications(records: DataFrame) -> DataFrame:
+def bridge_indications(records: DataFrame, *also: str) -> DataFrame:
     """indications rows of keyed records."""
-    return _drug_elements(records).select(
-        "patientid", norm(F.col("d")["drugindication"]).alias("drugindication"), drug_key(F.col("d")).alias("drug_id")
+    return _drug_elements(records, *also).select(
+        "patientid", norm(F.col("d")["drugindication"]).alias("drugindication"), drug_key(F.col("d")).alias("drug_id"), *also
     )
 
 
-def bridge_effects(records: DataFrame) -> DataFrame:
+def bridge_effects(records: DataFrame, *also: str) -> DataFrame:
     """patient_side_effects rows of keyed records; blank terms are dropped."""
-    terms = explode_effects(records).where(F.col("side_effect").isNotNull())
-    return terms.select("patientid", effect_key(F.col("side_effect")).alias("side_effect_id"))
+    terms = explode_effects(records, *also).where(F.col("side_effect").isNotNull())
+    return terms.select("patientid", effect_key(F.col("side_effect")).alias("side_effect_id"), *also)
 
 
 def record_sizes(records: DataFrame) -> DataFrame:

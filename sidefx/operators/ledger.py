@@ -61,19 +61,18 @@ def mark_entered_batches(ledger: DataFrame, landed_urls: DataFrame) -> DataFrame
     return updated.unionByName(added)
 
 
-def current_reports(stored: DataFrame, flattened_raw: DataFrame, raw_landed: DataFrame) -> DataFrame:
+def current_reports(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """One row per safetyreportid: the latest version among stored and landed reports.
 
     Latest receivedate wins (NULL oldest); ties go to a landed record over a
     stored one, then to the later landing, then to the larger patientid.
-    `flattened_raw` are flattened distinct records; `raw_landed` gives their
-    landing times by patientid.
+    `landed` are flattened distinct records with their `landed_at`.
     """
     cols = ["safetyreportid", "receivedate", "age", "sex", "country", "seriousness", "death", "n_drugs", "n_side_effects"]
     stored_c = stored.withColumn("country", norm("country")).select(
         *cols, "patientid", F.lit("stored").alias("origin"), F.lit(0).alias("_o"), F.lit(None).cast("timestamp").alias("landed_at")
     )
-    raw_c = flattened_raw.join(raw_landed.select("patientid", "landed_at"), "patientid").select(
+    raw_c = landed.select(
         *cols, "patientid", F.lit("raw").alias("origin"), F.lit(1).alias("_o"), "landed_at"
     )
     both = stored_c.unionByName(raw_c)

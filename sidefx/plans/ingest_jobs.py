@@ -52,10 +52,12 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed rows with problems, written to a quarantine table and read back."""
-    flagged = ig.validate_raw_records(ReportTables(spark, base_dir).raw_reports)
-    path = f"{new_work_dir(spark, 'quarantine')}/quarantined_records.parquet"
-    flagged.write.parquet(path)
+    """Landed rows with problems, written to a quarantine table and read back; acceptable rows are loaded."""
+    t = ReportTables(spark, base_dir)
+    work = new_work_dir(spark, "validated")
+    path = f"{work}/quarantined_records.parquet"
+    ig.validate_raw_records(t.raw_reports).write.parquet(path)
+    load_records(spark, t.raw_reports, f"{work}/database", f"{work}/ingest_ledger.parquet", skip_problems=True)
     return spark.read.parquet(path)
 
 
@@ -78,7 +80,7 @@ def current_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored and landed reports merged to the latest version per safetyreportid."""
     t = ReportTables(spark, base_dir)
     records = ig.distinct_records(t.raw_reports)
-    merged = ld.current_reports(t.reports, ig.flatten_reports(records), records)
+    merged = ld.current_reports(t.reports, ig.flatten_reports(records, "landed_at"))
     path = f"{new_work_dir(spark, 'current')}/current_reports.parquet"
     return replace_table(merged, path)
 

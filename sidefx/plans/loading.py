@@ -32,17 +32,13 @@ def load_records(
     day = F.coalesce(utc_date("landed_at"), F.lit("1970-01-01").cast("date"))
     records = cut_lineage(ig.distinct_records(source).withColumn("landed_day", day))
     d = database_dir.rstrip("/")
-
-    def with_day(rows: DataFrame) -> DataFrame:
-        return rows.join(records.select("patientid", "landed_day"), "patientid")
-
-    append_new_by_day(with_day(ig.bridge_drugs(records)), f"{d}/patient_drugs.parquet", sc.PATIENT_DRUGS)
-    append_new_by_day(with_day(ig.bridge_indications(records)), f"{d}/indications.parquet", sc.INDICATIONS)
-    append_new_by_day(with_day(ig.bridge_effects(records)), f"{d}/patient_side_effects.parquet", sc.PATIENT_SIDE_EFFECTS)
+    append_new_by_day(ig.bridge_drugs(records, "landed_day"), f"{d}/patient_drugs.parquet", sc.PATIENT_DRUGS)
+    append_new_by_day(ig.bridge_indications(records, "landed_day"), f"{d}/indications.parquet", sc.INDICATIONS)
+    append_new_by_day(ig.bridge_effects(records, "landed_day"), f"{d}/patient_side_effects.parquet", sc.PATIENT_SIDE_EFFECTS)
     append_new(ig.build_drug_dimension(records), f"{d}/drugs.parquet", "drug_id", sc.DRUGS)
     append_new(ig.build_effect_dimension(records), f"{d}/side_effects.parquet", "side_effect_id", sc.SIDE_EFFECTS)
     # Reports go last: a report row means its bridge rows are in place.
-    append_new_by_day(with_day(ig.flatten_reports(records)), f"{d}/reports.parquet", sc.REPORTS)
+    append_new_by_day(ig.flatten_reports(records, "landed_day"), f"{d}/reports.parquet", sc.REPORTS)
     ledger = read_or_empty(spark, ledger_path, sc.INGEST_LEDGER)
     replace_table(ld.mark_entered_batches(ledger, records.select("source_url")), ledger_path)
     return ig.record_sizes(records).withColumn("results_entered", F.lit(1).cast("int"))

@@ -2,23 +2,49 @@
 
 from __future__ import annotations
 
+import time
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from sidefx.session import cut_lineage
+
+def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds `path`, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     return bool(fs.exists(hpath))
 
 
+def _rename(spark: SparkSession, path: str, to: str) -> None:
+    fs, hpath = _located(spark, path)
+    if not fs.rename(hpath, _located(spark, to)[1]):
+        raise OSError(f"could not rename {path} to {to}")
+
+
+def _last_replaced(spark: SparkSession, path: str) -> str | None:
+    """The version that `replace_table` put aside last."""
+    fs, hpath = _located(spark, path.rstrip("/"))
+    if not fs.exists(hpath.getParent()):
+        return None
+    names = [f.getPath().getName() for f in fs.listStatus(hpath.getParent())]
+    old = [n for n in names if n.startswith(f"{hpath.getName()}.replaced-")]
+    return f"{hpath.getParent()}/{max(old)}" if old else None
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The stored table at `path`, or an empty frame of `schema` if there is none yet."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+    """The stored table at `path`, or an empty frame of `schema` if there is none yet.
+
+    If a replacement was stopped just before the new version took the table's
+    name, this is the version before it.
+    """
+    found = path if path_exists(spark, path) else _last_replaced(spark, path)
+    if found:
+        return spark.read.schema(schema).parquet(found)
     return spark.createDataFrame([], schema)
 
 
@@ -48,18 +74,20 @@ def append_new_by_day(df: DataFrame, path: str, schema: str, day: str = "landed_
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the files of the table at `path` with `df`, even when `df` reads that table.
+    """Replace the table at `path` with `df`, even when `df` reads that table.
 
-    For tables a job updates in place, such as the fetch ledger. The new
-    content is first checkpointed to the shared checkpoint folder, so the
-    replacement no longer depends on the files it removes.
+    For tables a job updates in place, such as the fetch ledger. The new version
+    is written beside the table and takes its name once it is whole. The old one
+    stays as `<path>.replaced-<time>`, so a stop at any moment loses nothing;
+    removing old versions is left to the owner of the folder.
     """
-    fixed = cut_lineage(df)
-    writer = fixed.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark, path, now = df.sparkSession, path.rstrip("/"), f"{time.time_ns():020d}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{path}.new-{now}")
+    if path_exists(spark, path):
+        _rename(spark, path, f"{path}.replaced-{now}")
+    _rename(spark, f"{path}.new-{now}", path)
+    return spark.read.parquet(path)
 
 
 BASE_TABLES = ("reports", "side_effects", "patient_side_effects", "drugs", "patient_drugs", "indications", "ingest_ledger")

@@ -131,6 +131,22 @@ def test_mark_entered_is_idempotent_and_ids_do_not_clash(spark, odd_dir):
     assert sorted(twice.collect()) == once_rows
 
 
+def test_ledger_survives_a_stop_while_it_is_replaced(spark, scratch):
+    from sidefx.sources.storage import read_or_empty, replace_table
+
+    path = f"{scratch}/ledger.parquet"
+    ledger = lambda: read_or_empty(spark, path, sc.INGEST_LEDGER)
+    assert ledger().count() == 0
+    for url in ("a", "b"):
+        replace_table(ld.mark_entered_batches(ledger(), spark.createDataFrame([(url,)], "source_url string")), path)
+    assert sorted(r.queryurl for r in ledger().collect()) == ["a", "b"]
+    # As after a stop between putting the old version aside and naming the new one.
+    os.rename(path, f"{path}.replaced-{'9' * 20}")
+    assert sorted(r.queryurl for r in ledger().collect()) == ["a", "b"]
+    replace_table(ld.mark_entered_batches(ledger(), spark.createDataFrame([("c",)], "source_url string")), path)
+    assert sorted(r.queryurl for r in ledger().collect()) == ["a", "b", "c"]
+
+
 def test_quarantine_split(spark, odd_dir):
     raw = spark.read.schema(sc.RAW_REPORTS).parquet(f"{odd_dir}/raw_reports.parquet")
     problems = ig.record_problems(raw)

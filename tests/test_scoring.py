@@ -71,6 +71,12 @@ def test_rankings_follow_weights_ties_and_last_rank(spark, rates):
     assert got[6] == got[1]
 
 
+def test_drugs_without_the_chosen_effects_rank_first_on_request(spark, rates):
+    got = _rankings(rq.recommend_drugs(_requests(spark, [["NAUSEA"], ["RASH"]]), rates, include_unreported=True))
+    assert got[1] == [("D", 0.0), ("E", 0.0), ("B", 0.1), ("C", 0.4), ("A", 0.5)]
+    assert got[2] == [(d, 0.0) for d in "ABCDE"]
+
+
 def test_serving_json_and_best_four(spark, rates):
     parsed = _requests(spark, [["NAUSEA", "DIZZINESS"], ["RASH"]])
     answers = {r.request_id: r for r in rq.serve_recommendations(parsed, rq.recommend_drugs(parsed, rates)).collect()}
