@@ -1,9 +1,12 @@
 """Extract the main text of web pages from the distribution of text over their lines.
 
-Markup is stripped so that each block of a page becomes one line. Lines that
-belong to page furniture (menus, footers, adverts, forms and the like) stay as
-empty lines. Sums of text lengths over a sliding window of lines then surge where
-the article begins and dive where it ends, and the text between the two is kept.
+Markup is stripped so that each block with text becomes one line, and page
+furniture (menus, footers, adverts, forms and the like) is left out. Sums of text
+lengths over a sliding window of lines surge where text begins and dive where only
+scraps follow. The text from the first surge to the last dive is kept, so that
+lists and verses within it stay; runs of links are not.
+
+Where an article element has text, its lines are the text.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +25,12 @@ from sidefx.llm.texts import map_slices
 
 #: Lines whose lengths are summed.
 WINDOW_LINES = 3
+#: A window with fewer characters outside links is no text: some ten a line, as in menus.
+QUIET_CHARS = 30
 
 #: Elements whose content is not shown as text, or can't hold markup.
 RAW = ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "object")
+ARTICLE = ("article", "main")
 #: Elements that hold page furniture.
 FURNITURE = ("nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select")
 #: Words in a class, id or role that mark furniture.
@@ -39,32 +46,50 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_WORD = re.compile(r"\w")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
 def _is_furniture(tag: str, attributes: str) -> bool:
-    return tag in FURNITURE or "=" in attributes and tag not in ("html", "body", "article", "main") and any(FURNITURE_NAMES.search(x.lower()) for x in _NAMED.findall(attributes))
+    return tag in FURNITURE or "=" in attributes and tag not in ("html", "body", *ARTICLE) and any(FURNITURE_NAMES.search(x.lower()) for x in _NAMED.findall(attributes))
 
 
-def page_lines(html: str) -> tuple[list[str], bool]:
-    """The page's text, one line for each block, empty for furniture; whether only an article element's lines are left."""
-    lines, in_article = [], []
-    parts: list[str] = []
-    skipped, depth, article, seen = "", 0, 0, False  # the furniture element it is in, and how deep
+class Line(NamedTuple):
+    """The text of one block, what it counts in the sums, and whether it stands in an article element."""
+
+    text: str
+    size: int
+    in_article: bool
 
-    def end_line() -> None:
-        lines.append(" ".join(unescape("".join(parts)).split()))
-        in_article.append(article > 0)
+
+def page_lines(html: str) -> list[Line]:
+    """The page's text without furniture, one line for each block that has any."""
+    lines: list[Line] = []
+    parts: list[str] = []
+    linked, plain = False, False  # whether it is in a link, and whether the line has words outside links
+    article = 0  # how many article elements it is in
+    skipped, depth = "", 0  # the furniture element it is in, and how deep
+    back, broken = 0, False  # the first article in the open furniture; whether furniture was found that never ends
+
+    def end_line(title: bool = False) -> None:
+        nonlocal linked, plain
+        if text := " ".join(unescape("".join(parts)).split()):
+            lines.append(Line(text, max(len(text), QUIET_CHARS) if title else len(text) if plain else 0, article > 0))
         parts.clear()
+        linked = plain = False
 
     at, size = 0, len(html)
-    while at < size:
+    while at < size or skipped and back:
+        if at >= size:  # the furniture was never closed: go back to the article that it seemed to hold
+            at, skipped, back, broken = back, "", 0, True
         m = _TOKEN.search(html, at)
         text = html[at : m.start() if m else size]
         if text and not skipped:
             parts.append(text)
+            plain = plain or not linked and _WORD.search(text) is not None
         if not m:
-            break
+            at = size
+            continue
         at = m.end()
         if not m[2]:
             continue
@@ -74,45 +99,51 @@ def page_lines(html: str) -> tuple[list[str], bool]:
             at = end.end() if end else size
             continue
         if skipped:
-            # An article's own end also ends furniture that was never closed in it.
             if tag == skipped and not m[3].rstrip().endswith("/"):
                 depth += -1 if closes else 1
-            if not depth or closes and tag in ("article", "main", "body"):
-                skipped = ""
-                end_line()
-            if skipped or tag not in ("article", "main"):
+            own = tag in ARTICLE and (closes or broken)
+            if tag in ARTICLE and not own:
+                back = back or m.start()
+            # An article's own end also ends furniture that was never closed in it.
+            if closes and tag == "body":
+                if back:
+                    at = size
+                    continue
+                depth = 0
+            if not depth or own:
+                skipped, back = "", 0
+            if not own:
                 continue
         if tag in INLINE and not _is_furniture(tag, m[3]):
+            if tag == "a":
+                linked = not closes and "href" in m[3].lower()
             continue
-        end_line()
-        if tag in ("article", "main"):
+        end_line(closes and tag == "h1")
+        if tag in ARTICLE:
             article = max(0, article + (-1 if closes else 1))
-            seen = True
         elif not closes and tag not in VOID and _is_furniture(tag, m[3]) and not (article and tag == "header"):
             skipped, depth = tag, 1
     end_line()
-    if seen and any(x for x, own in zip(lines, in_article, strict=True) if own):
-        return [x if own else "" for x, own in zip(lines, in_article, strict=True)], True
-    return lines, False
+    return lines
+
+
+def _from_surge_to_dive(lines: list[Line], window: int) -> list[Line]:
+    """The lines from the first surge to the last dive, without runs of links between."""
+    width = np.ones(min(window, len(lines)), int)
+    sums = np.convolve([x.size for x in lines], width, "valid")
+    quiet = np.convolve(sums < QUIET_CHARS, width) > 0  # lines of any window that is quiet
+    loud = np.flatnonzero(~quiet)
+    if not len(loud):
+        return []
+    between = slice(loud[0], loud[-1] + 1)
+    return [x for x, q in zip(lines[between], quiet[between], strict=True) if x.size or not q]
 
 
 def main_text(html: str | None, window: int = WINDOW_LINES) -> str:
-    """The text between the surge and the dive of the line-block distribution, or all lines of an article element."""
-    lines, marked = page_lines(html or "")
-    sizes = np.array([len(x) for x in lines])
-    filled = np.flatnonzero(sizes)
-    if not len(filled):
-        return ""
-    if marked:  # nothing but the article is left: it surges at its first line and dives after its last
-        start, end = filled[0], filled[-1] + 1
-    else:
-        sums = np.convolve(sizes, np.ones(window, int))[window - 1 :]
-        peak = int(sums.argmax())
-        quiet = sums < max(1, sums.max() // 20)
-        before, after = np.flatnonzero(quiet[:peak]), np.flatnonzero(quiet[peak:])
-        start = before[-1] + 1 if len(before) else 0
-        end = peak + after[0] if len(after) else len(lines)
-    return " ".join(x for x in lines[start:end] if x)
+    """The text where the line-block distribution is high; all of a page's text if it is high nowhere."""
+    lines = page_lines(html or "")
+    kept = [x for x in lines if x.in_article] or lines and _from_surge_to_dive(lines, window)
+    return " ".join(x.text for x in kept or lines)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

@@ -32,6 +32,16 @@ def test_surge_and_dive_without_an_article_element():
     assert found.startswith("words of the story") and found.endswith("story 4")
 
 
+def test_all_regions_without_an_article_element():
+    assert main_text("<div><p>A</p></div><div><p>B</p></div>") == "A B"
+    long, short = "word " * 4_000 + "end.", "A paragraph of the usual length, as most are."
+    parts = [short, long, short, "Two eggs", "Milk", "Salt", short]
+    between = '</section><div class="ad">Buy</div><div></div><section>'
+    links = "".join(f'<div><a href="/{i}">Another story of the day</a></div>' for i in range(4))
+    assert main_text(page(f"{links}<section>{between.join(f'<p>{x}</p>' for x in parts)}</section>{links}<p>{short}</p>{links}")) == " ".join([*parts, short])
+    assert main_text(page(f"{'<div>menu</div>' * 3}<h1>Title</h1><p>{short}</p>")) == f"Title {short}"
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, ""), (2, "plain text"), (3, "<p"), (4, "<nav>only a menu</nav>"), (None, "<p>" + "x " * 300_000 + "</p>"), (5, "<article></article>")]
     pages = spark.createDataFrame(rows, "page_id long, html string").withColumns({"text": F.lit(7), "n chars": F.lit("kept")})
