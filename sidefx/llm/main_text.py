@@ -6,7 +6,8 @@ lengths over a sliding window of lines surge where text begins and dive where on
 scraps follow. The text from the first surge to the last dive is kept, so that
 lists and verses within it stay; runs of links are not.
 
-Where an article element has text, its lines are the text.
+An article element is a hint: its lines count as text however short they are, and
+those before and after it are searched on their own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -68,7 +70,7 @@ def page_lines(html: str) -> list[Line]:
     parts: list[str] = []
     linked, plain = False, False  # whether it is in a link, and whether the line has words outside links
     article = 0  # how many article elements it is in
-    skipped, depth = "", 0  # the furniture element it is in, and how deep
+    skipped, depth, inner = "", 0, 0  # the furniture element it is in, how deep, and how many articles are open within
     back, broken = 0, False  # the first article in the open furniture; whether furniture was found that never ends
 
     def end_line(title: bool = False) -> None:
@@ -101,8 +103,9 @@ def page_lines(html: str) -> list[Line]:
         if skipped:
             if tag == skipped and not m[3].rstrip().endswith("/"):
                 depth += -1 if closes else 1
-            own = tag in ARTICLE and (closes or broken)
+            own = tag in ARTICLE and (closes and not inner or broken and not closes)
             if tag in ARTICLE and not own:
+                inner += -1 if closes else 1
                 back = back or m.start()
             # An article's own end also ends furniture that was never closed in it.
             if closes and tag == "body":
@@ -122,7 +125,7 @@ def page_lines(html: str) -> list[Line]:
         if tag in ARTICLE:
             article = max(0, article + (-1 if closes else 1))
         elif not closes and tag not in VOID and _is_furniture(tag, m[3]) and not (article and tag == "header"):
-            skipped, depth = tag, 1
+            skipped, depth, inner = tag, 1, 0
     end_line()
     return lines
 
@@ -141,8 +144,9 @@ def _from_surge_to_dive(lines: list[Line], window: int) -> list[Line]:
 
 def main_text(html: str | None, window: int = WINDOW_LINES) -> str:
     """The text where the line-block distribution is high; all of a page's text if it is high nowhere."""
-    lines = page_lines(html or "")
-    kept = [x for x in lines if x.in_article] or lines and _from_surge_to_dive(lines, window)
+    lines, kept = page_lines(html or ""), []
+    for in_article, run in groupby(lines, key=lambda x: x.in_article):
+        kept += run if in_article else _from_surge_to_dive(list(run), window)
     return " ".join(x.text for x in kept or lines)
 
 

@@ -42,6 +42,15 @@ def test_all_regions_without_an_article_element():
     assert main_text(page(f"{'<div>menu</div>' * 3}<h1>Title</h1><p>{short}</p>")) == f"Title {short}"
 
 
+def test_article_element_is_a_hint():
+    assert main_text("<article><p>A</p><aside><article>teaser</article></aside><p>B</p></article>") == "A B"
+    story = "".join(f"<p>{x}</p>" for x in STORY)
+    assert main_text(page(f"<div>Home</div><div>{story}</div><article>Read on</article><div>Top</div>")).endswith(f"{EXPECTED} Read on")
+    assert main_text(page(f"<div>Home</div><article>{story}</article><div>Top</div>")) == EXPECTED
+    assert main_text(page(f'<div class="ad">Buy now<article>{story}</article>')) == EXPECTED
+    assert main_text(page(f'<div class="ad">Buy now</body><p>{STORY[0]}</p>')) == STORY[0]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, ""), (2, "plain text"), (3, "<p"), (4, "<nav>only a menu</nav>"), (None, "<p>" + "x " * 300_000 + "</p>"), (5, "<article></article>")]
     pages = spark.createDataFrame(rows, "page_id long, html string").withColumns({"text": F.lit(7), "n chars": F.lit("kept")})
