@@ -7,8 +7,9 @@ noise, passed down from the start of the lattice so that the best path ahead of
 node is known before it is walked. The search takes the best open branch, walks
 one path to its end and leaves the branches that it did not take open.
 
-No piece reaches over the start of a word, so words are lattices of their own,
-built once for a slice of texts and then walked side by side.
+Texts are cut only where no piece of the vocabulary can reach across, as at the
+start of a word, so every segmentation stays possible. These runs are lattices of
+their own, built once for a slice of texts and then walked side by side.
 """
 
 from __future__ import annotations
@@ -27,14 +28,10 @@ from pyspark.sql import functions as F
 from sidefx.llm.texts import map_slices, mixed
 
 SAMPLES = 2
-#: Longer words are cut into parts of this many characters first; it bounds the steps of a walk.
-UNIT_CHARS = 32
 #: Texts are searched in slices of about so many bytes, whose words share their lattices.
 SLICE_BYTES = 1 << 20
 MODEL = "piece_bpe_32k.model"
 
-_UNIT = re.compile(rf" {{0,{UNIT_CHARS // 2}}}[^ ]{{1,{UNIT_CHARS // 2}}}| {{1,{UNIT_CHARS // 2}}}")
-
 
 def read_model(path: str | None = None) -> bytes:
     """A SentencePiece model file; by default the 32k vocabulary in the folder TOKENIZER_DIR."""
@@ -42,6 +39,14 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
+def _runs_of(pieces: list[str]) -> re.Pattern:
+    """Finds the runs of a text between which none of the `pieces` can stand."""
+    joined = "".join(re.escape(c) for c in sorted(set("".join(pieces)) - {" "})) or r"^\s\S"
+    if any(" " in x.lstrip(" ") for x in pieces):
+        return re.compile(rf"[ {joined}]+|.", re.S)
+    return re.compile(rf" *[{joined}]+| +|.", re.S)
+
+
 class Vocabulary:
     """The pieces of a model as a trie in flat arrays; `arcs` are its sorted (node, character) pairs."""
 
@@ -56,11 +61,13 @@ class Vocabulary:
         self.weight = np.zeros(sp.get_piece_size())
         self.weight[normal] = shares / shares.sum()
         self.bytes = np.array([sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+        spelling = {i: sp.id_to_piece(i).replace("▁", " ") for i in normal}
+        self.run = _runs_of([x for x in spelling.values() if len(x) > 1])
         arcs: dict[int, int] = {}
         pieces = [-1]
-        for i in normal:
+        for i, piece in spelling.items():
             node = 0
-            for c in sp.id_to_piece(i).replace("▁", " "):
+            for c in piece:
                 target = arcs.setdefault(node << 21 | ord(c), len(pieces))
                 if target == len(pieces):
                     pieces.append(-1)
@@ -88,7 +95,9 @@ class Vocabulary:
 class Lattices:
     """The lattices of some words, as flat arrays of edges in the order of the nodes that they leave.
 
-    Nodes are numbered by how many characters follow. Edge e leaves its node with
+    Where no edge passes over a place in a word, all paths meet, and a lattice of
+    its own begins there: word w has those that start at the nodes
+    `starts[parts[w]:parts[w + 1]]`. Nodes are numbered by how many characters follow. Edge e leaves its node with
     probability `share[e]`, and `upto[e]` adds the node's shares up to it.
     """
 
@@ -98,6 +107,7 @@ class Lattices:
         ends = np.cumsum(sizes)
         left = np.repeat(ends, sizes) - np.arange(len(chars))
         held = np.zeros(len(chars), np.int64)
+        reach = np.arange(1, len(chars) + 1)
         found = []
         at, node, size = np.arange(len(chars)), np.zeros(len(chars), np.int64), 1
         while len(at):
@@ -113,9 +123,15 @@ class Lattices:
                 hit = piece >= 0
             found.append((at[hit], held[at[hit]], piece[hit], weight[hit], size))
             held[at[hit]] += 1
+            reach[at[hit]] = at[hit] + size
             known &= left[at] > size
             at, node, size = at[known], v.target[i[known]], size + 1
-        order = np.argsort(left.astype(np.uint8), kind="stable")
+        words_end = ends
+        ends = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(1, len(chars) + 1)) + 1
+        self.parts = np.concatenate([[0], np.searchsorted(ends, words_end, "right")])
+        sizes = np.diff(ends, prepend=0)
+        left = np.repeat(ends, sizes) - np.arange(len(chars))
+        order = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable")
         number = np.empty(len(chars) + 1, np.int64)
         number[order] = np.arange(len(chars))
         self.first = np.concatenate([[0], np.cumsum(held[order])])
@@ -126,14 +142,17 @@ class Lattices:
             e = self.first[number[at]] + held[at] - 1 - nth
             self.piece[e], self.share[e] = piece, weight
             self.next[e] = np.where(left[at] > size, number[at + size], -1)
-        mass = np.ones(len(chars) + 1)  # of all paths from a node on; the last entry stands for the end
-        levels = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
-        for a, b in zip(levels[:-1], levels[1:], strict=True):
-            own = slice(self.first[a], self.first[b])
-            self.share[own] *= mass[self.next[own]]
-            if a < b:
-                mass[a:b] = np.add.reduceat(self.share[own], self.first[a:b] - self.first[a])
-        self.share /= np.repeat(mass[:-1], held[order])
+        # Logarithms, since the paths of a long run are too unlikely for a float.
+        log = np.log(self.share)
+        mass = np.zeros(len(chars) + 1)  # of all paths from a node on; the last entry stands for the end
+        levels = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2)).tolist()
+        bounds = self.first[levels].tolist()
+        for a, b, start, end in zip(levels[:-1], levels[1:], bounds[:-1], bounds[1:], strict=True):
+            own, firsts = log[start:end], self.first[a:b] - start
+            own += mass[self.next[start:end]]
+            top = np.maximum.reduceat(own, firsts)
+            mass[a:b] = top + np.log(np.add.reduceat(np.exp(own - np.repeat(top, held[order[a:b]])), firsts))
+        self.share = np.exp(log - np.repeat(mass[:-1], held[order]))
         sums = np.cumsum(self.share)
         self.upto = sums - np.repeat(np.concatenate([[0.0], sums])[self.first[:-1]], held[order])
         self.upto[self.first[1:] - 1] = 1.0
@@ -164,13 +183,17 @@ class _Search:
     """The search over the texts of one slice. Round r walks the r-th path of every text."""
 
     def __init__(self, vocabulary: Vocabulary, texts: list[str | None], seeds: np.ndarray):
-        units = [_UNIT.findall(f" {t}") if t else [] for t in texts]
-        self.first = np.cumsum([0, *map(len, units)])
+        units = [vocabulary.run.findall(f" {t}") if t else [] for t in texts]
+        bounds = np.cumsum([0, *map(len, units)])
         units = list(chain.from_iterable(units))
-        words = dict.fromkeys(units)
+        words = {w: i for i, w in enumerate(dict.fromkeys(units))}
         self.vocabulary, self.lattices = vocabulary, Lattices(vocabulary, list(words))
-        words = dict(zip(words, self.lattices.starts.tolist(), strict=True))
-        self.starts = np.fromiter(map(words.__getitem__, units), np.int64, len(units))
+        word = np.fromiter(map(words.__getitem__, units), np.int64, len(units))
+        # A unit is a lattice; those of a word follow each other.
+        begin, counts = self.lattices.parts[word], np.diff(self.lattices.parts)[word]
+        before = np.concatenate([[0], np.cumsum(counts)])
+        self.first = before[bounds]
+        self.starts = self.lattices.starts[np.repeat(begin - before[:-1], counts) + np.arange(before[-1])]
         self.seeds = seeds
         share = np.minimum(self.lattices.share, 1)
         self.log = np.log(share)

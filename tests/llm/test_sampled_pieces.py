@@ -4,9 +4,10 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from sidefx.llm.sampled_pieces import decode_pieces, read_model, sample_pieces
+from sidefx.llm.sampled_pieces import Lattices, Vocabulary, decode_pieces, read_model, sample_pieces
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabulary folder")
 # Made up for the test.
@@ -42,5 +43,32 @@ def test_frequencies(spark):
         assert abs(weighted[pieces] / n - p) < 0.015
 
 
+def test_pieces_across_long_runs(spark):
+    """Any piece of the vocabulary can stand anywhere in a long word, and chances are those of all segmentations."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = read_model()
+    vocabulary = Vocabulary(model)
+    text = "internationalization"
+    sp = SentencePieceProcessor(model_proto=model)
+    ization = sp.piece_to_id("ization")
+    found = sample_pieces(spark.range(3_000).selectExpr("id as doc_id", f"'{text}' as text"), model, samples=1).collect()
+    assert any(ization in r.pieces for r in found)
+    weights = {sp.id_to_piece(int(i)).replace("▁", " "): vocabulary.weight[i] for i in np.flatnonzero(vocabulary.weight)}
+    spelt = f" {text}"
+    total = [1.0]  # over all segmentations of the first n characters
+    for n in range(1, len(spelt) + 1):
+        total.append(sum(total[k] * weights.get(spelt[k:n], 0) for k in range(n)))
+    for r in found[:100]:
+        assert math.isclose(r.log_prob, sum(math.log(vocabulary.weight[i]) for i in r.pieces) - math.log(total[-1]), abs_tol=1e-6)
+
+
+def test_runs_end_only_between_pieces():
+    vocabulary = Vocabulary(read_model())
+    assert vocabulary.run.findall(" one\ntwo  " + "long" * 5_000) == [" one", "\n", "two", "  " + "long" * 5_000]
+    lattices = Lattices(vocabulary, ["long" * 5_000, "=" * 5_000])
+    assert np.isfinite(lattices.share).all() and lattices.share.min() > 0
+
+
 def test_empty_table(spark):
     assert sample_pieces(spark.createDataFrame([], "doc_id long, text string"), read_model()).collect() == []
