@@ -31,7 +31,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def sample_segmentations(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text in two different ways."""
+    """Encode every text in two different ways, and decode both to compare them with it."""
     return sampled_pieces.sample_pieces(docs, sampled_pieces.read_model())
 
 

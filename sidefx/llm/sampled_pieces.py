@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from hashlib import md5
 from itertools import chain
 
 import numpy as np
@@ -53,7 +54,7 @@ class Vocabulary:
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        sp = SentencePieceProcessor(model_proto=model)
+        self.processor = sp = SentencePieceProcessor(model_proto=model)
         normal = [i for i in range(sp.get_piece_size()) if not (sp.is_control(i) or sp.is_byte(i) or sp.is_unknown(i) or sp.is_unused(i))]
         normal.sort(key=lambda i: (-sp.get_score(i), i))
         # The vocabulary has ranks, not probabilities; these follow Zipf's law.
@@ -287,13 +288,16 @@ class _Search:
 
 
 def sample_pieces(documents: DataFrame, model: bytes, id: str = "doc_id", text: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """(id, sample, pieces, log_prob, log_inclusion): up to `samples` different segmentations of every text.
+    """(id, sample, pieces, log_prob, log_inclusion, decoded_md5, lossless): up to `samples` different segmentations of every text.
 
     `log_prob` is the segmentation's log probability among all of its text, and
     `log_inclusion` that of being drawn at all, given the best one left out. A
     text has fewer rows only if it has fewer segmentations; a null or empty one
     has a single row without pieces. Equal ids and texts give equal samples, however
     the rows are partitioned. Other columns are ignored.
+
+    All pieces are decoded again: `decoded_md5` is the digest of the text that they
+    give, as Spark's md5 has it, and `lossless` whether it equals the input (null counts as empty).
     """
     named = documents.select(F.col(id).alias("id"), F.xxhash64(id).alias("seed"), F.col(text).alias("text"))
     kind = named.schema["id"].dataType
@@ -303,15 +307,23 @@ def sample_pieces(documents: DataFrame, model: bytes, id: str = "doc_id", text:
         vocabulary = Vocabulary(model)
         for s in found:
             seeds = s.column("seed").to_numpy().astype(np.uint64)
-            rows, nth, pieces, *both = zip(*_Search(vocabulary, s.column("text").to_pylist(), seeds).run(samples), strict=True)
+            texts = s.column("text").to_pylist()
+            rows, nth, pieces, *both = zip(*_Search(vocabulary, texts, seeds).run(samples), strict=True)
+            digests, lossless = [], []
+            for row, ids in zip(rows, pieces, strict=True):
+                decoded = vocabulary.processor.decode(ids.tolist()) if len(ids) else ""
+                digests.append(md5(decoded.encode(), usedforsecurity=False).hexdigest())
+                lossless.append(decoded == (texts[row] or ""))
             offsets = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
             yield {
                 "id": s.column("id").take(pa.array(rows)),
                 "sample": np.array(nth, np.int32),
                 "pieces": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(pieces).astype(np.int32))),
+                "decoded_md5": digests,
+                "lossless": lossless,
             } | {k: np.array(v, float) for k, v in zip(scores, both, strict=True)}
 
-    out = map_slices(named, "text", run, f"id {kind.simpleString()}, sample int, pieces array<int>, log_prob double, log_inclusion double", SLICE_BYTES)
+    out = map_slices(named, "text", run, f"id {kind.simpleString()}, sample int, pieces array<int>, log_prob double, log_inclusion double, decoded_md5 string, lossless boolean", SLICE_BYTES)
     return out.withColumnRenamed("id", id)
 
 
@@ -330,5 +342,5 @@ def decode_pieces(pieces: Column, model: bytes) -> Column:
 
 
 def sampled_segmentations(spark: SparkSession, base: str) -> DataFrame:
-    """Two different segmentations of every document."""
+    """Two different segmentations of every document, and whether they decode to it."""
     return sample_pieces(spark.read.parquet(f"{base}/documents.parquet"), read_model())

@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from hashlib import md5
 
 import numpy as np
 import pytest
@@ -22,6 +23,7 @@ def test_round_trip_and_distinct(spark):
     found = found.withColumn("decoded", decode_pieces(found["pieces"], model)).collect()
     texts = {i: t or "" for i, t in rows}
     assert all(r.decoded == texts[r.doc_id] for r in found)
+    assert all(r.lossless and r.decoded_md5 == md5(texts[r.doc_id].encode()).hexdigest() for r in found)
     once = [r for r in found if r.doc_id != 20]
     assert len({(r.doc_id, tuple(r.pieces)) for r in once}) == len(once)
     samples = Counter(r.doc_id for r in found)
