@@ -24,12 +24,12 @@ from sidefx.llm.vectors import finite, matrix
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 4_096
 #: Directions, and the share of them on which a vector must collide to be compared.
-DIRECTIONS = 128
+DIRECTIONS = 64
 COLLIDING = 0.5
 #: How sure a vector at the distance of the k-th best is found, before shards are merged.
-CERTAINTY = 0.95
-#: Windows widen by this factor at most.
-WIDENING = 1.3
+CERTAINTY = 0.9
+#: Windows first open for vectors at this distance, when all have length 1, and widen by this factor at most.
+FIRST_DISTANCE, WIDENING = 0.75, 1.3
 
 
 def directions(width: int, count: int, seed: int = 0) -> np.ndarray:
@@ -50,16 +50,22 @@ class SortedProjections:
         self.widest = 2.5 * math.sqrt(width)
         values = points @ self.axes.T
         order = np.argsort(values, axis=0)
-        self.rows = order.T.ravel()
         self.values = (np.take_along_axis(values, order, axis=0) + self.apart).T.ravel()
+        self.first = np.arange(count) * self.size
+        # A vector's place on a direction tells whether a window holds it, for all vectors at once.
+        self.places = np.empty((count, self.size), np.min_scalar_type(self.size))
+        np.put_along_axis(self.places, order.T, np.arange(self.size, dtype=self.places.dtype)[None], axis=1)
 
     def centres(self, points: np.ndarray) -> np.ndarray:
         """Where windows around `points` open on every direction."""
         return points @ self.axes.T + self.apart
 
-    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """How often each vector lies within the stretches [starts[i], ends[i]) of the array."""
-        return np.bincount(np.concatenate([self.rows[a:b] for a, b in zip(starts.tolist(), ends.tolist())]), minlength=self.size)
+    def collisions(self, centre: np.ndarray, half: float) -> np.ndarray:
+        """On how many directions each vector lies within `half` of the centre."""
+        low, high = np.searchsorted(self.values, centre - half), np.searchsorted(self.values, centre + half, "right")
+        # Unsigned places before the window become larger than any window.
+        after = self.places - (low - self.first).astype(self.places.dtype)[:, None]
+        return (after < (high - low)[:, None].astype(self.places.dtype)).sum(axis=0, dtype=np.min_scalar_type(len(self.places)))
 
 
 def search_shard(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, longest: float, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,32 +89,28 @@ def search_shard(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     columns = np.ascontiguousarray(vectors.T)
     found = []
     for row, centre in enumerate(index.centres(asked)):
-        collisions, nearness = np.zeros(len(ids), np.int64), np.full(len(ids), -np.inf)
-        own = ids == query_ids[row]
-        low = high = np.searchsorted(index.values, centre)
-        half = reach / 2
+        # `free` are vectors that were not compared yet; the query itself never is.
+        free, near, nearness, half = ids != query_ids[row], np.empty(0, np.int64), np.empty(0), reach * FIRST_DISTANCE
         while True:
-            wider_low, wider_high = np.searchsorted(index.values, centre - half), np.searchsorted(index.values, centre + half, "right")
-            collisions += index.between(np.concatenate([wider_low, high]), np.concatenate([low, wider_high]))
-            low, high = wider_low, wider_high
-            fresh = np.flatnonzero((collisions >= needed) & (nearness == -np.inf) & ~own)
-            nearness[fresh] = points[fresh] @ asked[row]
+            fresh = np.flatnonzero((index.collisions(centre, half) >= needed) & free)
+            free[fresh] = False
+            near, nearness = np.concatenate([near, fresh]), np.concatenate([nearness, points[fresh] @ asked[row]])
+            if len(near) > k:  # only the best so far can stay among the k best
+                best = nearness >= np.partition(nearness, -k)[-k] - 1e-9
+                near, nearness = near[best], nearness[best]
             if half >= index.widest:
                 break
-            compared = nearness[nearness > -np.inf]
             enough = half * WIDENING
-            if len(compared) >= k:
-                distance = math.sqrt(max(0.0, 2 - 2 * np.partition(compared, -k)[-k]))
+            if len(near) >= k:
+                distance = math.sqrt(max(0.0, 2 - 2 * np.partition(nearness, -k)[-k]))
                 if half >= reach * distance:
                     break
                 enough = min(enough, reach * distance)
             half = min(enough, index.widest)
-        near = np.flatnonzero(nearness > -np.inf)
-        if len(near) > k:
-            near = near[nearness[near] >= np.partition(nearness[near], -k)[-k] - 1e-9]
+        near.sort()  # rows are in the order of their ids
         # Summed component by component, so that equal vectors have equal scores.
         scores = (queries[row][:, None] * columns[:, near]).sum(axis=0)
-        top = np.argsort(-scores, kind="stable")[:k]  # rows are in the order of their ids
+        top = np.argsort(-scores, kind="stable")[:k]
         found.append((np.full(len(top), row), order[near[top]], scores[top]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 

@@ -67,5 +67,5 @@ def test_windows_hold_what_lies_within():
     points /= np.linalg.norm(points, axis=1)[:, None]
     index = SortedProjections(points, 12)
     centre = index.centres(points[:1])[0]
-    counted = index.between(np.searchsorted(index.values, centre - 0.4), np.searchsorted(index.values, centre + 0.4, "right"))
-    assert (counted == (np.abs((points - points[0]) @ index.axes.T) <= 0.4).sum(axis=1)).all()
+    for half in (0.4, index.widest):
+        assert (index.collisions(centre, half) == (np.abs((points - points[0]) @ index.axes.T) <= half).sum(axis=1)).all()
