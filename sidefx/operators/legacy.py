@@ -8,11 +8,13 @@ recomputes the rounded rate from the counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sidefx.functions.numbers import ratio_half_up, rounded
-from sidefx.functions.text import norm
+from sidefx.functions.text import norm, slug
 
 
 def import_legacy_rates(legacy: DataFrame) -> DataFrame:
@@ -23,15 +25,20 @@ def import_legacy_rates(legacy: DataFrame) -> DataFrame:
     side_effect_count / patient_count rounded half up to 4 places, NULL when
     there are no patients.
     """
-    keyed = legacy.select(
-        "indication_single_term",
+    return _one_per_key(legacy, "indication_single_term")
+
+
+def _one_per_key(rates: DataFrame, condition: str) -> DataFrame:
+    """Rates with normalised names, of which the largest counts of each (`condition`, drug, effect) are kept."""
+    keyed = rates.select(
+        condition,
         norm("drug_short_name").alias("drug_short_name"),
         norm("side_effect").alias("side_effect"),
         F.struct("patient_count", "side_effect_count", "side_effect_prob").alias("v"),
     )
-    kept = keyed.groupBy("indication_single_term", "drug_short_name", "side_effect").agg(F.max("v").alias("v"))
+    kept = keyed.groupBy(condition, "drug_short_name", "side_effect").agg(F.max("v").alias("v"))
     return kept.select(
-        "indication_single_term",
+        condition,
         "drug_short_name",
         "side_effect",
         F.col("v.side_effect_count").alias("side_effect_count"),
@@ -41,6 +48,52 @@ def import_legacy_rates(legacy: DataFrame) -> DataFrame:
     )
 
 
+def condition_aliases(condition_slugs: DataFrame) -> DataFrame:
+    """Every slug that a condition's rates may stand under: indication, indication_single_term.
+
+    Old tables were named by hand, so their slugs are listed; newer ones follow
+    the slug rule. A condition can have several slugs, and a slug several conditions.
+    """
+    listed = condition_slugs.select(norm("indication").alias("indication"), "indication_single_term").where(F.col("indication").isNotNull())
+    by_rule = listed.select("indication", slug("indication").alias("indication_single_term"))
+    return listed.where(F.col("indication_single_term").isNotNull()).unionByName(by_rule).distinct()
+
+
+def rates_by_condition(aliases: DataFrame, *exports: DataFrame) -> DataFrame:
+    """The exported rates of every condition, whatever slug they stand under.
+
+    One row per (indication, drug, effect), chosen and rounded as in
+    `import_legacy_rates`. Rates are reduced to one row per key under their slug
+    first, so only those are repeated for the conditions that share a slug.
+    """
+    rates = reduce(DataFrame.unionByName, exports)
+    kept = _one_per_key(rates, "indication_single_term").drop("effect_proportion")
+    return _one_per_key(kept.join(aliases, "indication_single_term"), "indication").drop("side_effect_prob")
+
+
+def reconcile_rates(legacy: DataFrame, built: DataFrame) -> DataFrame:
+    """Imported legacy rates beside freshly built ones, with the side or sides that have a row.
+
+    Rows match on slug, drug and effect, and a NULL matches nothing. Every row of
+    either side appears; a legacy row appears once for each built row it matches.
+    status is 'both', 'legacy_only' or 'built_only', and difference is built minus legacy.
+    """
+    keys = ["indication_single_term", "drug_short_name", "side_effect"]
+    old = legacy.select(*keys, F.col("effect_proportion").alias("legacy_proportion"), F.lit(True).alias("_old"))
+    new = built.select(*keys, "indication", ratio_half_up("side_effect_count", "patient_count").alias("built_proportion"), F.lit(True).alias("_new"))
+    status = F.when(F.col("_old") & F.col("_new"), "both").when(F.col("_old"), "legacy_only").otherwise("built_only")
+    return old.join(new, keys, "full").select(
+        "indication_single_term",
+        "indication",
+        "drug_short_name",
+        "side_effect",
+        status.alias("status"),
+        "legacy_proportion",
+        "built_proportion",
+        (F.col("built_proportion") - F.col("legacy_proportion")).alias("difference"),
+    )
+
+
 def _normed_list(values: list[str]) -> list[str]:
     out = []
     for v in values:

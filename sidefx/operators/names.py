@@ -60,10 +60,42 @@ def canonical_drug_names(
     )
 
 
-def drug_name_map(drugs: DataFrame, drug_names: DataFrame) -> DataFrame:
-    """drug_id -> canonical name, for drugs that have one."""
+def standing_decisions(decisions: DataFrame, drug_names: DataFrame) -> DataFrame:
+    """The curators' ruling that holds for each product: drug_id, drug_short_name (NULL: no drug).
+
+    A ruling that names an unknown drug is void. Of the others the latest holds,
+    and of those made at the same time the one with the largest decision_id.
+    """
+    names = drug_names.select("drug_short_id", clean_words("drug_short_name").alias("drug_short_name"), F.lit(True).alias("_known"))
+    valid = decisions.where(F.col("drug_id").isNotNull()).join(names, "drug_short_id", "left").where(F.col("drug_short_id").isNull() | F.col("_known"))
+    # The name is wrapped, because max_by would return no row for a NULL name.
+    latest = F.max_by(F.struct("drug_short_name"), F.struct("decided_at", "decision_id"))
+    return valid.groupBy("drug_id").agg(latest.alias("w")).select("drug_id", F.col("w.drug_short_name").alias("drug_short_name"))
+
+
+def settled_drug_names(drugs: DataFrame, drug_names: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Every product's short name: the curators' ruling where there is one, else the naming rule.
+
+    Columns: drug_id, drug_short_name, rule_name, source ('curated' or 'rule')
+    and differs, whether the two names are not the same.
+    """
+    ruled = standing_decisions(decisions, drug_names).select("drug_id", F.col("drug_short_name").alias("_chosen"), F.lit(True).alias("_ruled"))
+    rule = canonical_drug_names(drugs, drug_names).select("drug_id", F.col("drug_short_name").alias("rule_name"))
+    name = F.when(F.col("_ruled"), F.col("_chosen")).otherwise(F.col("rule_name"))
+    return rule.join(ruled, "drug_id", "left").select(
+        "drug_id",
+        name.alias("drug_short_name"),
+        "rule_name",
+        F.when(F.col("_ruled"), "curated").otherwise("rule").alias("source"),
+        (~name.eqNullSafe(F.col("rule_name"))).alias("differs"),
+    )
+
+
+def drug_name_map(drugs: DataFrame, drug_names: DataFrame, decisions: DataFrame | None = None) -> DataFrame:
+    """drug_id -> canonical name, for drugs that have one; `decisions` overrule the naming rule."""
+    names = canonical_drug_names(drugs, drug_names) if decisions is None else settled_drug_names(drugs, drug_names, decisions)
     return (
-        canonical_drug_names(drugs, drug_names)
+        names
         .where(F.col("drug_short_name").isNotNull())
         .select("drug_id", "drug_short_name")
     )

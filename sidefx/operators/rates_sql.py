@@ -163,3 +163,15 @@ SELECT indication, drug_short_name, side_effect, side_effect_count, patient_coun
          + 1.96 * SQRT(p * (1 - p) / patient_count + z2 / (4 * patient_count * patient_count)) / (1 + z2 / patient_count) AS rate_upper
 FROM w"""
 )
+
+SETTLED_DRUG_NAMES_SQL = _with(_CTE_DRUG_MAP) + r"""
+, ruled AS (
+  SELECT d.drug_id, TRIM(REGEXP_REPLACE(UPPER(n.drug_short_name), '[^\p{L}\p{N}]+', ' ', 'g')) AS chosen
+  FROM name_decisions d LEFT JOIN drug_names n USING (drug_short_id)
+  WHERE d.drug_id IS NOT NULL AND (d.drug_short_id IS NULL OR n.drug_short_id IS NOT NULL)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY d.drug_id ORDER BY decided_at DESC, decision_id DESC) = 1),
+settled AS (
+  SELECT c.drug_id, CASE WHEN r.drug_id IS NULL THEN c.drug_short_name ELSE r.chosen END AS drug_short_name, c.drug_short_name AS rule_name,
+         CASE WHEN r.drug_id IS NULL THEN 'rule' ELSE 'curated' END AS source
+  FROM canonical c LEFT JOIN ruled r USING (drug_id))
+SELECT *, drug_short_name IS DISTINCT FROM rule_name AS differs FROM settled"""

@@ -187,3 +187,39 @@ SELECT indication_single_term, d1 AS drug_short_name,
        CAST(ROW_NUMBER() OVER (PARTITION BY indication_single_term, d1 ORDER BY ROUND(similarity, 9) DESC, d2) AS INTEGER) AS rank,
        d2 AS neighbour, similarity
 FROM sims WHERE similarity > 0 QUALIFY rank <= 5"""
+
+RECOMMEND_ALL_DRUGS_SQL = _with(_CTE_LEGACY, _CTE_PARSED, _CTE_RANKS) + r"""
+, every AS (
+  SELECT DISTINCT k.request_id, k.indication, k.slug, i.drug_short_name FROM ranks k JOIN imported i ON i.indication_single_term = k.slug),
+scores AS (
+  SELECT e.request_id, e.indication, e.drug_short_name, COALESCE(SUM(i.effect_proportion / k.r), 0) AS score,
+         CAST(COUNT(i.effect_proportion) AS INTEGER) AS reported_effects
+  FROM every e JOIN ranks k USING (request_id)
+  LEFT JOIN imported i ON i.indication_single_term = e.slug AND i.drug_short_name = e.drug_short_name AND i.side_effect = k.side_effect
+  GROUP BY 1, 2, 3)
+SELECT request_id, indication, CAST(ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY ROUND(score, 9), drug_short_name) AS INTEGER) AS rank,
+       drug_short_name, score, reported_effects FROM scores"""
+
+RATES_BY_CONDITION_SQL = r"""
+WITH listed AS (
+  SELECT NULLIF(UPPER(TRIM(indication)), '') AS indication, indication_single_term AS slug FROM condition_slugs),
+aliases AS (
+  SELECT indication, slug FROM listed WHERE indication IS NOT NULL AND slug IS NOT NULL
+  UNION SELECT indication, """ + _SLUG.format(x="indication") + r""" FROM listed WHERE indication IS NOT NULL),
+rates AS (SELECT * FROM legacy_rates UNION ALL SELECT * FROM archived_rates)
+SELECT a.indication, NULLIF(UPPER(TRIM(drug_short_name)), '') AS drug_short_name, NULLIF(UPPER(TRIM(side_effect)), '') AS side_effect,
+       side_effect_count, patient_count,
+       CASE WHEN patient_count <> 0 THEN ((20000 * side_effect_count + patient_count) // (2 * patient_count)) / 10000.0 END AS effect_proportion
+FROM rates r JOIN aliases a ON a.slug = r.indication_single_term
+QUALIFY ROW_NUMBER() OVER (PARTITION BY a.indication, NULLIF(UPPER(TRIM(drug_short_name)), ''), NULLIF(UPPER(TRIM(side_effect)), '')
+                           ORDER BY patient_count DESC NULLS LAST, side_effect_count DESC NULLS LAST) = 1"""
+
+RECONCILE_RATES_SQL = _with(_CTE_DRUG_MAP, _CTE_TOP, _CTE_SUPPORTED, _CTE_COHORT, _CTE_RATES, _CTE_LEGACY) + r"""
+, built AS (SELECT *, ((20000 * side_effect_count + patient_count) // (2 * patient_count)) / 10000.0 AS built_proportion, TRUE AS b FROM rates),
+old AS (SELECT *, TRUE AS o FROM imported)
+SELECT COALESCE(b.indication_single_term, o.indication_single_term) AS indication_single_term, b.indication,
+       COALESCE(b.drug_short_name, o.drug_short_name) AS drug_short_name, COALESCE(b.side_effect, o.side_effect) AS side_effect,
+       CASE WHEN b AND o THEN 'both' WHEN o THEN 'legacy_only' ELSE 'built_only' END AS status,
+       o.effect_proportion AS legacy_proportion, built_proportion, built_proportion - o.effect_proportion AS difference
+FROM built b FULL JOIN old o ON b.indication_single_term = o.indication_single_term
+ AND b.drug_short_name = o.drug_short_name AND b.side_effect = o.side_effect"""

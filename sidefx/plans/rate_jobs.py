@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sidefx.config import DEFAULT_RATES, DEFAULT_SERVE
 from sidefx.operators import cohort as co
 from sidefx.operators import rates as rt
-from sidefx.operators.names import canonical_drug_names as _canonical, drug_name_map
+from sidefx.operators.names import canonical_drug_names as _canonical, drug_name_map, settled_drug_names
 from sidefx.plans import common
 from sidefx.plans.publish import csv_roundtrip as _roundtrip
 from sidefx.plans.publish import (
@@ -37,6 +37,12 @@ def canonical_drug_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_drug_name_map(cut_lineage(_canonical(t.drugs, t.drug_names)), new_work_dir(spark, "drug-names"))
 
 
+def apply_name_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every product's short name by curators' rulings first and the naming rule second, stored as a table."""
+    t = ReportTables(spark, base_dir)
+    return stored(settled_drug_names(t.drugs, t.drug_names, t.name_decisions), f"{new_work_dir(spark, 'settled-names')}/drug_name_map")
+
+
 def top_indications(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 39 most stated known indications with their slugs, stored as a table."""
     t = ReportTables(spark, base_dir)

@@ -28,6 +28,8 @@ LEGACY_RATES = (
     "indication_single_term STRING, drug_short_name STRING, side_effect STRING, "
     "side_effect_count BIGINT, patient_count BIGINT, side_effect_prob DOUBLE"
 )
+CONDITION_SLUGS = "slug_id BIGINT, indication STRING, indication_single_term STRING"
+NAME_DECISIONS = "decision_id BIGINT, drug_id BIGINT, drug_short_id BIGINT, decided_at TIMESTAMP"
 
 # One source record. Every leaf is a string, as the source API sends it.
 RAW_RECORD = (
@@ -55,10 +57,12 @@ TABLE_SCHEMAS: dict[str, str] = {
     "raw_reports": RAW_REPORTS,
     "effect_requests": EFFECT_REQUESTS,
     "legacy_rates": LEGACY_RATES,
+    "archived_rates": LEGACY_RATES,
+    "condition_slugs": CONDITION_SLUGS,
+    "name_decisions": NAME_DECISIONS,
 }
 
 
-
 def raw_report_schema() -> StructType:
     """The landed record schema as a StructType (needs an active session)."""
     return StructType.fromDDL(RAW_REPORTS)

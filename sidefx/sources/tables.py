@@ -105,3 +105,15 @@ class ReportTables:
     @cached_property
     def legacy_rates(self) -> DataFrame:
         return self.table("legacy_rates")
+
+    @cached_property
+    def archived_rates(self) -> DataFrame:
+        return self.table("archived_rates")
+
+    @cached_property
+    def condition_slugs(self) -> DataFrame:
+        return self.table("condition_slugs")
+
+    @cached_property
+    def name_decisions(self) -> DataFrame:
+        return self.table("name_decisions")

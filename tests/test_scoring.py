@@ -72,7 +72,9 @@ def test_rankings_follow_weights_ties_and_last_rank(spark, rates):
 
 
 def test_drugs_without_the_chosen_effects_rank_first_on_request(spark, rates):
-    got = _rankings(rq.recommend_drugs(_requests(spark, [["NAUSEA"], ["RASH"]]), rates, include_unreported=True))
+    ranked = rq.recommend_all_drugs(_requests(spark, [["NAUSEA"], ["RASH"]]), rates)
+    assert {r.drug_short_name: r.reported_effects for r in ranked.where("request_id = 1").collect()} == {"A": 1, "B": 1, "C": 1, "D": 0, "E": 0}
+    got = _rankings(ranked)
     assert got[1] == [("D", 0.0), ("E", 0.0), ("B", 0.1), ("C", 0.4), ("A", 0.5)]
     assert got[2] == [(d, 0.0) for d in "ABCDE"]
 
