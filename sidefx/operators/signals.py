@@ -66,6 +66,26 @@ def prr_signals(counts: DataFrame, min_a: int = 3) -> DataFrame:
     return counts.where(F.col("a") >= min_a).select("drug_short_name", "side_effect", "a", *prr_columns())
 
 
+def signal_cases(signals: DataFrame, report_drugs: DataFrame, report_effects: DataFrame, reports: DataFrame) -> DataFrame:
+    """The reports behind every signalling pair, each once, with the other drugs they name.
+
+    Signals are gathered per drug and effects per report, both bounded by the
+    effect vocabulary, and a report's share of a drug's signals is the common part
+    of the two lists. So rows stay with their report, and a pair that most reports
+    name is spread over all tasks.
+    """
+    flagged = signals.where("signal").groupBy("drug_short_name").agg(F.collect_set("side_effect").alias("flagged"))
+    named = report_effects.groupBy("patientid").agg(F.collect_set("side_effect").alias("named"))
+    drugs = report_drugs.groupBy("patientid").agg(F.array_sort(F.collect_set("drug_short_name")).alias("drugs"))
+    found = report_drugs.join(flagged, "drug_short_name").join(named, "patientid").select(
+        "patientid", "drug_short_name", F.explode(F.array_intersect("flagged", "named")).alias("side_effect")
+    )
+    details = ["safetyreportid", "receivedate", "age", "sex", "country", "seriousness", "death"]
+    return found.join(drugs, "patientid").join(reports.select("patientid", *details), "patientid").select(
+        "drug_short_name", "side_effect", "patientid", *details, F.array_remove("drugs", F.col("drug_short_name")).alias("other_drugs")
+    )
+
+
 def ror_signals(counts: DataFrame, min_a: int = 3, z: float = 1.96) -> DataFrame:
     """Reporting odds ratio with a 95% interval; signal when the lower bound exceeds 1."""
     a, b, c, d = _d("a"), _d("b"), _d("c"), _d("d")
@@ -290,12 +310,12 @@ def first_signal_quarter(
     x_cum = running(x_inc, ["drug_short_name"], "dx", "n_x").drop("dx")
     e_cum = running(e_inc, ["side_effect"], "de", "n_e").drop("de")
 
-    # Per-drug and per-effect totals change only in quarters with reports;
-    # carry them forward to every quarter of the grid.
+    # Per-drug and per-effect totals change only in quarters with reports; each is
+    # carried forward over its own quarters, which are few beside those of the pairs.
     def carried(df: DataFrame, key: str, col: str) -> DataFrame:
-        keyed = a_cum.select(key, "q").distinct().join(df, [key, "q"], "left")
+        quarters = df.groupBy(key).agg(F.min("q").alias("q")).select(key, F.explode(F.sequence("q", last_q, F.expr("INTERVAL 3 MONTHS"))).alias("q"))
         w = Window.partitionBy(key).orderBy("q").rowsBetween(Window.unboundedPreceding, 0)
-        return keyed.withColumn(col, F.last(col, ignorenulls=True).over(w))
+        return quarters.join(df, [key, "q"], "left").withColumn(col, F.last(col, ignorenulls=True).over(w))
 
     x_all = carried(x_cum, "drug_short_name", "n_x")
     e_all = carried(e_cum, "side_effect", "n_e")

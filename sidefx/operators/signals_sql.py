@@ -132,3 +132,60 @@ r AS (
   FROM splits p JOIN sets a ON a.effects = LIST_FILTER(p.effects, lambda x: x <> p.consequent)
   JOIN sets c ON c.effects = [p.consequent])
 SELECT antecedent, consequent, support, confidence, confidence / cons_share AS lift FROM r WHERE confidence >= 0.3"""
+
+SIGNAL_CASES_SQL = _BASE + r"""
+, s AS (
+  SELECT drug_short_name, side_effect FROM (
+    SELECT *, (a / (a + b)) / (c / (c + d)) AS prr,
+           n * POWER(ABS(a::DOUBLE * d - b::DOUBLE * c) - n / 2, 2) / ((a + b)::DOUBLE * (c + d) * (a + c) * (b + d)) AS chi2
+    FROM counts WHERE a >= 3 AND c > 0) WHERE prr >= 2 AND chi2 >= 4),
+lists AS (SELECT patientid, LIST(drug_short_name ORDER BY drug_short_name) AS drugs FROM ud GROUP BY 1)
+SELECT s.drug_short_name, s.side_effect, patientid, r.safetyreportid, r.receivedate, r.age, r.sex, r.country, r.seriousness, r.death,
+       LIST_FILTER(l.drugs, lambda x: x <> s.drug_short_name) AS other_drugs
+FROM s JOIN ud USING (drug_short_name) JOIN ue USING (patientid, side_effect) JOIN lists l USING (patientid) JOIN reports r USING (patientid)"""
+
+# Each case by its latest versions only, among stored reports and among all records.
+SIGNAL_CHANGES_SQL = _with(_CTE_DRUG_MAP, _CTE_REPORT_DRUGS, _CTE_REPORT_EFFECTS) + r"""
+, raw AS (SELECT *, ROW_NUMBER() OVER () AS rid FROM (SELECT DISTINCT * FROM raw_reports)),
+records AS (
+  SELECT 's' || patientid AS rid, COALESCE('i' || safetyreportid, 'p' || patientid) AS case_id, receivedate AS received, TRUE AS stored FROM reports
+  UNION ALL
+  SELECT 'r' || rid, 'i' || safetyreportid, CASE WHEN regexp_full_match(receivedate, '[0-9]{8}') THEN TRY_STRPTIME(receivedate, '%Y%m%d')::DATE END, FALSE FROM raw),
+raw_drugs AS (
+  SELECT rid, STRING_SPLIT(TRIM(REGEXP_REPLACE(UPPER(d.medicinalproduct), '[^\p{L}\p{N}]+', ' ', 'g')), ' ') AS w
+  FROM (SELECT rid, UNNEST(patient.drug) AS d FROM raw) WHERE d.medicinalproduct IS NOT NULL),
+drug_rows AS (
+  SELECT 's' || patientid AS rid, drug_short_name FROM report_drugs
+  UNION ALL
+  SELECT 'r' || rid, COALESCE(a.phrase, b.phrase, c.phrase) FROM raw_drugs
+  LEFT JOIN names a ON a.phrase = w[1] LEFT JOIN names b ON b.phrase = w[1] || ' ' || w[2]
+  LEFT JOIN names c ON c.phrase = w[1] || ' ' || w[2] || ' ' || w[3]),
+effect_rows AS (
+  SELECT 's' || patientid AS rid, side_effect FROM report_effects
+  UNION ALL
+  SELECT 'r' || rid, NULLIF(UPPER(TRIM(e.reactionmeddrapt)), '') FROM (SELECT rid, UNNEST(patient.reaction) AS e FROM raw)),
+sides AS (SELECT 'before' AS side UNION ALL SELECT 'after'),
+latest AS (
+  SELECT side, rid, case_id FROM sides, records WHERE side = 'after' OR stored
+  QUALIFY RANK() OVER (PARTITION BY side, case_id ORDER BY received DESC NULLS LAST) = 1),
+cd AS (SELECT DISTINCT side, case_id, drug_short_name FROM latest JOIN drug_rows USING (rid) WHERE drug_short_name <> ''),
+ce AS (SELECT DISTINCT side, case_id, side_effect FROM latest JOIN effect_rows USING (rid) WHERE side_effect IS NOT NULL),
+uni AS (SELECT side, case_id FROM cd INTERSECT SELECT side, case_id FROM ce),
+ud AS (SELECT cd.* FROM cd JOIN uni USING (side, case_id)),
+ue AS (SELECT ce.* FROM ce JOIN uni USING (side, case_id)),
+t AS (
+  SELECT side, drug_short_name, side_effect, a, n_x - a AS b, n_e - a AS c, n - n_x - n_e + a AS d, n
+  FROM (SELECT side, drug_short_name, side_effect, COUNT(*) AS a FROM ud JOIN ue USING (side, case_id) GROUP BY 1, 2, 3)
+  JOIN (SELECT side, drug_short_name, COUNT(*) AS n_x FROM ud GROUP BY 1, 2) USING (side, drug_short_name)
+  JOIN (SELECT side, side_effect, COUNT(*) AS n_e FROM ue GROUP BY 1, 2) USING (side, side_effect)
+  JOIN (SELECT side, COUNT(*) AS n FROM uni GROUP BY 1) USING (side)),
+s AS (
+  SELECT *, a >= 3 AND prr >= 2 AND n * POWER(ABS(a::DOUBLE * d - b::DOUBLE * c) - n / 2, 2) / ((a + b)::DOUBLE * (c + d) * (a + c) * (b + d)) >= 4 AS signal
+  FROM (SELECT *, CASE WHEN c > 0 THEN (a / (a + b)) / (c / (c + d)) END AS prr FROM t)),
+x AS (SELECT * FROM s WHERE side = 'before'),
+y AS (SELECT * FROM s WHERE side = 'after')
+SELECT COALESCE(x.drug_short_name, y.drug_short_name) AS drug_short_name, COALESCE(x.side_effect, y.side_effect) AS side_effect,
+       CASE WHEN x.signal AND y.signal THEN 'kept' WHEN y.signal THEN 'new' ELSE 'lapsed' END AS status,
+       COALESCE(x.a, 0) AS a_before, x.prr AS prr_before, COALESCE(y.a, 0) AS a_after, y.prr AS prr_after
+FROM x FULL JOIN y ON x.drug_short_name = y.drug_short_name AND x.side_effect = y.side_effect
+WHERE COALESCE(x.signal, FALSE) OR COALESCE(y.signal, FALSE)"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sidefx.operators import cooccurrence as cc
+from sidefx.operators import ingest as ig
 from sidefx.operators import signals as sg
+from sidefx.operators import totals as tt
 from sidefx.plans import common
 from sidefx.session import cut_lineage
 from sidefx.sources.tables import ReportTables
@@ -37,6 +39,26 @@ def prr_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     return sg.prr_signals(_counts(spark, base_dir))
 
 
+def signal_case_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reports behind every pair that signals by proportional reporting ratio."""
+    t = ReportTables(spark, base_dir)
+    drugs, effects = _universe(t)
+    signals = sg.prr_signals(sg.drug_event_counts(drugs, effects, in_universe=True))
+    return sg.signal_cases(signals, drugs, effects, t.reports)
+
+
+def signal_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signals that appear, stay or lapse once landed records join the stored reports."""
+    t = ReportTables(spark, base_dir)
+    stored = tt.CaseRecords.of(t.reports, common.report_drugs(t), common.report_effects(t))
+    drugs, effects = stored.named_by(stored.newest())
+    before = cut_lineage(drugs), cut_lineage(effects)
+    records = cut_lineage(ig.distinct_records(t.raw_reports))
+    landed = tt.CaseRecords.of(ig.flatten_reports(records), *tt.record_drugs_and_effects(records, t.drug_names))
+    totals = cut_lineage(tt.count_totals(*before, case="case"))
+    return tt.signal_changes(totals, cut_lineage(tt.replaced_totals(stored, landed, before)))
+
+
 def ror_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reporting odds ratio screen."""
     return sg.ror_signals(_counts(spark, base_dir))

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sidefx.functions.text import norm
-from sidefx.operators.ingest import distinct_records, drug_key
-from sidefx.operators.names import canonical_drug_names
+from sidefx.operators.ingest import distinct_records
+from sidefx.operators.totals import count_totals, record_drugs_and_effects, tables_from_totals
 from sidefx.operators.signals import prr_columns
 from sidefx.sources.landed import stream_landed
 from sidefx.sources.storage import read_or_empty
@@ -28,60 +27,6 @@ def _write_partition(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
-def record_drugs_and_effects(records: DataFrame, drug_names: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct (patientid, drug_short_name) and (patientid, side_effect) of keyed records."""
-    elements = records.select("patientid", F.explode(F.col("patient")["drug"]).alias("d")).select(
-        "patientid", drug_key(F.col("d")).alias("drug_id"), F.col("d")["medicinalproduct"].alias("medicinalproduct")
-    )
-    products = elements.select("drug_id", "medicinalproduct").dropDuplicates(["drug_id"])
-    names = canonical_drug_names(products, drug_names).where(F.col("drug_short_name").isNotNull())
-    drugs = elements.join(names.select("drug_id", "drug_short_name"), "drug_id").select("patientid", "drug_short_name").distinct()
-    terms = F.transform(F.col("patient")["reaction"], lambda r: norm(r["reactionmeddrapt"]))
-    effects = (
-        records.select("patientid", F.explode(terms).alias("side_effect"))
-        .where(F.col("side_effect").isNotNull())
-        .distinct()
-    )
-    return drugs, effects
-
-
-def batch_increments(drugs: DataFrame, effects: DataFrame) -> DataFrame:
-    """Count increments of one batch: per pair (a), per drug, per effect and the universe size."""
-    both = drugs.select("patientid").distinct().join(effects.select("patientid").distinct(), "patientid")
-    d = drugs.join(both, "patientid", "left_semi")
-    e = effects.join(both, "patientid", "left_semi")
-    pairs = d.join(e, "patientid").groupBy("drug_short_name", "side_effect").agg(F.count(F.lit(1)).alias("n"))
-    per_drug = d.groupBy("drug_short_name").agg(F.count(F.lit(1)).alias("n"))
-    per_effect = e.groupBy("side_effect").agg(F.count(F.lit(1)).alias("n"))
-    total = both.agg(F.count(F.lit(1)).alias("n"))
-    none = F.lit(None).cast("string")
-    return (
-        pairs.select(F.lit("pair").alias("kind"), "drug_short_name", "side_effect", "n")
-        .unionByName(per_drug.select(F.lit("drug").alias("kind"), "drug_short_name", none.alias("side_effect"), "n"))
-        .unionByName(per_effect.select(F.lit("effect").alias("kind"), none.alias("drug_short_name"), "side_effect", "n"))
-        .unionByName(total.select(F.lit("total").alias("kind"), none.alias("drug_short_name"), none.alias("side_effect"), "n"))
-    )
-
-
-def signals_from_totals(totals: DataFrame) -> DataFrame:
-    """Pairs meeting the PRR rule from cumulative totals (kind, drug, effect, n)."""
-    pairs = totals.where(F.col("kind") == "pair").select("drug_short_name", "side_effect", F.col("n").alias("a"))
-    per_drug = totals.where(F.col("kind") == "drug").select("drug_short_name", F.col("n").alias("n_x"))
-    per_effect = totals.where(F.col("kind") == "effect").select("side_effect", F.col("n").alias("n_e"))
-    # The universe size, as a scalar subquery.
-    n = totals.where(F.col("kind") == "total").agg(F.sum("n")).scalar()
-    table = pairs.join(per_drug, "drug_short_name").join(per_effect, "side_effect").select(
-        "drug_short_name",
-        "side_effect",
-        "a",
-        (F.col("n_x") - F.col("a")).alias("b"),
-        (F.col("n_e") - F.col("a")).alias("c"),
-        (n - F.col("n_x") - F.col("n_e") + F.col("a")).alias("d"),
-        n.alias("n"),
-    )
-    return table.where(F.col("a") >= 3).select("drug_short_name", "side_effect", "a", *prr_columns()).where("signal")
-
-
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, drug_names: DataFrame, state_dir: str) -> None:
     """Count a batch's new records and append first-time alerts."""
     keys_path, inc_path, alerts_path = (f"{state_dir}/{n}" for n in ("keys", "increments", "alerts"))
@@ -90,7 +35,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, drug_nam
     records = distinct_records(batch).join(seen, "patientid", "left_anti")
     _write_partition(records.select(F.lit(batch_id).cast("long").alias("batch_id"), "patientid"), keys_path)
     drugs, effects = record_drugs_and_effects(records, drug_names)
-    _write_partition(batch_increments(drugs, effects).withColumn("batch_id", F.lit(batch_id).cast("long")), inc_path)
+    _write_partition(count_totals(drugs, effects).withColumn("batch_id", F.lit(batch_id).cast("long")), inc_path)
     totals = (
         spark.read.schema(_INCREMENTS).parquet(inc_path)
         .where(F.col("batch_id") <= batch_id)
@@ -98,7 +43,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, drug_nam
         .agg(F.sum("n").alias("n"))
     )
     raised = read_or_empty(spark, alerts_path, _ALERTS).where(earlier).select("drug_short_name", "side_effect")
-    fresh = signals_from_totals(totals).join(raised, ["drug_short_name", "side_effect"], "left_anti")
+    signals = tables_from_totals(totals).where("a >= 3").select("drug_short_name", "side_effect", "a", *prr_columns()).where("signal")
+    fresh = signals.join(raised, ["drug_short_name", "side_effect"], "left_anti")
     _write_partition(
         fresh.select(F.lit(batch_id).cast("long").alias("batch_id"), "drug_short_name", "side_effect", "a", "prr", "chi2"),
         alerts_path,
