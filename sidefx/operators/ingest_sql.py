@@ -103,7 +103,9 @@ SELECT safetyreportid, origin, COUNT(*) OVER (PARTITION BY safetyreportid) AS ve
        n_drugs, n_side_effects
 FROM c
 QUALIFY ROW_NUMBER() OVER (PARTITION BY safetyreportid ORDER BY receivedate IS NOT NULL DESC, receivedate DESC, o DESC,
-                           landed_at DESC NULLS LAST, patientid DESC NULLS LAST) = 1"""
+                           landed_at DESC NULLS LAST, patientid DESC NULLS LAST,
+                           age DESC NULLS LAST, sex DESC NULLS LAST, country DESC NULLS LAST, seriousness DESC NULLS LAST,
+                           death DESC NULLS LAST, n_drugs DESC, n_side_effects DESC) = 1"""
 
 INGEST_REPORT_FILES_SQL = r"""
 WITH r AS (SELECT DISTINCT * FROM raw_reports)
@@ -115,3 +117,19 @@ FROM r GROUP BY source_url"""
 
 CSV_ROUNDTRIP_SQL = r"""
 SELECT drug_id, medicinalproduct, brand_name, generic_name, substance_name, pharm_class_cs FROM drugs"""
+
+# New ids are open values, so they are left out.
+STORED_IDS_SQL = r"""
+WITH d AS (SELECT UNNEST(patient.drug) AS d FROM raw_reports WHERE LEN(patient.drug) > 0),
+p AS (SELECT DISTINCT d.medicinalproduct AS label, d.openfda.brand_name[1] AS brand_name, d.openfda.generic_name[1] AS generic_name,
+             d.openfda.substance_name[1] AS substance_name, d.openfda.pharm_class_cs[1] AS pharm_class_cs FROM d),
+e AS (SELECT UNNEST(patient.reaction) AS e FROM raw_reports WHERE LEN(patient.reaction) > 0),
+terms AS (SELECT DISTINCT """ + _NORM.format(x="e.reactionmeddrapt") + r""" AS label FROM e WHERE """ + _NORM.format(x="e.reactionmeddrapt") + r""" IS NOT NULL)
+SELECT 'drug' AS kind, p.*, (
+  SELECT MIN(drug_id) FROM drugs s WHERE s.medicinalproduct IS NOT DISTINCT FROM p.label AND s.brand_name IS NOT DISTINCT FROM p.brand_name
+    AND s.generic_name IS NOT DISTINCT FROM p.generic_name AND s.substance_name IS NOT DISTINCT FROM p.substance_name
+    AND s.pharm_class_cs IS NOT DISTINCT FROM p.pharm_class_cs) AS stored_id
+FROM p
+UNION ALL
+SELECT 'effect', label, NULL, NULL, NULL, NULL, (SELECT MIN(side_effect_id) FROM side_effects s WHERE """ + _NORM.format(x="s.side_effect") + r""" = label)
+FROM terms"""

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sidefx.functions.ranking import highest_id, new_ids
 from sidefx.functions.text import norm
 
-# New ledger ids are spread over this many hash buckets so numbering them
-# needs no single ordered task.
-_ID_BUCKETS = 1024
-
 
 def pending_batches(records: DataFrame, ledger: DataFrame) -> DataFrame:
     """Landed fetches not marked entered: source_url, records, first/last landed_at, in_ledger.
@@ -36,9 +33,8 @@ def pending_batches(records: DataFrame, ledger: DataFrame) -> DataFrame:
 def mark_entered_batches(ledger: DataFrame, landed_urls: DataFrame) -> DataFrame:
     """The ledger after loading: known URLs marked entered, a new row per unknown URL.
 
-    New ids lie above every existing id and are unique: a URL's id is built
-    from its hash bucket and its rank within the bucket, so numbering runs in
-    parallel. Rerunning on the result changes nothing.
+    New ids lie above every existing id and are unique. Rerunning on the result
+    changes nothing.
     """
     urls = landed_urls.select(F.col("source_url").alias("queryurl")).distinct().withColumn("_landed", F.lit(True))
     updated = ledger.join(urls, "queryurl", "left").select(
@@ -47,47 +43,53 @@ def mark_entered_batches(ledger: DataFrame, landed_urls: DataFrame) -> DataFrame
         F.when(F.col("_landed"), F.lit(1)).otherwise(F.col("results_entered")).cast("int").alias("results_entered"),
     )
     unknown = urls.join(ledger.select("queryurl"), "queryurl", "left_anti")
-    # The largest existing id, as a scalar subquery.
-    top_id = ledger.agg(F.coalesce(F.max("queryid"), F.lit(0))).scalar()
-    bucket = F.pmod(F.xxhash64("queryurl"), F.lit(_ID_BUCKETS))
-    numbered = unknown.withColumn("_b", bucket).withColumn(
-        "_i", F.row_number().over(Window.partitionBy("_b").orderBy("queryurl")) - 1
-    )
-    added = numbered.select(
-        (top_id + 1 + F.col("_i") * _ID_BUCKETS + F.col("_b")).cast("long").alias("queryid"),
-        "queryurl",
-        F.lit(1).cast("int").alias("results_entered"),
+    added = unknown.select(
+        new_ids(["queryurl"], highest_id(ledger, "queryid")).alias("queryid"), "queryurl", F.lit(1).cast("int").alias("results_entered")
     )
     return updated.unionByName(added)
 
 
-def current_reports(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    """One row per safetyreportid: the latest version among stored and landed reports.
+def newly_entered(ledger: DataFrame, landed_urls: DataFrame) -> DataFrame:
+    """One ledger row for each landed URL that no row marks entered yet.
 
-    Latest receivedate wins (NULL oldest); ties go to a landed record over a
-    stored one, then to the later landing, then to the larger patientid.
-    `landed` are flattened distinct records with their `landed_at`.
+    Appended to the ledger, they mark the URLs entered: a URL counts as entered
+    when any of its rows says so. Only the batch's own URLs are written.
     """
-    cols = ["safetyreportid", "receivedate", "age", "sex", "country", "seriousness", "death", "n_drugs", "n_side_effects"]
-    stored_c = stored.withColumn("country", norm("country")).select(
-        *cols, "patientid", F.lit("stored").alias("origin"), F.lit(0).alias("_o"), F.lit(None).cast("timestamp").alias("landed_at")
-    )
-    raw_c = landed.select(
-        *cols, "patientid", F.lit("raw").alias("origin"), F.lit(1).alias("_o"), "landed_at"
+    urls = landed_urls.select(F.col("source_url").alias("queryurl")).distinct()
+    fresh = urls.join(ledger.where("results_entered = 1").select("queryurl"), "queryurl", "left_anti")
+    return fresh.select(new_ids(["queryurl"], highest_id(ledger, "queryid")).alias("queryid"), "queryurl", F.lit(1).cast("int").alias("results_entered"))
+
+
+#: The published columns of a report version, in the order that settles ties.
+VERSION_VALUES = ["age", "sex", "country", "seriousness", "death", "n_drugs", "n_side_effects"]
+
+
+def stored_versions(stored: DataFrame) -> DataFrame:
+    """Stored reports as candidates for the current version of their safetyreportid."""
+    return stored.withColumn("country", norm("country")).select(
+        "safetyreportid", "receivedate", *VERSION_VALUES, "patientid", F.lit("stored").alias("origin"), F.lit(None).cast("timestamp").alias("landed_at")
     )
-    both = stored_c.unionByName(raw_c)
-    order_key = F.struct(
-        F.col("receivedate").isNotNull().alias("_dated"),
+
+
+def landed_versions(landed: DataFrame) -> DataFrame:
+    """Flattened distinct landed records, with their `landed_at`, as candidates."""
+    return landed.select("safetyreportid", "receivedate", *VERSION_VALUES, "patientid", F.lit("raw").alias("origin"), "landed_at")
+
+
+def latest_versions(candidates: DataFrame) -> DataFrame:
+    """The current version of each safetyreportid, and of how many it was chosen.
+
+    The latest receivedate wins (NULL oldest); ties go to a landed record over a
+    stored one, then to the later landing, then to the larger patientid of stored
+    reports. Records that still tie are ordered by their values, the larger first.
+    """
+    order = F.struct(
         "receivedate",
-        "_o",
-        F.coalesce(F.unix_micros("landed_at"), F.lit(-(2**62))).alias("_landed"),
-        "patientid",
-    )
-    winner = F.max_by(F.struct(*cols[1:], "origin"), order_key)
-    agg = both.groupBy("safetyreportid").agg(winner.alias("w"), F.count(F.lit(1)).alias("versions"))
-    return agg.select(
-        "safetyreportid",
-        F.col("w.origin").alias("origin"),
-        "versions",
-        *[F.col(f"w.{c}").alias(c) for c in ["receivedate", "age", "sex", "country", "seriousness", "death", "n_drugs", "n_side_effects"]],
+        (F.col("origin") == "raw").alias("_landed"),
+        F.unix_micros("landed_at").alias("_at"),
+        F.when(F.col("origin") == "stored", F.col("patientid")).alias("_stored"),
+        *VERSION_VALUES,
     )
+    winner = F.max_by(F.struct("origin", "receivedate", *VERSION_VALUES), order)
+    chosen = candidates.groupBy("safetyreportid").agg(winner.alias("w"), F.count(F.lit(1)).alias("versions"))
+    return chosen.select("safetyreportid", "w.origin", "versions", "w.receivedate", *[f"w.{c}" for c in VERSION_VALUES])

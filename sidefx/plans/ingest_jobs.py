@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sidefx.operators import ingest as ig
 from sidefx.operators import ledger as ld
-from sidefx.plans.loading import load_records
-from sidefx.session import new_work_dir
+from sidefx.operators import registry as rg
+from sidefx.plans.loading import load_records, merge_versions
+from sidefx.plans.publish import write_table
+from sidefx.session import cut_lineage, new_work_dir
 from sidefx.sources.storage import replace_table
 from sidefx.sources.tables import ReportTables
 
@@ -57,7 +59,7 @@ def validate_raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "validated")
     path = f"{work}/quarantined_records.parquet"
     ig.validate_raw_records(t.raw_reports).write.parquet(path)
-    load_records(spark, t.raw_reports, f"{work}/database", f"{work}/ingest_ledger.parquet", skip_problems=True)
+    load_records(spark, t.raw_reports, f"{work}/database", f"{work}/ingest_ledger.parquet", skip_problems=True, stored_dir=base_dir)
     return spark.read.parquet(path)
 
 
@@ -77,12 +79,25 @@ def mark_entered_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored and landed reports merged to the latest version per safetyreportid."""
+    """Stored and landed reports merged to the latest version per safetyreportid.
+
+    Stored reports fill a table of current versions, into which landed records are then merged in place.
+    """
+    t = ReportTables(spark, base_dir)
+    path = f"{new_work_dir(spark, 'current')}/current_reports"
+    merge_versions(ld.stored_versions(t.reports), path)
+    return merge_versions(ld.landed_versions(ig.flatten_reports(ig.distinct_records(t.raw_reports), "landed_at")), path)
+
+
+def assign_stored_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The id of every landed product and reaction term; those without a stored one are added to tables of new rows."""
     t = ReportTables(spark, base_dir)
-    records = ig.distinct_records(t.raw_reports)
-    merged = ld.current_reports(t.reports, ig.flatten_reports(records, "landed_at"))
-    path = f"{new_work_dir(spark, 'current')}/current_reports.parquet"
-    return replace_table(merged, path)
+    work = new_work_dir(spark, "new-labels")
+    products = cut_lineage(rg.product_ids(t.raw_reports, t.drugs))
+    terms = cut_lineage(rg.term_ids(t.raw_reports, t.side_effects))
+    write_table(rg.new_products(products), f"{work}/drugs.parquet")
+    write_table(rg.new_terms(terms), f"{work}/side_effects.parquet")
+    return rg.assigned_labels(products, terms)
 
 
 def ingest_report_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,4 +106,4 @@ def ingest_report_files(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "ingest")
     ledger_path = f"{work}/ingest_ledger.parquet"
     t.ingest_ledger.write.parquet(ledger_path)
-    return load_records(spark, t.raw_reports, f"{work}/database", ledger_path)
+    return load_records(spark, t.raw_reports, f"{work}/database", ledger_path, stored_dir=base_dir)

@@ -15,7 +15,7 @@ from sidefx.operators.names import canonical_drug_names
 from sidefx.plans.publish import write_drug_name_map, write_rate_build, write_rate_documents, write_table
 from sidefx.session import new_work_dir
 from sidefx.sources.layered import LayeredTables
-from sidefx.sources.storage import read_or_empty
+from sidefx.sources.storage import compact_table, read_or_empty
 from sidefx.sources.schemas import INGEST_LEDGER
 from sidefx.sources.tables import ReportTables
 
@@ -34,7 +34,8 @@ def refresh(spark: SparkSession, stored_dir: str, raw: DataFrame, ledger_path: s
     """
     ledger = read_or_empty(spark, ledger_path, INGEST_LEDGER)
     pending = ld.pending_batches(ig.distinct_records(raw), ledger).select("source_url")
-    load_records(spark, raw.join(pending, "source_url", "left_semi"), new_rows_dir, ledger_path)
+    load_records(spark, raw.join(pending, "source_url", "left_semi"), new_rows_dir, ledger_path, stored_dir=stored_dir)
+    compact_table(spark, ledger_path, INGEST_LEDGER)
     tables = LayeredTables(spark, [stored_dir, new_rows_dir])
     build = rt.build_rates(rt.RateInputs.from_tables(tables), DEFAULT_RATES)
     d = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"

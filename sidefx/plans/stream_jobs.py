@@ -19,7 +19,7 @@ def ingest_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     ledger_path = f"{work}/ingest_ledger.parquet"
     t.ingest_ledger.write.parquet(ledger_path)
     si.ingest_incremental(
-        spark, stream_path(base_dir, "raw_reports"), f"{work}/database", ledger_path, f"{work}/checkpoint"
+        spark, stream_path(base_dir, "raw_reports"), f"{work}/database", ledger_path, f"{work}/checkpoint", stored_dir=base_dir
     )
     return ReportTables(spark, f"{work}/database").reports
 

@@ -73,6 +73,31 @@ def append_new_by_day(df: DataFrame, path: str, schema: str, day: str = "landed_
     df.join(recent, [day, key], "left_anti").write.mode("append").partitionBy(day).parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
+    """Write `df` in place of the partitions that it has rows for; all others stay as they are."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
+def file_count(spark: SparkSession, path: str) -> int:
+    """How many data files a table has; 0 if there is none."""
+    fs, hpath = _located(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getContentSummary(hpath).getFileCount())
+
+
+def compact_table(spark: SparkSession, path: str, schema: str, most_files: int = 200) -> bool:
+    """Rewrite a table that many small appends have split into more than `most_files` files.
+
+    All rows stay. Meant for scheduled runs while nothing else writes the table;
+    returns whether it was rewritten.
+    """
+    if file_count(spark, path) <= most_files:
+        return False
+    replace_table(read_or_empty(spark, path, schema).hint("rebalance"), path)
+    return True
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at `path` with `df`, even when `df` reads that table.
 

@@ -17,6 +17,7 @@ def ingest_incremental(
     glob: str | None = None,
     files_per_batch: int | None = None,
     file_format: str = "parquet",
+    stored_dir: str | None = None,
 ) -> None:
     """Load every landed file not seen before, then stop.
 
@@ -27,7 +28,8 @@ def ingest_incremental(
     The file source records which files each micro-batch read in the
     checkpoint, so a restart resumes after the last committed batch. Each batch
     is loaded with `load_records`, which appends by record key: if a batch is
-    replayed after a failure, nothing is loaded twice.
+    replayed after a failure, nothing is loaded twice. Products and terms keep the
+    ids they have in the tables of `stored_dir`, if given.
     """
     if file_format == "json":
         stream = stream_report_json(spark, landed_dir, files_per_batch)
@@ -35,7 +37,7 @@ def ingest_incremental(
         stream = stream_landed(spark, landed_dir, glob, files_per_batch)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_records(batch.sparkSession, batch, database_dir, ledger_path)
+        load_records(batch.sparkSession, batch, database_dir, ledger_path, stored_dir=stored_dir)
 
     query = (
         stream.writeStream.foreachBatch(load_batch)

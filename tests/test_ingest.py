@@ -28,18 +28,11 @@ KEYLESS = [
     ("validate_raw_records", ij.validate_raw_records, ingest_sql.VALIDATE_RAW_RECORDS_SQL),
     ("pending_batches", ij.pending_batches, ingest_sql.PENDING_BATCHES_SQL),
     ("current_reports", ij.current_reports, ingest_sql.CURRENT_REPORTS_SQL),
+    ("assign_stored_ids", ij.assign_stored_ids, ingest_sql.STORED_IDS_SQL),
     ("ingest_report_files", ij.ingest_report_files, ingest_sql.INGEST_REPORT_FILES_SQL),
 ]
 
 
-# Different landed records sharing id, receive date and landing time have no
-# stated order; current_reports takes the larger record key, which SQL cannot
-# reproduce, so those ids are left out of its comparison.
-_UNORDERED_TIES = """
-SELECT safetyreportid FROM (SELECT DISTINCT * FROM raw_reports)
-GROUP BY safetyreportid, receivedate, landed_at HAVING COUNT(*) > 1"""
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", KEYLESS, ids=[c[0] for c in KEYLESS])
 def test_matches_reference_sql_without_keys(spark, data_dir, folder, name, job, sql):
@@ -49,10 +42,6 @@ def test_matches_reference_sql_without_keys(spark, data_dir, folder, name, job,
     cols = [d[0] for d in rel.description]
     expected_rows = rel.fetchall()
     actual_rows = [tuple(r) for r in job(spark, base).select(*cols).collect()]
-    if name == "current_reports":
-        tied = {r[0] for r in con.execute(_UNORDERED_TIES).fetchall()}
-        expected_rows = [r for r in expected_rows if r[0] not in tied]
-        actual_rows = [r for r in actual_rows if r[0] not in tied]
     assert canonical_rows(actual_rows) == canonical_rows(expected_rows)
 
 
@@ -200,3 +189,61 @@ def test_streaming_ingest_of_api_files(spark, scratch):
     reports = ReportTables(spark, f"{scratch}/db").reports
     assert sorted(r.safetyreportid for r in reports.collect()) == ["R1", "R2"]
     assert spark.read.parquet(ledger).where("results_entered = 1").count() == 2
+
+
+def test_known_products_and_terms_keep_their_ids(spark, odd_dir, scratch):
+    from sidefx.operators import registry as rg
+    from sidefx.sources.layered import LayeredTables
+
+    raw = spark.read.schema(sc.RAW_REPORTS).parquet(f"{odd_dir}/raw_reports.parquet")
+    load_records(spark, raw, f"{scratch}/new", f"{scratch}/ledger.parquet", stored_dir=odd_dir)
+    tables = LayeredTables(spark, [odd_dir, f"{scratch}/new"])
+    for ids in (rg.product_ids(raw, tables.drugs), rg.term_ids(raw, tables.side_effects)):
+        # All are stored now, each new one under an id of its own.
+        assert ids.where("stored_id is null or id <> stored_id").count() == 0
+    before = spark.read.schema(sc.DRUGS).parquet(f"{odd_dir}/drugs.parquet")
+    added = spark.read.parquet(f"{scratch}/new/drugs.parquet")
+    first = rg.product_ids(raw, before)
+    assert 0 < added.count() == first.where("stored_id is null").count() < first.count()
+    assert tables.drugs.groupBy("drug_id").count().where("count > 1").count() == before.groupBy("drug_id").count().where("count > 1").count()
+    # The rows of reports point at the products they name.
+    named = tables.patient_drugs.join(spark.read.parquet(f"{scratch}/new/reports.parquet").select("patientid"), "patientid")
+    found = named.join(tables.drugs, "drug_id").groupBy("medicinalproduct").count()
+    expected = ig.explode_drugs(ig.distinct_records(raw)).groupBy("medicinalproduct").count()
+    assert canonical_rows(found.collect()) == canonical_rows(expected.collect())
+
+
+def test_only_touched_buckets_are_replaced(spark, small_dir, scratch):
+    from sidefx.plans.loading import merge_versions
+
+    reports = spark.read.schema(sc.REPORTS).parquet(f"{small_dir}/reports.parquet")
+    merge_versions(ld.stored_versions(reports), scratch, buckets=8)
+    files = lambda: {(d, f) for d, _, names in os.walk(f"{scratch}/current") for f in names if f.endswith(".parquet")}
+    before = files()
+    old = reports.where("safetyreportid is not null and receivedate is not null").orderBy("patientid").first()
+    newer = spark.createDataFrame([old], reports.schema).withColumns({"landed_at": F.lit("2014-08-01").cast("timestamp"), "age": F.lit(33.0)})
+    for _ in range(2):  # landing again changes nothing
+        now = merge_versions(ld.landed_versions(newer), scratch, buckets=8)
+        row = now.where(F.col("safetyreportid") == old.safetyreportid).collect()
+        assert [(r.origin, r.age) for r in row] == [("raw", 33.0)]
+        assert row[0].versions == reports.where(F.col("safetyreportid") == old.safetyreportid).count() + 1
+    kept = before & files()
+    assert len({d for d, _ in before - kept}) == 1 and len({d for d, _ in kept}) == len({d for d, _ in before}) - 1
+    assert now.count() == reports.select("safetyreportid").distinct().count()
+
+
+def test_a_batch_writes_only_its_own_urls(spark, scratch):
+    from sidefx.sources.storage import compact_table
+
+    ledger = spark.createDataFrame([(1, "a", 1), (2, "b", None), (2, "b", 0)], sc.INGEST_LEDGER)
+    urls = spark.createDataFrame([("a",), ("b",), ("b",), ("c",)], "source_url string")
+    added = ld.newly_entered(ledger, urls)
+    assert sorted((r.queryurl, r.results_entered) for r in added.collect()) == [("b", 1), ("c", 1)]
+    assert added.where("queryid > 2").select("queryid").distinct().count() == 2
+    assert ld.newly_entered(ledger.unionByName(added), urls).count() == 0
+    path = f"{scratch}/ledger.parquet"
+    for _ in range(3):
+        ledger.coalesce(1).write.mode("append").parquet(path)
+    assert not compact_table(spark, path, sc.INGEST_LEDGER)
+    assert compact_table(spark, path, sc.INGEST_LEDGER, most_files=2)
+    assert spark.read.parquet(path).count() == 9
