@@ -53,7 +53,7 @@ def stream_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{work}/quarantine.parquet",
         f"{work}/checkpoint",
     )
-    return spark.read.schema("request_id BIGINT, ranking_json STRING, best_four_json STRING").parquet(answers)
+    return spark.read.schema(sv.ANSWERS).parquet(answers).select("request_id", "ranking_json", "best_four_json")
 
 
 def streaming_signal_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

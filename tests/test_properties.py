@@ -100,3 +100,18 @@ def test_replayed_alert_batch_changes_nothing(spark, data_dir, scratch):
     assert spark.read.parquet(f"{scratch}/keys").count() == keys_before
     pairs = [(r.drug_short_name, r.side_effect) for r in before]
     assert len(pairs) == len(set(pairs))
+
+
+def test_snapshots_change_no_alert(spark, data_dir, scratch, monkeypatch):
+    raw = spark.read.schema(sc.RAW_REPORTS).parquet(f"{data_dir}/odd/raw_reports.parquet")
+    names = spark.read.schema(sc.DRUG_NAMES).parquet(f"{data_dir}/odd/drug_names.parquet")
+    parts = raw.randomSplit([1.0] * 4, seed=2)
+    found = []
+    for every in (20, 2):
+        monkeypatch.setattr(al, "SNAPSHOT_EVERY", every)
+        state = f"{scratch}/{every}"
+        for i, part in enumerate(parts):
+            al.process_batch(spark, part, i, names, state)
+        al.process_batch(spark, parts[3], 3, names, state)
+        found.append((sorted(spark.read.parquet(f"{state}/alerts").collect()), sorted(al.totals_until(spark, state, 3).collect(), key=str)))
+    assert found[0] == found[1] and found[0][1]

@@ -105,7 +105,7 @@ def test_stream_recommendations_answer_each_request_once(spark, odd_dir, scratch
     parsed = rq.parse_requests(requests)
     expected = rq.serve_recommendations(parsed, rq.recommend_drugs(parsed, rates))
     assert got.count() == got.select("request_id").distinct().count()
-    assert sorted(got.collect()) == sorted(expected.collect())
+    assert sorted(got.select(expected.columns).collect()) == sorted(expected.collect())
     assert spark.read.parquet(quarantine).count() == parsed.where(~F.col("valid")).count()
 
 
