@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import md5
-from itertools import chain
+from itertools import accumulate, chain
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -49,7 +51,7 @@ def _runs_of(pieces: list[str]) -> re.Pattern:
 
 
 class Vocabulary:
-    """The pieces of a model as a trie in flat arrays; `arcs` are its sorted (node, character) pairs."""
+    """The pieces of a model as a trie, whose arcs are (node, character) pairs in a hash table of flat arrays."""
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -75,8 +77,32 @@ class Vocabulary:
                 node = target
             pieces[node] = i
         self.piece = np.array(pieces)
-        self.arcs = np.array(sorted(arcs))
-        self.target = np.array([arcs[a] for a in self.arcs.tolist()])
+        # Arcs stand in a table at a hash of theirs, or in the next free slot after it.
+        self.slots, self.target = np.full(1 << (4 * len(arcs)).bit_length(), -1), np.zeros(1 << (4 * len(arcs)).bit_length(), np.int64)
+        keys, targets = np.fromiter(arcs, np.int64, len(arcs)), np.fromiter(arcs.values(), np.int64, len(arcs))
+        at = self._slot(keys)
+        while len(keys):
+            self.slots[at] = np.where(self.slots[at] < 0, keys, self.slots[at])
+            held = self.slots[at] == keys
+            self.target[at[held]] = targets[held]
+            keys, targets, at = keys[~held], targets[~held], at[~held] + 1 & len(self.slots) - 1
+
+    def _slot(self, arc: np.ndarray) -> np.ndarray:
+        return (arc * 0x9E3779B97F4A7C1 >> 24) & len(self.slots) - 1
+
+    def step(self, node: np.ndarray, char: np.ndarray) -> np.ndarray:
+        """The node that a character leads to from each node, or 0."""
+        arc = node << 21 | char
+        at = self._slot(arc)
+        found = self.slots[at]
+        out = np.where(found == arc, self.target[at], 0)
+        other = np.flatnonzero((found != arc) & (found >= 0))
+        while len(other):
+            at[other] = at[other] + 1 & len(self.slots) - 1
+            found = self.slots[at[other]]
+            out[other] = np.where(found == arc[other], self.target[at[other]], 0)
+            other = other[(found != arc[other]) & (found >= 0)]
+        return out
 
     def spelt(self, pieces: np.ndarray) -> np.ndarray:
         """Piece ids, with characters that have no piece of their own (-1 - code point) spelt in bytes."""
@@ -112,10 +138,9 @@ class Lattices:
         found = []
         at, node, size = np.arange(len(chars)), np.zeros(len(chars), np.int64), 1
         while len(at):
-            arc = node << 21 | chars[at + size - 1]
-            i = np.minimum(np.searchsorted(v.arcs, arc), len(v.arcs) - 1)
-            known = v.arcs[i] == arc
-            piece = np.where(known, v.piece[v.target[i]], -1)
+            node = v.step(node, chars[at + size - 1])
+            known = node > 0
+            piece = np.where(known, v.piece[node], -1)
             weight = v.weight[piece]
             if size == 1:
                 piece, weight = np.where(piece < 0, -1 - chars, piece), np.where(piece < 0, 1e-6, weight)
@@ -126,7 +151,7 @@ class Lattices:
             held[at[hit]] += 1
             reach[at[hit]] = at[hit] + size
             known &= left[at] > size
-            at, node, size = at[known], v.target[i[known]], size + 1
+            at, node, size = at[known], node[known], size + 1
         words_end = ends
         ends = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(1, len(chars) + 1)) + 1
         self.parts = np.concatenate([[0], np.searchsorted(ends, words_end, "right")])
@@ -240,13 +265,14 @@ class _Search:
         for round in range(1, samples):
             texts, units, nodes, heads = [], [], [], {}
             before = np.zeros(n)
+            chances, noises = _uniform(self.seeds, round, 77, 0).tolist(), _gumbel(_uniform(self.seeds, round, 77, 1)).tolist()
             for t in range(n):
                 if (top := self._best_open(paths[t])) is None:
                     continue
                 k, at = top
                 e, own, u, upto, rest = paths[t][k]
                 best[t] = rest[at]
-                edge = self._branch(t, round, taken[t].setdefault((k, at), [int(e[own + at])]), best[t], upto[at], rest, at)
+                edge = self._branch(taken[t].setdefault((k, at), [int(e[own + at])]), chances[t], noises[t], best[t], upto[at], rest, at)
                 before[t] = upto[at] + self.log[edge]
                 heads[t] = np.append(e[: own + at], edge)
                 go_on = [x for x in self.lattices.next[edge : edge + 1] if x >= 0]
@@ -274,16 +300,17 @@ class _Search:
         top = max(tops, default=(-np.inf,))
         return top[1:] if top[0] > -np.inf else None
 
-    def _branch(self, text: int, round: int, used: list[int], best: float, upto: float, rest: np.ndarray, at: int) -> int:
+    def _branch(self, used: list[int], chance: float, noise: float, best: float, upto: float, rest: np.ndarray, at: int) -> int:
         """Draw an edge that was not taken yet at this node, and leave the others open."""
         node = int(np.searchsorted(self.lattices.first, used[0], "right"))
         free = [e for e in range(self.lattices.first[node - 1], self.lattices.first[node]) if e not in used]
-        shares = np.cumsum(self.lattices.share[free])
-        u, noise = (float(_uniform(self.seeds[text : text + 1], round, 77, x)[0]) for x in (0, 1))
-        edge = free[min(int(np.searchsorted(shares, u * shares[-1], "right")), len(free) - 1)]
+        shares = self.lattices.share[free].tolist()
+        upto_each = list(accumulate(shares))
+        nth = min(bisect_right(upto_each, chance * upto_each[-1]), len(free) - 1)
+        edge = free[nth]
         used.append(edge)
-        left = sum(float(self.lattices.share[e]) for e in free if e != edge)
-        rest[at] = -np.logaddexp(-best, -(upto + np.log(left) + _gumbel(noise))) if left else -np.inf
+        left = sum(x for i, x in enumerate(shares) if i != nth)
+        rest[at] = -np.logaddexp(-best, -(upto + log(left) + noise)) if left else -np.inf
         return edge
 
 
