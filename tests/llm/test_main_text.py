@@ -1,5 +1,7 @@
 """The main text of pages made up for the test."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from sidefx.llm.main_text import extract_main_text, main_text
@@ -59,3 +61,37 @@ def test_odd_rows(spark):
     found = {(r.page_id, r.text) for r in out.collect()}
     assert {(1, ""), (2, "plain text"), (4, ""), (5, ""), (None, ("x " * 300_000).strip())} <= found
     assert out.count() == len(rows) and extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_wrappers_named_after_furniture_keep_their_text():
+    story = "".join(f"<p>{x}</p>" for x in STORY)
+    for body in (
+        f'<div class="site has-sidebar"><article>{story}</article></div>',
+        f'<div class="post share-enabled">{story}</div>',
+        f'<form id="page-form"><div class="content-sidebar-wrap">{story}<div class="sidebar">Rain</div></div></form>',
+        f'<div class="banner-layout"><nav>Home</nav><article>{story}</article></div>',
+        f"<nav><a href='/'>Home</a><div>{story}</div>",  # a menu without an end
+    ):
+        assert main_text(page(body)) == EXPECTED
+
+
+def test_short_lines_beside_the_text_stay():
+    long = "The road stays shut until the bridge has been looked at. " * 3
+    ends = ["The end.", "Fin.", "By J."]
+    found = main_text(page(f'<div><p>News</p><p>{long}</p>{"".join(f"<p>{x}</p>" for x in ends)}</div><div>Top</div><div>Help</div><div>Us</div>'))
+    assert found == " ".join(["News", long.strip(), *ends])
+
+
+def test_readers_words_go_however_many():
+    story = "".join(f"<p>{x}</p>" for x in STORY)
+    for name in ("comment-list", "reactions", "post-comments"):
+        assert main_text(page(f'<article>{story}</article><section class="{name}"><article><p>{"I saw it too. " * 90}</p></article></section>')) == EXPECTED
+
+
+def test_broken_markup_takes_one_pass():
+    started = time.monotonic()
+    for broken in ('<p a="', "<a ' <b \" ", "<", "<p", "<div>", "</div>", "<main>", "</article>", "<!--", "<div><article>", '<p class="x>'):
+        main_text(broken * (300_000 // len(broken)))
+    main_text("<main>" * 30_000 + "</article>" * 30_000)
+    assert time.monotonic() - started < 12
+    assert main_text('<p title="no end>One</p><p>Two</p>') == "One Two"
