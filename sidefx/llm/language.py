@@ -78,7 +78,10 @@ class ByteNetwork:
 
 
 def train(texts: list[bytes], labels: list[str], steps: int = STEPS, seed: int = 7) -> ByteNetwork:
-    """Fit the network to random windows of the texts, every language as often as any other."""
+    """Fit the network to random windows of the texts, every language as often as any other.
+
+    Without texts it knows no languages.
+    """
     draw = np.random.default_rng(seed)
     languages = sorted(set(labels))
     by_language = [[t for t, x in zip(texts, labels, strict=True) if x == lang and t] for lang in languages]
@@ -92,7 +95,7 @@ def train(texts: list[bytes], labels: list[str], steps: int = STEPS, seed: int =
     )
     parts = net.parts()
     mean, square = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-    for step in range(1, steps + 1):
+    for step in range(1, steps + 1 if languages else 1):
         truth = draw.integers(0, len(languages), BATCH)
         windows = np.full((BATCH, WINDOW), 256)
         for row, k in enumerate(truth):
@@ -150,11 +153,11 @@ def _judge(net: ByteNetwork, data: np.ndarray, offsets: np.ndarray) -> dict:
 
 
 def sample_texts(labelled: DataFrame, id: str, text: str, lang: str, most: int = SAMPLE_TEXTS) -> tuple[list[bytes], list[str]]:
-    """An excerpt of about `most` texts of each language, chosen and cut by a hash of the id."""
+    """An excerpt of about `most` texts of each language, chosen and cut by a hash of the id; none if no text is labelled."""
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     counts = {r[0]: r[1] for r in usable.groupBy(lang).count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return [], []
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, most / n))])[F.col(lang)]
     chance = F.pmod(F.xxhash64(F.col(id), F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     start = F.pmod(F.xxhash64(F.col(id), F.lit("start")), F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
@@ -166,8 +169,12 @@ def sample_texts(labelled: DataFrame, id: str, text: str, lang: str, most: int =
 def tell_languages(documents: DataFrame, net: ByteNetwork, text: str = "text") -> DataFrame:
     """`documents` with `lang_pred` and its `score` from 0 to 1, replacing columns of these names.
 
-    A text that is null or has no letter is `und` with score 0.
+    A text that is null or has no letter is `und` with score 0, and so is every
+    text if the network knows no languages.
     """
+    if not net.languages:
+        kept = [f"`{c}`" for c in documents.columns if c not in ("lang_pred", "score")]
+        return documents.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     judged = add_columns(documents, text, lambda data, offsets: _judge(net, data, offsets), "lang_pred string, score double")
     known = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     return judged.withColumns({"lang_pred": F.when(known, F.col("lang_pred")).otherwise(UNDETERMINED), "score": F.when(known, F.col("score")).otherwise(0.0)})
@@ -184,8 +191,14 @@ def fit(documents: DataFrame, id: str = "doc_id", text: str = "text", lang: str
 
 
 def keep_known_languages(documents: DataFrame, least_score: float = 0.3) -> DataFrame:
-    """The documents whose language can be told; text without letters or with no clear language goes."""
-    judged = tell_languages(packed(documents, "text"), fit(documents))
+    """The documents whose language can be told; text without letters or with no clear language goes.
+
+    If no document is labelled, languages can't be learned, and all texts with letters stay.
+    """
+    net = fit(documents)
+    if not net.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    judged = tell_languages(packed(documents, "text"), net)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select(*unpacked(documents.columns, "text"))
 
 

@@ -58,7 +58,9 @@ def _repeated(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[bytes], good: np.ndarray, steps: int = STEPS) -> TextClassifier:
-    """Logistic regression by gradient descent, both classes weighted alike."""
+    """Logistic regression by gradient descent, both classes weighted alike; without texts, all score alike."""
+    if not texts:
+        return TextClassifier(np.zeros(PAIRS), 0.0, 0.0)
     x = np.zeros((len(texts), PAIRS + 2), np.float32)
     for row, text in zip(x, texts, strict=True):
         data = np.frombuffer(text, np.uint8)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from sidefx.llm.language import UNDETERMINED, fit, held_out, tell_languages
+from sidefx.llm.language import UNDETERMINED, fit, held_out, keep_known_languages, language_report, tell_languages
 
 
 def test_held_out_accuracy_and_odd_rows(spark, data_dir):
@@ -19,3 +19,16 @@ def test_held_out_accuracy_and_odd_rows(spark, data_dir):
     assert found[:4] == [(1, UNDETERMINED, 0.0)] * 2 + [(2, UNDETERMINED, 0.0), (3, UNDETERMINED, 0.0)]
     assert found[4][1] in net.languages and found[5][:2] == (None, "de") and all(0 <= r[2] <= 1 for r in found)
     assert tell_languages(odd.limit(0), net).collect() == []
+
+
+def test_nothing_to_learn_from(spark, scratch):
+    rows = [(i, t, None, "x", 1) for i, t in enumerate(["Some words.", "", None, "12"])]
+    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    unlabelled = spark.createDataFrame(rows, schema)
+    unlabelled.write.parquet(f"{scratch}/unlabelled/documents.parquet")
+    unlabelled.limit(0).write.parquet(f"{scratch}/empty/documents.parquet")
+    found = language_report(spark, f"{scratch}/unlabelled")
+    assert sorted((r.doc_id, r.lang_pred, r.score) for r in found.collect()) == [(i, UNDETERMINED, 0.0) for i in range(4)]
+    assert [r.doc_id for r in keep_known_languages(unlabelled).collect()] == [0]
+    empty = language_report(spark, f"{scratch}/empty")
+    assert empty.columns == ["doc_id", "held_out", "lang_pred", "score"] and empty.collect() == []

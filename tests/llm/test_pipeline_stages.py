@@ -29,8 +29,7 @@ def test_stages_on_odd_rows(spark, small_dir):
     kept = []
     for name, stage in corpus_pipeline.STAGES:
         out = stage(spark, docs, small_dir)
-        empty = stage(spark, docs.limit(0), small_dir) if name != corpus_pipeline.STAGES[0][0] else None
-        assert empty is None or empty.collect() == []
+        assert stage(spark, docs.limit(0), small_dir).collect() == []
         if name != corpus_pipeline.STAGES[-1][0]:
             assert out.dtypes == docs.dtypes
         docs = spark.createDataFrame(out.collect(), out.schema)
@@ -46,3 +45,9 @@ def test_repeated_rows_leave_one(spark):
     df = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, "c d"), (None, None), (None, None), (2, None), (3, "")], "doc_id long, text string")
     found = sorted(((r.doc_id or 0, r.text) for r in drop_near_duplicates(df).collect()), key=str)
     assert found == sorted([(1, "a b"), (1, "c d"), (0, None), (2, None), (3, "")], key=str)
+
+
+def test_empty_tables_run_through(spark, small_dir, scratch):
+    for name in ("documents", "benchmark"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).collect() == []

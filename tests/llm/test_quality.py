@@ -5,7 +5,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from sidefx.llm.quality import TextClassifier, fit, judge_quality, train
+from sidefx.llm.quality import TextClassifier, fit, judge_quality, quality_report, train
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -42,3 +42,13 @@ def test_empty_table(spark):
     model = TextClassifier(np.zeros(1 << 12), 0.0, 0.0)
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert judge_quality(empty, model, F.col("source"), F.lit(None)).collect() == []
+
+
+def test_tables_without_rows_or_labels(spark, scratch):
+    docs = spark.createDataFrame([(1, "Some words.", "en", "a"), (2, None, None, None)], "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    for name, table in (("unlabelled", docs), ("empty", docs.limit(0))):
+        table.write.parquet(f"{scratch}/{name}/documents.parquet")
+        labels.write.parquet(f"{scratch}/{name}/labels.parquet")
+    assert {r.doc_id: round(r.score, 6) for r in quality_report(spark, f"{scratch}/unlabelled").collect()} == {1: 0.5, 2: 0.0}
+    assert quality_report(spark, f"{scratch}/empty").collect() == []
