@@ -9,12 +9,14 @@ wrong drug.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidefx.functions.text import clean_words
 
 MAX_WORDS = 3
+#: Typing errors between a spelling and a name that is suggested for it.
+MOST_EDITS = 2
 
 
 def leading_phrases(text: F.Column, max_words: int = MAX_WORDS) -> F.Column:
@@ -99,3 +101,47 @@ def drug_name_map(drugs: DataFrame, drug_names: DataFrame, decisions: DataFrame
         .where(F.col("drug_short_name").isNotNull())
         .select("drug_id", "drug_short_name")
     )
+
+
+def _segments(length: Column) -> tuple[Column, Column]:
+    """How many edits a name of `length` characters allows, and into how many segments it is cut: one more."""
+    edits = F.least(F.floor(length / 4).cast("int"), F.lit(MOST_EDITS))
+    return edits, edits + 1
+
+
+def suggest_drug_names(drugs: DataFrame, drug_names: DataFrame) -> DataFrame:
+    """Canonical names that are a few typing errors away from a product without one: spelling, rank, drug_short_name, distance.
+
+    The leading one, two or three words of a spelling are compared. Up to two
+    edits are allowed, and at most one for every four characters of the name.
+    A name is cut into one segment more than edits are allowed, so one segment is
+    unharmed and stands at most that many places from its own: only names that
+    share such a segment with the spelling are compared in full.
+    """
+    spelt = (
+        canonical_drug_names(drugs, drug_names)
+        .where("drug_short_name is null")
+        .select(clean_words("medicinalproduct").alias("spelling"))
+        .where("spelling <> ''")
+        .distinct()
+    )
+    names = drug_names.select(clean_words("drug_short_name").alias("name")).where("length(name) >= 4").distinct()
+    edits, parts = _segments(F.length("name"))
+    cut = names.select("name", F.length("name").alias("size"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), parts.alias("parts"))
+    start = F.floor(F.col("part") * F.col("size") / F.col("parts")).cast("int")
+    end = F.floor((F.col("part") + 1) * F.col("size") / F.col("parts")).cast("int")
+    keyed = cut.select("name", "size", "part", F.substring("name", start + 1, end - start).alias("segment"))
+
+    phrases = spelt.select("spelling", F.explode(leading_phrases(F.col("spelling"))).alias("phrase"))
+    near = F.sequence(F.greatest(F.length("phrase") - MOST_EDITS, F.lit(4)), F.length("phrase") + MOST_EDITS)
+    sized = phrases.where(F.length("phrase") >= 3).select("spelling", "phrase", F.explode(near).alias("size"))
+    _, parts = _segments(F.col("size"))
+    cut = sized.select("*", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), parts.alias("parts"))
+    moved = cut.select("*", F.explode(F.sequence(F.lit(-MOST_EDITS), F.lit(MOST_EDITS))).alias("shift"))
+    probes = moved.where(start + F.col("shift") >= 0).select("spelling", "phrase", "size", "part", F.substring("phrase", start + F.col("shift") + 1, end - start).alias("segment"))
+    pairs = probes.distinct().join(keyed, ["size", "part", "segment"]).select("spelling", "phrase", "name").distinct()
+    distance = F.levenshtein("phrase", "name")
+    close = pairs.withColumn("distance", distance).where(F.col("distance") <= _segments(F.length("name"))[0])
+    best = close.groupBy("spelling", "name").agg(F.min("distance").alias("distance"))
+    order = Window.partitionBy("spelling").orderBy("distance", "name")
+    return best.select("spelling", F.row_number().over(order).alias("rank"), F.col("name").alias("drug_short_name"), "distance")

@@ -7,9 +7,10 @@ that a patient taking the drug gets the effect.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidefx.config import DEFAULT_RATES, EXCLUDED_EFFECTS, INEFFECTIVE_EFFECT, RateConfig
@@ -106,26 +107,13 @@ def exposed_patient_counts(exposures: DataFrame, cohort: DataFrame | None = None
     return per_pair.select("indication", "drug_short_name").join(per_drug, "drug_short_name")
 
 
-def build_rates(inputs: RateInputs, config: RateConfig = DEFAULT_RATES, drug_map: DataFrame | None = None) -> RateBuild:
-    """All stages of the rate build, from base tables to the pruned rate table.
-
-    `drug_map` (drug_id, drug_short_name) may be given when already built.
-    """
-    if drug_map is None:
-        drug_map = drug_name_map(inputs.drugs, inputs.drug_names)
-    top = co.top_indications(inputs.indications, config.top_n)
-    drug_counts = co.drug_mention_counts(inputs.indications, drug_map, top)
-    supported = co.supported_drugs(drug_counts, config.support_above)
-    report_drugs = co.with_drug_counts(co.report_drug_pairs(inputs.patient_drugs, drug_map, inputs.reports))
-    cohort = co.select_cohort(report_drugs, config.drugs_below)
-    exposures = exposures_of(inputs.indications, drug_map, top, supported, cohort)
-    effects = report_effects(inputs.patient_side_effects, inputs.side_effects)
-    patient_counts = exposed_patient_counts(exposures, cohort, config.denominator)
+def rates_of(exposures: DataFrame, effects: DataFrame, top: DataFrame, patient_counts: DataFrame, min_prob: float) -> tuple[DataFrame, DataFrame]:
+    """(effect_counts, rates): reports naming each effect, and their shares from `min_prob` up."""
     effect_counts = exposed_effect_counts(exposures, effects)
     rates = (
         effect_counts.join(patient_counts, ["indication", "drug_short_name"])
         .withColumn("side_effect_prob", F.col("side_effect_count") / F.col("patient_count"))
-        .where(F.col("side_effect_prob") >= config.min_prob)
+        .where(F.col("side_effect_prob") >= min_prob)
         .join(F.broadcast(top.select("indication", "indication_single_term")), "indication")
         .select(
             "indication",
@@ -137,8 +125,69 @@ def build_rates(inputs: RateInputs, config: RateConfig = DEFAULT_RATES, drug_map
             "side_effect_prob",
         )
     )
+    return effect_counts, rates
+
+
+def build_rates(
+    inputs: RateInputs,
+    config: RateConfig = DEFAULT_RATES,
+    drug_map: DataFrame | None = None,
+    keep: Callable[[DataFrame, str], DataFrame] = lambda stage, name: stage,
+) -> RateBuild:
+    """All stages of the rate build, from base tables to the pruned rate table.
+
+    `drug_map` (drug_id, drug_short_name) may be given when already built. `keep`
+    may store a stage under its name and return it as read back, so that the
+    stages after it start from there.
+    """
+    if drug_map is None:
+        drug_map = drug_name_map(inputs.drugs, inputs.drug_names)
+    top = keep(co.top_indications(inputs.indications, config.top_n), "top_indications")
+    drug_counts = keep(co.drug_mention_counts(inputs.indications, drug_map, top), "drugs_by_indication")
+    supported = keep(co.supported_drugs(drug_counts, config.support_above), "supported_drugs")
+    report_drugs = keep(co.with_drug_counts(co.report_drug_pairs(inputs.patient_drugs, drug_map, inputs.reports)), "report_drug_pairs")
+    cohort = keep(co.select_cohort(report_drugs, config.drugs_below), "cohort")
+    exposures = keep(exposures_of(inputs.indications, drug_map, top, supported, cohort), "exposures")
+    effects = report_effects(inputs.patient_side_effects, inputs.side_effects)
+    patient_counts = exposed_patient_counts(exposures, cohort, config.denominator)
+    effect_counts, rates = rates_of(exposures, effects, top, patient_counts, config.min_prob)
     return RateBuild(
-        drug_map, top, drug_counts, supported, report_drugs, cohort, exposures, effects, patient_counts, effect_counts, rates
+        drug_map, top, drug_counts, supported, report_drugs, cohort, exposures, effects, patient_counts, effect_counts, keep(rates, "effect_rates")
+    )
+
+
+def ranking_backtest(build: RateBuild, reports: DataFrame, until: str, min_prob: float = DEFAULT_RATES.min_prob) -> DataFrame:
+    """Per indication, how well the ranking of drugs on reports received before `until` holds for later ones.
+
+    Both periods score drugs by the effect list of the early one. Drugs scored in
+    both are ranked in each; rank_correlation is Spearman's, 1 for equal rankings,
+    and late_rank is where the early favourite ends up.
+    """
+    dated = build.exposures.join(reports.select("patientid", "receivedate"), "patientid").where("receivedate is not null")
+
+    def rates(exposures: DataFrame) -> DataFrame:
+        return rates_of(exposures.drop("receivedate"), build.effects, build.top, exposed_patient_counts(exposures), min_prob)[1]
+
+    early = rates(dated.where(F.col("receivedate") < until))
+    choices = effect_choices(early)
+    old = default_rankings(early, choices).select("indication", "drug_short_name", F.col("score").alias("_early"))
+    new = default_rankings(rates(dated.where(F.col("receivedate") >= until)), choices).select("indication", "drug_short_name", F.col("score").alias("_late"))
+
+    def rank(score: str) -> Column:
+        return F.row_number().over(Window.partitionBy("indication").orderBy(rounded(score), "drug_short_name"))
+
+    both = old.join(new, ["indication", "drug_short_name"]).withColumns({"_e": rank("_early"), "_l": rank("_late")})
+    n = F.col("drugs")
+    return (
+        both.groupBy("indication")
+        .agg(
+            F.count(F.lit(1)).alias("drugs"),
+            F.sum(F.pow(F.col("_e") - F.col("_l"), 2)).alias("_s"),
+            F.min_by("drug_short_name", "_e").alias("early_best"),
+            F.min_by("_l", "_e").alias("late_rank"),
+        )
+        .where(n >= 2)
+        .select("indication", "drugs", (1 - 6 * F.col("_s") / (n * (n * n - 1))).alias("rank_correlation"), "early_best", "late_rank")
     )
 
 

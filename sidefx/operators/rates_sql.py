@@ -175,3 +175,36 @@ settled AS (
          CASE WHEN r.drug_id IS NULL THEN 'rule' ELSE 'curated' END AS source
   FROM canonical c LEFT JOIN ruled r USING (drug_id))
 SELECT *, drug_short_name IS DISTINCT FROM rule_name AS differs FROM settled"""
+
+# Compares every spelling with every name.
+SUGGESTED_DRUG_NAMES_SQL = _with(_CTE_DRUG_MAP) + r"""
+, spelt AS (
+  SELECT DISTINCT TRIM(REGEXP_REPLACE(UPPER(medicinalproduct), '[^\p{L}\p{N}]+', ' ', 'g')) AS spelling FROM canonical WHERE drug_short_name IS NULL),
+phrases AS (
+  SELECT spelling, ARRAY_TO_STRING(STRING_SPLIT(spelling, ' ')[1:k], ' ') AS phrase FROM spelt, RANGE(1, 4) t(k) WHERE spelling <> ''),
+close AS (
+  SELECT spelling, n.phrase AS drug_short_name, MIN(LEVENSHTEIN(p.phrase, n.phrase)) AS distance FROM phrases p, names n WHERE n.phrase <> '' GROUP BY 1, 2)
+SELECT spelling, CAST(ROW_NUMBER() OVER (PARTITION BY spelling ORDER BY distance, drug_short_name) AS INTEGER) AS rank, drug_short_name,
+       CAST(distance AS INTEGER) AS distance
+FROM close WHERE distance <= 2 AND 4 * distance <= LENGTH(drug_short_name)"""
+
+RANKING_BACKTEST_SQL = _with(_CTE_DRUG_MAP, _CTE_TOP, _CTE_SUPPORTED, _CTE_COHORT, _CTE_RATES) + r"""
+, dated AS (SELECT x.*, r.receivedate < DATE '2012-01-01' AS early FROM exposures x JOIN reports r USING (patientid) WHERE r.receivedate IS NOT NULL),
+pc AS (SELECT early, indication, drug_short_name, COUNT(*) AS n FROM dated GROUP BY 1, 2, 3),
+ec AS (SELECT early, indication, drug_short_name, side_effect, COUNT(*) AS c FROM dated JOIN effects USING (patientid) GROUP BY 1, 2, 3, 4),
+cut AS (SELECT * FROM ec JOIN pc USING (early, indication, drug_short_name) WHERE c / n >= 0.02),
+totals AS (
+  SELECT indication, side_effect, SUM(c / n) AS total FROM cut
+  WHERE early AND side_effect NOT IN ('DRUG INEFFECTIVE', 'COMPLETED SUICIDE', 'DRUG INTERACTION', 'DEPRESSION') GROUP BY 1, 2),
+choices AS (
+  SELECT indication, side_effect, ROW_NUMBER() OVER (PARTITION BY indication ORDER BY ROUND(total, 9) DESC, side_effect) AS r FROM totals QUALIFY r <= 15),
+scores AS (
+  SELECT early, indication, drug_short_name, ROUND(SUM(((20000 * c + n) // (2 * n)) / 10000.0 / r), 9) AS score
+  FROM cut JOIN choices USING (indication, side_effect) GROUP BY 1, 2, 3),
+both_ranks AS (
+  SELECT indication, drug_short_name, ROW_NUMBER() OVER (PARTITION BY indication ORDER BY a.score, drug_short_name) AS e,
+         ROW_NUMBER() OVER (PARTITION BY indication ORDER BY b.score, drug_short_name) AS l
+  FROM (SELECT * FROM scores WHERE early) a JOIN (SELECT * FROM scores WHERE NOT early) b USING (indication, drug_short_name))
+SELECT indication, COUNT(*) AS drugs, 1 - 6 * SUM((e - l) * (e - l)) / (COUNT(*) * (COUNT(*) * COUNT(*) - 1)) AS rank_correlation,
+       ARG_MIN(drug_short_name, e) AS early_best, CAST(ARG_MIN(l, e) AS INTEGER) AS late_rank
+FROM both_ranks GROUP BY 1 HAVING COUNT(*) >= 2"""

@@ -86,6 +86,46 @@ def signal_cases(signals: DataFrame, report_drugs: DataFrame, report_effects: Da
     )
 
 
+def reporting_surges(report_drugs: DataFrame, report_effects: DataFrame, reports: DataFrame, min_reports: int = 5) -> DataFrame:
+    """Months in which a pair was reported far more often than in the twelve months before.
+
+    expected is the mean of those months, and a surge exceeds it by more than
+    three times its square root, the spread of chance counts. The first year of
+    all reports has no full year before it and is left out. The inputs hold
+    reports naming both a drug and an effect.
+    """
+    month = F.trunc("receivedate", "month")
+    dated = report_drugs.join(reports.where("receivedate is not null").select("patientid", month.alias("month")), "patientid")
+    first = dated.agg(F.min("month")).scalar()
+    pair = ["drug_short_name", "side_effect"]
+    counts = dated.join(report_effects, "patientid").groupBy(*pair, "month").agg(F.count(F.lit(1)).alias("reports"))
+    number = F.year("month") * 12 + F.month("month")
+    # One row per pair and month, so the window is bounded by time.
+    year = Window.partitionBy(*pair).orderBy("_m").rangeBetween(-12, -1)
+    expected = F.coalesce(F.sum("reports").over(year), F.lit(0)) / 12
+    return (
+        counts.withColumn("_m", number)
+        .withColumn("expected", expected)
+        .where((F.col("reports") >= min_reports) & (F.col("reports") > F.col("expected") + 3 * F.sqrt("expected")) & (F.col("month") >= F.add_months(first, 12)))
+        .select(*pair, "month", "reports", "expected", F.when(F.col("expected") > 0, F.col("reports") / F.col("expected")).alias("ratio"))
+    )
+
+
+def class_effects(signals: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per drug class and effect, which of the class's drugs signal, and whether that is an effect of the class.
+
+    `classes` are distinct (pharm_class, drug_short_name) of reported drugs. An
+    effect is the class's if at least two drugs and half of the class signal for it.
+    """
+    sizes = classes.groupBy("pharm_class").agg(F.count(F.lit(1)).alias("drugs"))
+    found = signals.where("signal").select("drug_short_name", "side_effect").join(classes, "drug_short_name")
+    named = found.groupBy("pharm_class", "side_effect").agg(F.array_sort(F.collect_set("drug_short_name")).alias("signal_drugs"))
+    n = F.size("signal_drugs")
+    return named.join(sizes, "pharm_class").select(
+        "pharm_class", "side_effect", "drugs", "signal_drugs", (n / F.col("drugs")).alias("share"), ((n >= 2) & (2 * n >= F.col("drugs"))).alias("class_effect")
+    )
+
+
 def ror_signals(counts: DataFrame, min_a: int = 3, z: float = 1.96) -> DataFrame:
     """Reporting odds ratio with a 95% interval; signal when the lower bound exceeds 1."""
     a, b, c, d = _d("a"), _d("b"), _d("c"), _d("d")

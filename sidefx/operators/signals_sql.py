@@ -144,13 +144,14 @@ SELECT s.drug_short_name, s.side_effect, patientid, r.safetyreportid, r.received
        LIST_FILTER(l.drugs, lambda x: x <> s.drug_short_name) AS other_drugs
 FROM s JOIN ud USING (drug_short_name) JOIN ue USING (patientid, side_effect) JOIN lists l USING (patientid) JOIN reports r USING (patientid)"""
 
-# Each case by its latest versions only, among stored reports and among all records.
-SIGNAL_CHANGES_SQL = _with(_CTE_DRUG_MAP, _CTE_REPORT_DRUGS, _CTE_REPORT_EFFECTS) + r"""
-, raw AS (SELECT *, ROW_NUMBER() OVER () AS rid FROM (SELECT DISTINCT * FROM raw_reports)),
+# Stored and landed records by case, with the drugs and effects that each names.
+_CTE_RECORDS = r"""
+raw AS (SELECT *, ROW_NUMBER() OVER () AS rid FROM (SELECT DISTINCT * FROM raw_reports)),
 records AS (
-  SELECT 's' || patientid AS rid, COALESCE('i' || safetyreportid, 'p' || patientid) AS case_id, receivedate AS received, TRUE AS stored FROM reports
+  SELECT 's' || patientid AS rid, COALESCE('i' || safetyreportid, 'p' || patientid) AS case_id, receivedate AS received, TRUE AS stored, safetyreportid, death FROM reports
   UNION ALL
-  SELECT 'r' || rid, 'i' || safetyreportid, CASE WHEN regexp_full_match(receivedate, '[0-9]{8}') THEN TRY_STRPTIME(receivedate, '%Y%m%d')::DATE END, FALSE FROM raw),
+  SELECT 'r' || rid, 'i' || safetyreportid, CASE WHEN regexp_full_match(receivedate, '[0-9]{8}') THEN TRY_STRPTIME(receivedate, '%Y%m%d')::DATE END, FALSE,
+         safetyreportid, TRY_CAST(seriousnessdeath AS INTEGER) FROM raw),
 raw_drugs AS (
   SELECT rid, STRING_SPLIT(TRIM(REGEXP_REPLACE(UPPER(d.medicinalproduct), '[^\p{L}\p{N}]+', ' ', 'g')), ' ') AS w
   FROM (SELECT rid, UNNEST(patient.drug) AS d FROM raw) WHERE d.medicinalproduct IS NOT NULL),
@@ -163,8 +164,11 @@ drug_rows AS (
 effect_rows AS (
   SELECT 's' || patientid AS rid, side_effect FROM report_effects
   UNION ALL
-  SELECT 'r' || rid, NULLIF(UPPER(TRIM(e.reactionmeddrapt)), '') FROM (SELECT rid, UNNEST(patient.reaction) AS e FROM raw)),
-sides AS (SELECT 'before' AS side UNION ALL SELECT 'after'),
+  SELECT 'r' || rid, NULLIF(UPPER(TRIM(e.reactionmeddrapt)), '') FROM (SELECT rid, UNNEST(patient.reaction) AS e FROM raw))"""
+
+# Each case by its latest versions only, among stored reports and among all records.
+SIGNAL_CHANGES_SQL = _with(_CTE_DRUG_MAP, _CTE_REPORT_DRUGS, _CTE_REPORT_EFFECTS, _CTE_RECORDS) + r"""
+, sides AS (SELECT 'before' AS side UNION ALL SELECT 'after'),
 latest AS (
   SELECT side, rid, case_id FROM sides, records WHERE side = 'after' OR stored
   QUALIFY RANK() OVER (PARTITION BY side, case_id ORDER BY received DESC NULLS LAST) = 1),
@@ -189,3 +193,42 @@ SELECT COALESCE(x.drug_short_name, y.drug_short_name) AS drug_short_name, COALES
        COALESCE(x.a, 0) AS a_before, x.prr AS prr_before, COALESCE(y.a, 0) AS a_after, y.prr AS prr_after
 FROM x FULL JOIN y ON x.drug_short_name = y.drug_short_name AND x.side_effect = y.side_effect
 WHERE COALESCE(x.signal, FALSE) OR COALESCE(y.signal, FALSE)"""
+
+_ADDED = "LIST_SORT(LIST_FILTER({a}, lambda x: NOT LIST_CONTAINS({b}, x)))"
+
+CASE_REVISIONS_SQL = _with(_CTE_DRUG_MAP, _CTE_REPORT_DRUGS, _CTE_REPORT_EFFECTS, _CTE_RECORDS) + r"""
+, v AS (
+  SELECT r.safetyreportid, r.received, COALESCE(BOOL_OR(r.death = 1), FALSE) AS death,
+         COALESCE(LIST(DISTINCT d.drug_short_name) FILTER (WHERE d.drug_short_name <> ''), []) AS drugs,
+         COALESCE(LIST(DISTINCT e.side_effect) FILTER (WHERE e.side_effect IS NOT NULL), []) AS effects
+  FROM records r LEFT JOIN drug_rows d USING (rid) LEFT JOIN effect_rows e USING (rid)
+  WHERE r.safetyreportid IS NOT NULL GROUP BY 1, 2),
+s AS (
+  SELECT *, LAG(drugs) OVER w AS old_drugs, LAG(effects) OVER w AS old_effects, LAG(death) OVER w AS old_death, LAG(received) OVER w AS previous_receivedate
+  FROM v WINDOW w AS (PARTITION BY safetyreportid ORDER BY received NULLS FIRST))
+SELECT safetyreportid, received AS receivedate, previous_receivedate,
+       """ + _ADDED.format(a="drugs", b="old_drugs") + " AS added_drugs, " + _ADDED.format(a="old_drugs", b="drugs") + r""" AS removed_drugs,
+       """ + _ADDED.format(a="effects", b="old_effects") + " AS added_effects, " + _ADDED.format(a="old_effects", b="effects") + r""" AS removed_effects,
+       death AND NOT old_death AS death_added
+FROM s WHERE old_drugs IS NOT NULL"""
+
+REPORTING_SURGES_SQL = _BASE + r"""
+, dated AS (SELECT patientid, DATE_TRUNC('month', receivedate)::DATE AS month FROM reports JOIN uni USING (patientid) WHERE receivedate IS NOT NULL),
+m AS (SELECT drug_short_name, side_effect, month, COUNT(*) AS reports FROM ud JOIN ue USING (patientid) JOIN dated USING (patientid) GROUP BY 1, 2, 3),
+e AS (
+  SELECT a.*, (SELECT COALESCE(SUM(b.reports), 0) FROM m b WHERE b.drug_short_name = a.drug_short_name AND b.side_effect = a.side_effect
+               AND b.month < a.month AND b.month >= a.month - INTERVAL 12 MONTH) / 12 AS expected FROM m a WHERE a.reports >= 5)
+SELECT drug_short_name, side_effect, month, reports, expected, CASE WHEN expected > 0 THEN reports / expected END AS ratio
+FROM e WHERE reports > expected + 3 * SQRT(expected) AND month >= (SELECT MIN(month) FROM dated) + INTERVAL 12 MONTH"""
+
+CLASS_EFFECTS_SQL = PRR_SIGNALS_SQL.replace("\nSELECT *, COALESCE(", "\n, sig AS (SELECT *, COALESCE(") + r""")
+, classes AS (
+  SELECT DISTINCT UPPER(TRIM(d.pharm_class_cs)) AS pharm_class, m.drug_short_name
+  FROM drugs d JOIN drug_map m USING (drug_id) WHERE TRIM(d.pharm_class_cs) <> '' AND m.drug_short_name IN (SELECT drug_short_name FROM ud)),
+n AS (SELECT pharm_class, COUNT(*) AS drugs FROM classes GROUP BY 1),
+f AS (
+  SELECT pharm_class, side_effect, LIST(drug_short_name ORDER BY drug_short_name) AS signal_drugs
+  FROM sig JOIN classes USING (drug_short_name) WHERE signal GROUP BY 1, 2)
+SELECT pharm_class, side_effect, drugs, signal_drugs, LEN(signal_drugs) / drugs AS share,
+       LEN(signal_drugs) >= 2 AND 2 * LEN(signal_drugs) >= drugs AS class_effect
+FROM f JOIN n USING (pharm_class)"""

@@ -10,8 +10,9 @@ the cases it touches.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidefx.functions.text import norm
@@ -20,6 +21,8 @@ from sidefx.operators.names import canonical_drug_names
 from sidefx.operators.signals import prr_columns
 
 TOTALS = ["kind", "drug_short_name", "side_effect"]
+#: Stands for the receive date of undated records, which are the oldest.
+UNDATED = "0001-01-01"
 
 
 def record_drugs_and_effects(records: DataFrame, drug_names: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +90,7 @@ class CaseRecords:
     def of(cls, reports: DataFrame, drugs: DataFrame, effects: DataFrame) -> CaseRecords:
         """A case is a safetyreportid; a report without one is a case of its own. A missing date is the oldest."""
         case = F.coalesce(F.concat(F.lit("id "), "safetyreportid"), F.concat(F.lit("report "), F.col("patientid").cast("string")))
-        received = F.coalesce("receivedate", F.lit("0001-01-01").cast("date"))
+        received = F.coalesce("receivedate", F.lit(UNDATED).cast("date"))
         return cls(reports.select("patientid", case.alias("case"), received.alias("received")), drugs, effects)
 
     def newest(self) -> DataFrame:
@@ -101,6 +104,43 @@ class CaseRecords:
         return drugs, self.effects.join(current, "patientid").select("case", "side_effect").distinct()
 
 
+def case_revisions(sides: list[tuple[CaseRecords, DataFrame]]) -> DataFrame:
+    """What each later version of a case adds and withdraws.
+
+    `sides` are records, each with its reports (patientid, safetyreportid,
+    death). All records of a case with the same date form one version; versions
+    are compared with the one before, the undated one being the first. Reports
+    without a safetyreportid have no versions.
+    """
+    version = ["safetyreportid", "received"]
+
+    def named(records: CaseRecords, reports: DataFrame) -> tuple[DataFrame, ...]:
+        dated = records.versions.join(reports.where("safetyreportid is not null").select("patientid", "safetyreportid", "death"), "patientid")
+        rows = dated.select("patientid", *version)
+        return dated.select(*version, "death"), rows.join(records.drugs, "patientid").drop("patientid"), rows.join(records.effects, "patientid").drop("patientid")
+
+    versions, drugs, effects = (reduce(DataFrame.unionByName, parts) for parts in zip(*[named(*s) for s in sides], strict=True))
+    # Names are a vocabulary, so a version's lists are bounded however many records it has.
+    listed = (
+        versions.groupBy(*version).agg(F.coalesce(F.max(F.col("death") == 1), F.lit(False)).alias("death"))
+        .join(drugs.groupBy(*version).agg(F.array_sort(F.collect_set("drug_short_name")).alias("drugs")), version, "left")
+        .join(effects.groupBy(*version).agg(F.array_sort(F.collect_set("side_effect")).alias("effects")), version, "left")
+    )
+    none = F.array().cast("array<string>")
+    now = F.struct("received", F.coalesce("drugs", none).alias("drugs"), F.coalesce("effects", none).alias("effects"), "death")
+    steps = listed.select("safetyreportid", now.alias("now")).withColumn("old", F.lag("now").over(Window.partitionBy("safetyreportid").orderBy("now.received")))
+    changes = [
+        F.array_except(f"{a}.{names}", f"{b}.{names}").alias(f"{change}_{names}") for names in ("drugs", "effects") for change, a, b in (("added", "now", "old"), ("removed", "old", "now"))
+    ]
+    return steps.where("old is not null").select(
+        "safetyreportid",
+        F.col("now.received").alias("receivedate"),
+        F.nullif(F.col("old.received"), F.lit(UNDATED).cast("date")).alias("previous_receivedate"),
+        *changes,
+        (F.col("now.death") & ~F.col("old.death")).alias("death_added"),
+    )
+
+
 def replaced_totals(stored: CaseRecords, landed: CaseRecords, before: tuple[DataFrame, DataFrame]) -> DataFrame:
     """What landing changes in the totals: the cases it touches lose their old counts and get new ones.
 

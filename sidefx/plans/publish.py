@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sidefx.config import DEFAULT_RATES, RateConfig
 from sidefx.operators import rates as rt
 from sidefx.sources.csv_files import read_csv, write_csv
 from sidefx.sources.schemas import DRUGS
@@ -24,20 +25,21 @@ def stored(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_rate_build(build: rt.RateBuild, out_dir: str, mode: str = "errorifexists") -> None:
-    """Store the rate table partitioned by indication and the intermediate tables.
+def build_stored_rates(inputs: rt.RateInputs, out_dir: str, config: RateConfig = DEFAULT_RATES, drug_map: DataFrame | None = None) -> rt.RateBuild:
+    """Build the rates stage by stage: each is stored as a table and read back for the next ones.
 
-    The report-drug pairs are range-partitioned and sorted by patientid, so
-    later joins on the report read them in order.
+    The rate table is partitioned by indication. A failed run can be looked into
+    at the last stage it has stored.
     """
     d = out_dir.rstrip("/")
-    write_table(build.top, f"{d}/top_indications", mode)
-    write_table(build.drug_counts, f"{d}/drugs_by_indication", mode)
-    write_table(build.supported, f"{d}/supported_drugs", mode)
-    write_report_drugs(build.report_drugs, d, mode)
-    write_table(build.cohort, f"{d}/cohort", mode)
-    # One task per indication keeps each indication in few files.
-    write_table(build.rates.repartition("indication"), f"{d}/effect_rates", mode, ["indication"])
+
+    def keep(stage: DataFrame, name: str) -> DataFrame:
+        if name == "effect_rates":
+            # Few files per indication; those of a large one are split.
+            return stored(stage.hint("rebalance", F.col("indication")), f"{d}/{name}", ["indication"])
+        return stored(stage, f"{d}/{name}")
+
+    return rt.build_rates(inputs, config, drug_map, keep)
 
 
 def write_report_drugs(report_drugs: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:

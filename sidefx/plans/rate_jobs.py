@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from sidefx.config import DEFAULT_RATES, DEFAULT_SERVE
 from sidefx.operators import cohort as co
 from sidefx.operators import rates as rt
-from sidefx.operators.names import canonical_drug_names as _canonical, drug_name_map, settled_drug_names
+from sidefx.operators.names import canonical_drug_names as _canonical, drug_name_map, settled_drug_names, suggest_drug_names as _suggest
 from sidefx.plans import common
 from sidefx.plans.publish import csv_roundtrip as _roundtrip
 from sidefx.plans.publish import (
+    build_stored_rates,
     read_rate_documents,
     stored,
     write_drug_name_map,
-    write_rate_build,
     write_rate_documents,
     write_report_drugs,
 )
@@ -43,6 +43,12 @@ def apply_name_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored(settled_drug_names(t.drugs, t.drug_names, t.name_decisions), f"{new_work_dir(spark, 'settled-names')}/drug_name_map")
 
 
+def suggest_drug_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Canonical names that products without one may be misspellings of."""
+    t = ReportTables(spark, base_dir)
+    return _suggest(t.drugs, t.drug_names)
+
+
 def top_indications(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 39 most stated known indications with their slugs, stored as a table."""
     t = ReportTables(spark, base_dir)
@@ -75,10 +81,15 @@ def build_effect_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The rates are stored by indication, with every intermediate table beside them.
     """
-    build = _build(spark, base_dir)[1]
-    work = new_work_dir(spark, "rates")
-    write_rate_build(build, work)
-    return spark.read.schema(build.rates.schema).parquet(f"{work}/effect_rates").select(*build.rates.columns)
+    t = ReportTables(spark, base_dir)
+    return build_stored_rates(rt.RateInputs.from_tables(t), new_work_dir(spark, "rates"), drug_map=common.drug_map(t)).rates
+
+
+def ranking_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether drug rankings built on reports before 2012 hold for later ones."""
+    inputs, build = _build(spark, base_dir)
+    build.exposures, build.effects = cut_lineage(build.exposures), cut_lineage(build.effects)
+    return rt.ranking_backtest(build, inputs.reports, "2012-01-01")
 
 
 def effect_choices(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sidefx.config import DEFAULT_RATES, DEFAULT_SERVE
+from sidefx.config import DEFAULT_SERVE
 from sidefx.operators import ingest as ig
 from sidefx.operators import ledger as ld
 from sidefx.operators import rates as rt
 from sidefx.plans.loading import load_records
 from sidefx.operators.names import canonical_drug_names
-from sidefx.plans.publish import write_drug_name_map, write_rate_build, write_rate_documents, write_table
+from sidefx.plans.publish import build_stored_rates, write_drug_name_map, write_rate_documents, write_table
 from sidefx.session import new_work_dir
 from sidefx.sources.layered import LayeredTables
 from sidefx.sources.storage import compact_table, read_or_empty
@@ -37,11 +37,9 @@ def refresh(spark: SparkSession, stored_dir: str, raw: DataFrame, ledger_path: s
     load_records(spark, raw.join(pending, "source_url", "left_semi"), new_rows_dir, ledger_path, stored_dir=stored_dir)
     compact_table(spark, ledger_path, INGEST_LEDGER)
     tables = LayeredTables(spark, [stored_dir, new_rows_dir])
-    build = rt.build_rates(rt.RateInputs.from_tables(tables), DEFAULT_RATES)
     d = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     write_drug_name_map(canonical_drug_names(tables.drugs, tables.drug_names), f"{d}/names")
-    write_rate_build(build, f"{d}/build")
-    rates = spark.read.parquet(f"{d}/build/effect_rates")
+    rates = build_stored_rates(rt.RateInputs.from_tables(tables), f"{d}/build").rates
     choices = rt.effect_choices(rates, DEFAULT_SERVE.effect_choices)
     write_table(choices, f"{d}/effect_choices")
     rankings = rt.default_rankings(rates, spark.read.parquet(f"{d}/effect_choices"))

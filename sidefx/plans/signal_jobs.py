@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sidefx.functions.text import norm
 from sidefx.operators import cooccurrence as cc
 from sidefx.operators import ingest as ig
 from sidefx.operators import signals as sg
@@ -47,14 +48,43 @@ def signal_case_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     return sg.signal_cases(signals, drugs, effects, t.reports)
 
 
+def _landed(t: ReportTables) -> tuple[tt.CaseRecords, DataFrame]:
+    """Landed records by case, and their typed reports."""
+    records = cut_lineage(ig.distinct_records(t.raw_reports))
+    reports = ig.flatten_reports(records)
+    return tt.CaseRecords.of(reports, *tt.record_drugs_and_effects(records, t.drug_names)), reports
+
+
+def case_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each new version of a stored or landed case changed."""
+    t = ReportTables(spark, base_dir)
+    stored = tt.CaseRecords.of(t.reports, common.report_drugs(t), common.report_effects(t))
+    return tt.case_revisions([(stored, t.reports), _landed(t)])
+
+
+def reporting_surges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months in which a drug and effect pair was reported far more often than in the year before."""
+    t = ReportTables(spark, base_dir)
+    return sg.reporting_surges(*_universe(t), t.reports)
+
+
+def class_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Side effects shared by drug classes, by the signals of their drugs."""
+    t = ReportTables(spark, base_dir)
+    drugs, effects = _universe(t)
+    signals = sg.prr_signals(sg.drug_event_counts(drugs, effects, in_universe=True))
+    named = t.drugs.select("drug_id", norm("pharm_class_cs").alias("pharm_class")).where("pharm_class is not null").join(common.drug_map(t), "drug_id")
+    classes = named.select("pharm_class", "drug_short_name").distinct().join(drugs.select("drug_short_name").distinct(), "drug_short_name", "left_semi")
+    return sg.class_effects(signals, cut_lineage(classes))
+
+
 def signal_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Signals that appear, stay or lapse once landed records join the stored reports."""
     t = ReportTables(spark, base_dir)
     stored = tt.CaseRecords.of(t.reports, common.report_drugs(t), common.report_effects(t))
     drugs, effects = stored.named_by(stored.newest())
     before = cut_lineage(drugs), cut_lineage(effects)
-    records = cut_lineage(ig.distinct_records(t.raw_reports))
-    landed = tt.CaseRecords.of(ig.flatten_reports(records), *tt.record_drugs_and_effects(records, t.drug_names))
+    landed, _ = _landed(t)
     totals = cut_lineage(tt.count_totals(*before, case="case"))
     return tt.signal_changes(totals, cut_lineage(tt.replaced_totals(stored, landed, before)))
 
