@@ -19,6 +19,8 @@ from sidefx.session import cut_lineage
 BINS = 4_096
 #: A median is found when the range around it holds less than this share of a shard's bytes.
 TOLERANCE = 0.001
+#: Rows that agree in every dimension are parted only if they hold more than this share of a shard's bytes.
+WHOLE_GROUP = 0.02
 #: Rows numbered in one task.
 SLOT_ROWS = 50_000
 _TOP = 2**32 - 1
@@ -47,7 +49,9 @@ class _Node:
         share = self.total / self.shards
         goal = self.total * self.left / self.shards
         self.before, self.low, self.high = before, start, stop
-        if weight <= TOLERANCE * share or start == stop and len(self.fixed) + 1 == len(self.keys):
+        level = len(self.fixed) + 1
+        group = start == stop and level == len(self.keys) - 2 and weight <= WHOLE_GROUP * share
+        if group or weight <= TOLERANCE * share or start == stop and level == len(self.keys):
             self.low = start if goal - before <= before + weight - goal else stop + 1
             self.done = True
         elif start == stop:
@@ -127,8 +131,8 @@ def deal_into_shards(rows: DataFrame, shards: int, dimensions: list[str], id: st
 
     `dimensions` name columns of whole numbers from 0 to 2**32 - 1 without
     nulls. The shards' sums of `size` are near equal. Rows that agree in every
-    dimension stay together unless their bytes alone would tip the balance; then
-    hash of the id parts them. Ids may be null or repeated; every row gets its
+    dimension stay together, unless they hold more than `WHOLE_GROUP` of a shard's
+    bytes; then a hash of the id parts them. Ids may be null or repeated; every row gets its
     own slot. Columns named shard or slot are replaced.
     """
     count = len(dimensions)

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from sidefx.llm.sharding import deal_into_shards
+from sidefx.llm.sharding import deal_into_shards, document_shards
 
 
 def dealt(spark, rows, shards):
@@ -36,7 +36,7 @@ def test_equal_rows_stay_together(spark):
     homes = defaultdict(set)
     for r in dealt(spark, rows, 5):
         homes[r.group].add(r.shard)
-    assert sum(len(s) > 1 for s in homes.values()) <= 4
+    assert all(len(s) == 1 for s in homes.values())
 
 
 def test_few_rows(spark):
@@ -50,3 +50,13 @@ def test_rows_without_an_id_and_repeated_rows_all_stay(spark):
     found = dealt(spark, rows, 3)
     assert len(found) == 1500 and len({(r.shard, r.slot) for r in found}) == 1500
     assert max(sum(r.shard == k for r in found) for k in range(3)) <= 505
+
+
+def test_equal_texts_stay_together(spark, data_dir):
+    """Groups are split only if they hold more than a fiftieth of a shard."""
+    found = document_shards(spark, f"{data_dir}/sf0.1")
+    groups = found.groupBy("text_crc32", "size").agg(F.countDistinct("shard").alias("shards"), F.sum("size").alias("bytes")).where("shards > 1").collect()
+    sizes = [r.bytes for r in found.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    mean = sum(sizes) / len(sizes)
+    assert len(sizes) == 24 and 0.98 * mean < min(sizes) and max(sizes) < 1.02 * mean
+    assert all(g.bytes > 0.02 * mean for g in groups)
