@@ -51,9 +51,14 @@ def new_terms(terms: DataFrame) -> DataFrame:
 
 
 def with_assigned_ids(bridge: DataFrame, assigned: DataFrame, id: str) -> DataFrame:
-    """Bridge rows that point at assigned ids instead of content keys."""
+    """Bridge rows that point at assigned ids instead of content keys; `assigned` has every key of the bridge.
+
+    The planner takes exploded rows for a small part of their records and would
+    send them all through the driver in an inner join. A left join can only
+    send the ids.
+    """
     ids = assigned.select(F.col("content_key").alias(id), "id")
-    return bridge.join(ids, id).withColumn(id, F.col("id")).select(*bridge.columns)
+    return bridge.join(ids, id, "left").withColumn(id, F.col("id")).select(*bridge.columns)
 
 
 def assigned_labels(products: DataFrame, terms: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -247,3 +248,17 @@ def test_a_batch_writes_only_its_own_urls(spark, scratch):
     assert not compact_table(spark, path, sc.INGEST_LEDGER)
     assert compact_table(spark, path, sc.INGEST_LEDGER, most_files=2)
     assert spark.read.parquet(path).count() == 9
+
+
+@pytest.mark.parametrize("table,id", [("drugs", "drug_id")])
+def test_bridge_rows_are_never_sent_whole_to_get_their_ids(spark, table, id):
+    from sidefx.operators import registry as rg
+
+    # The planner takes these rows for few, and the ids, which come from a join, for many.
+    bridge = spark.range(40).select(F.col("id").alias("patientid"), (F.col("id") % 4).alias(id))
+    keys = spark.range(4).select(F.col("id").alias("content_key"))
+    ids = keys.crossJoin(spark.range(1_000_000).where("id = 7").select((F.col("id") * 10).alias("id")))
+    found = rg.with_assigned_ids(bridge, ids, id)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("HashJoin.*BuildLeft", plan), table
+    assert sorted(map(tuple, found.distinct().collect())) == [(i, 70) for i in range(40)]
