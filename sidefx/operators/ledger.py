@@ -53,10 +53,13 @@ def newly_entered(ledger: DataFrame, landed_urls: DataFrame) -> DataFrame:
     """One ledger row for each landed URL that no row marks entered yet.
 
     Appended to the ledger, they mark the URLs entered: a URL counts as entered
-    when any of its rows says so. Only the batch's own URLs are written.
+    when any of its rows says so. Only the batch's own URLs are written. Both
+    sides are grouped by URL, so that the ledger never goes to one place.
     """
-    urls = landed_urls.select(F.col("source_url").alias("queryurl")).distinct()
-    fresh = urls.join(ledger.where("results_entered = 1").select("queryurl"), "queryurl", "left_anti")
+    landed = landed_urls.select(F.col("source_url").alias("queryurl"), F.lit(False).alias("_entered"))
+    entered = ledger.where("results_entered = 1 and queryurl is not null").select("queryurl", F.lit(True).alias("_entered"))
+    sides = landed.unionByName(entered).groupBy("queryurl").agg(F.max("_entered").alias("_entered"))
+    fresh = sides.where(~F.col("_entered")).select("queryurl")
     return fresh.select(new_ids(["queryurl"], highest_id(ledger, "queryid")).alias("queryid"), "queryurl", F.lit(1).cast("int").alias("results_entered"))
 
 

@@ -262,3 +262,10 @@ def test_bridge_rows_are_never_sent_whole_to_get_their_ids(spark, table, id):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not re.search("HashJoin.*BuildLeft", plan), table
     assert sorted(map(tuple, found.distinct().collect())) == [(i, 70) for i in range(40)]
+
+
+def test_the_ledger_is_not_sent_whole_to_find_new_urls(spark):
+    ledger = spark.createDataFrame([(1, "a", 1), (2, None, 1)], sc.INGEST_LEDGER)
+    added = ld.newly_entered(ledger, spark.createDataFrame([("a",), ("b",), (None,)], "source_url string"))
+    assert "Join" not in added._jdf.queryExecution().executedPlan().toString()
+    assert {r.queryurl for r in added.collect()} == {"b", None}
