@@ -36,6 +36,7 @@ def load_records(
     # A record without a landing time is filed under the first day of the epoch.
     day = F.coalesce(utc_date("landed_at"), F.lit("1970-01-01").cast("date"))
     records = cut_lineage(ig.distinct_records(source).withColumn("landed_day", day))
+    days = cut_lineage(records.select("landed_day").distinct())
     d = database_dir.rstrip("/")
     known = LayeredTables(spark, [*([stored_dir] if stored_dir else []), d])
     # Products and terms go first: after a stop, the next run finds the ids that bridge rows already use.
@@ -44,11 +45,11 @@ def load_records(
     terms = cut_lineage(rg.term_ids(records, known.side_effects))
     rg.new_terms(terms).write.mode("append").parquet(f"{d}/side_effects.parquet")
     drugs, reasons, effects = (f(records, "landed_day") for f in (ig.bridge_drugs, ig.bridge_indications, ig.bridge_effects))
-    append_new_by_day(rg.with_assigned_ids(drugs, products, "drug_id"), f"{d}/patient_drugs.parquet", sc.PATIENT_DRUGS)
-    append_new_by_day(rg.with_assigned_ids(reasons, products, "drug_id"), f"{d}/indications.parquet", sc.INDICATIONS)
-    append_new_by_day(rg.with_assigned_ids(effects, terms, "side_effect_id"), f"{d}/patient_side_effects.parquet", sc.PATIENT_SIDE_EFFECTS)
+    append_new_by_day(rg.with_assigned_ids(drugs, products, "drug_id"), f"{d}/patient_drugs.parquet", sc.PATIENT_DRUGS, days=days)
+    append_new_by_day(rg.with_assigned_ids(reasons, products, "drug_id"), f"{d}/indications.parquet", sc.INDICATIONS, days=days)
+    append_new_by_day(rg.with_assigned_ids(effects, terms, "side_effect_id"), f"{d}/patient_side_effects.parquet", sc.PATIENT_SIDE_EFFECTS, days=days)
     # Reports go last: a report row means its bridge rows are in place.
-    append_new_by_day(ig.flatten_reports(records, "landed_day"), f"{d}/reports.parquet", sc.REPORTS)
+    append_new_by_day(ig.flatten_reports(records, "landed_day"), f"{d}/reports.parquet", sc.REPORTS, days=days)
     ledger = read_or_empty(spark, ledger_path, sc.INGEST_LEDGER)
     cut_lineage(ld.newly_entered(ledger, records)).write.mode("append").parquet(ledger_path)
     return ig.record_sizes(records).withColumn("results_entered", F.lit(1).cast("int"))

@@ -58,18 +58,20 @@ def append_new(df: DataFrame, path: str, key: str, schema: str) -> None:
     df.join(existing, key, "left_anti").write.mode("append").parquet(path)
 
 
-def append_new_by_day(df: DataFrame, path: str, schema: str, day: str = "landed_day", key: str = "patientid") -> None:
+def append_new_by_day(
+    df: DataFrame, path: str, schema: str, day: str = "landed_day", key: str = "patientid", days: DataFrame | None = None
+) -> None:
     """Append the rows of `df` whose (day, key) the stored table does not hold yet.
 
     The table is partitioned by `day`. Equal landed records share their landing
     day, so only the partitions of the days in `df` can hold them: the stored
     keys are first semi-joined with those days, which lets dynamic partition
     pruning skip every other day, then the new rows are found by an anti join.
+    `days` may give the days of `df`, or more, where they are known already.
     """
     spark = df.sparkSession
     stored = read_or_empty(spark, path, f"{schema}, {day} DATE").select(day, key)
-    days = df.select(day).distinct()
-    recent = stored.join(days, day, "left_semi")
+    recent = stored.join(df.select(day).distinct() if days is None else days, day, "left_semi")
     df.join(recent, [day, key], "left_anti").write.mode("append").partitionBy(day).parquet(path)
 
 

@@ -269,3 +269,14 @@ def test_the_ledger_is_not_sent_whole_to_find_new_urls(spark):
     added = ld.newly_entered(ledger, spark.createDataFrame([("a",), ("b",), (None,)], "source_url string"))
     assert "Join" not in added._jdf.queryExecution().executedPlan().toString()
     assert {r.queryurl for r in added.collect()} == {"b", None}
+
+
+def test_known_days_spare_a_second_reading(spark, scratch):
+    from sidefx.sources.storage import append_new_by_day
+
+    rows = spark.createDataFrame([(1, "2014-07-01"), (2, "2014-07-02")], "patientid long, day string").select("patientid", F.to_date("day").alias("landed_day"))
+    read = spark.sparkContext.accumulator(0)
+    counted = spark.createDataFrame(rows.rdd.map(lambda r: read.add(1) or r), rows.schema)
+    for _ in range(2):
+        append_new_by_day(counted, f"{scratch}/rows", "patientid BIGINT", days=rows.select("landed_day").distinct())
+    assert read.value == 4 and spark.read.parquet(f"{scratch}/rows").count() == 2
