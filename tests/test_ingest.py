@@ -250,7 +250,7 @@ def test_a_batch_writes_only_its_own_urls(spark, scratch):
     assert spark.read.parquet(path).count() == 9
 
 
-@pytest.mark.parametrize("table,id", [("drugs", "drug_id")])
+@pytest.mark.parametrize("table,id", [("drugs", "drug_id"), ("side_effects", "side_effect_id")])
 def test_bridge_rows_are_never_sent_whole_to_get_their_ids(spark, table, id):
     from sidefx.operators import registry as rg
 
