@@ -9,6 +9,7 @@ from sidefx.operators import cooccurrence as cc
 from sidefx.operators import ingest as ig
 from sidefx.operators import signals as sg
 from sidefx.operators import totals as tt
+from sidefx.operators.effects import by_report
 from sidefx.plans import common
 from sidefx.session import cut_lineage
 from sidefx.sources.tables import ReportTables
@@ -19,10 +20,11 @@ def _universe(t: ReportTables) -> tuple[DataFrame, DataFrame]:
 
     Every screen reads these sets several times (pair counts, per-drug and
     per-effect counts, the universe size); writing them once to the checkpoint
-    folder is cheaper than deriving them again in each branch.
+    folder is cheaper than deriving them again in each branch. Stored rows have
+    lost their order by report, so they are dealt again for the joins to come.
     """
     drugs, effects = sg.universe(common.report_drugs(t), common.report_effects(t))
-    return cut_lineage(drugs), cut_lineage(effects)
+    return by_report(cut_lineage(drugs), t.report_tasks), by_report(cut_lineage(effects), t.report_tasks)
 
 
 def _counts(spark: SparkSession, base_dir: str) -> DataFrame:

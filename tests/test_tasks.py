@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from sidefx.plans import request_jobs
+import pytest
+
+from sidefx.plans import request_jobs, signal_jobs
 from sidefx.sources import tables
 
 from tests.conftest import canonical_rows
@@ -15,3 +17,15 @@ def test_requests_are_dealt_to_tasks_by_their_number(spark, small_dir, monkeypat
     tasks = -(-tables.ReportTables(spark, small_dir).effect_requests.count() // 9)
     assert f", {tasks}), REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
     assert whole and canonical_rows(dealt.collect()) == whole
+
+
+@pytest.mark.parametrize("job", ["drug_event_counts"])
+def test_reports_are_dealt_to_tasks_by_their_number(spark, small_dir, monkeypatch, job):
+    run = getattr(signal_jobs, job)
+    whole = canonical_rows(run(spark, small_dir).collect())
+    reports = tables.ReportTables(spark, small_dir).reports.count()
+    monkeypatch.setattr(tables, "REPORTS_A_TASK", reports // 7)
+    dealt = run(spark, small_dir)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert f", {-(-reports // (reports // 7))}), REPARTITION_BY_NUM" in plan
+    assert whole and canonical_rows(dealt.collect()) == whole
