@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from sidefx.plans import request_jobs, signal_jobs
@@ -29,3 +31,13 @@ def test_reports_are_dealt_to_tasks_by_their_number(spark, small_dir, monkeypatc
     plan = dealt._jdf.queryExecution().executedPlan().toString()
     assert f", {-(-reports // (reports // 7))}), REPARTITION_BY_NUM" in plan
     assert whole and canonical_rows(dealt.collect()) == whole
+
+
+@pytest.mark.parametrize("job", ["information_component"])
+def test_repeats_are_removed_within_a_tasks_own_reports(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr(tables, "REPORTS_A_TASK", 300)
+    # With nothing stored on the way, one plan shows the whole job.
+    monkeypatch.setattr(signal_jobs, "cut_lineage", lambda df: df)
+    plan = getattr(signal_jobs, job)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+    assert not re.search(r"hashpartitioning\(patientid#\d+L, (drug_short_name|side_effect)#", plan)
