@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from sidefx.plans import request_jobs, signal_jobs
+from sidefx.plans import report_jobs, request_jobs, signal_jobs
 from sidefx.sources import tables
 
 from tests.conftest import canonical_rows
@@ -33,11 +33,12 @@ def test_reports_are_dealt_to_tasks_by_their_number(spark, small_dir, monkeypatc
     assert whole and canonical_rows(dealt.collect()) == whole
 
 
-@pytest.mark.parametrize("job", ["information_component", "prr_signals", "reporting_surges", "ror_signals", "class_effects", "ebgm_signals", "first_signal_quarter", "signal_case_listing"])
+@pytest.mark.parametrize("job", ["information_component", "prr_signals", "reporting_surges", "ror_signals", "class_effects", "ebgm_signals", "first_signal_quarter", "signal_case_listing", "polypharmacy_profile"])
 def test_repeats_are_removed_within_a_tasks_own_reports(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(tables, "REPORTS_A_TASK", 300)
     # With nothing stored on the way, one plan shows the whole job.
     monkeypatch.setattr(signal_jobs, "cut_lineage", lambda df: df)
-    plan = getattr(signal_jobs, job)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    run = getattr(signal_jobs, job, None) or getattr(report_jobs, job)
+    plan = run(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
     assert not re.search(r"hashpartitioning\(patientid#\d+L, (drug_short_name|side_effect)#", plan)
