@@ -63,12 +63,14 @@ def interaction_signals(
     """Effects reported far more often with two drugs together than with either alone.
 
     `pairs` are co-occurring drug pairs (drug_a, drug_b). Counts use the reports
-    that name at least one drug and one effect.
+    that name at least one drug and one effect. Pairs are looked up in `pairs`
+    once they are counted: that leaves the rows of a report together until then,
+    and a pair that is not among them has few reports.
     """
     drugs, effects = (report_drugs, report_effects) if in_universe else universe(report_drugs, report_effects)
     pair_keys = pairs.select("drug_a", "drug_b")
-    on_report = drug_pairs_on_reports(drugs).join(pair_keys, ["drug_a", "drug_b"], "left_semi")
-    n_ab = on_report.groupBy("drug_a", "drug_b").agg(F.count(F.lit(1)).alias("n_ab"))
+    on_report = drug_pairs_on_reports(drugs)
+    n_ab = on_report.groupBy("drug_a", "drug_b").agg(F.count(F.lit(1)).alias("n_ab")).join(pair_keys, ["drug_a", "drug_b"], "left_semi")
     a_ab = (
         on_report.join(effects, "patientid")
         .groupBy("drug_a", "drug_b", "side_effect")

@@ -130,7 +130,7 @@ def interaction_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     t = ReportTables(spark, base_dir)
     rd = cut_lineage(common.report_drugs(t))
     drugs, effects = sg.universe(rd, common.report_effects(t))
-    drugs, effects = cut_lineage(drugs), cut_lineage(effects)
+    drugs, effects = by_report(cut_lineage(drugs), t.report_tasks), by_report(cut_lineage(effects), t.report_tasks)
     return cc.interaction_signals(drugs, effects, cc.drug_cooccurrence(rd, 5), in_universe=True)
 
 

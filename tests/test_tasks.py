@@ -21,7 +21,7 @@ def test_requests_are_dealt_to_tasks_by_their_number(spark, small_dir, monkeypat
     assert whole and canonical_rows(dealt.collect()) == whole
 
 
-@pytest.mark.parametrize("job", ["drug_event_counts"])
+@pytest.mark.parametrize("job", ["drug_event_counts", "interaction_signals"])
 def test_reports_are_dealt_to_tasks_by_their_number(spark, small_dir, monkeypatch, job):
     run = getattr(signal_jobs, job)
     whole = canonical_rows(run(spark, small_dir).collect())
