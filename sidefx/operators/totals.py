@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidefx.functions.text import norm
@@ -78,6 +78,11 @@ def tables_from_totals(totals: DataFrame) -> DataFrame:
     )
 
 
+def received_on() -> Column:
+    """The receive date of a report, or the oldest of all if it has none."""
+    return F.coalesce("receivedate", F.lit(UNDATED).cast("date"))
+
+
 @dataclass
 class CaseRecords:
     """Versions of cases: (patientid, case, received), and the drugs and effects that each patientid names."""
@@ -90,8 +95,7 @@ class CaseRecords:
     def of(cls, reports: DataFrame, drugs: DataFrame, effects: DataFrame) -> CaseRecords:
         """A case is a safetyreportid; a report without one is a case of its own. A missing date is the oldest."""
         case = F.coalesce(F.concat(F.lit("id "), "safetyreportid"), F.concat(F.lit("report "), F.col("patientid").cast("string")))
-        received = F.coalesce("receivedate", F.lit(UNDATED).cast("date"))
-        return cls(reports.select("patientid", case.alias("case"), received.alias("received")), drugs, effects)
+        return cls(reports.select("patientid", case.alias("case"), received_on().alias("received")), drugs, effects)
 
     def newest(self) -> DataFrame:
         """(case, received) of each case's latest version."""
@@ -108,14 +112,14 @@ def case_revisions(sides: list[tuple[CaseRecords, DataFrame]]) -> DataFrame:
     """What each later version of a case adds and withdraws.
 
     `sides` are records, each with its reports (patientid, safetyreportid,
-    death). All records of a case with the same date form one version; versions
+    receivedate, death). All records of a case with the same date form one version; versions
     are compared with the one before, the undated one being the first. Reports
     without a safetyreportid have no versions.
     """
     version = ["safetyreportid", "received"]
 
     def named(records: CaseRecords, reports: DataFrame) -> tuple[DataFrame, ...]:
-        dated = records.versions.join(reports.where("safetyreportid is not null").select("patientid", "safetyreportid", "death"), "patientid")
+        dated = reports.where("safetyreportid is not null").select("patientid", "safetyreportid", received_on().alias("received"), "death")
         rows = dated.select("patientid", *version)
         return dated.select(*version, "death"), rows.join(records.drugs, "patientid").drop("patientid"), rows.join(records.effects, "patientid").drop("patientid")
 

@@ -45,6 +45,20 @@ def test_landing_twice_changes_nothing(spark):
     assert _changes(spark, new + [(200 + i, *rest) for i, *rest in new]) == once
 
 
+def _joins(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+
+def test_revisions_join_reports_with_what_they_name_only(spark):
+    reports = spark.createDataFrame([(1, "c", dt.date(2014, 1, 1), 0), (2, "c", dt.date(2014, 1, 2), 1)], "patientid long, safetyreportid string, receivedate date, death int")
+    drugs = spark.createDataFrame([(1, "X"), (2, "Y")], "patientid long, drug_short_name string")
+    effects = spark.createDataFrame([(1, "RASH"), (2, "RASH")], "patientid long, side_effect string")
+    changes = tt.case_revisions([(tt.CaseRecords.of(reports, drugs, effects), reports)])
+    assert [tuple(r) for r in changes.collect()] == [("c", dt.date(2014, 1, 2), dt.date(2014, 1, 1), ["Y"], ["X"], [], [], True)]
+    # One with the drugs, one with the effects, and one each to put their lists together.
+    assert _joins(changes) == 4
+
+
 def test_a_pair_has_as_many_reports_as_it_counts(spark, data_dir):
     for folder in (f"{data_dir}/sf0.001", f"{data_dir}/odd"):
         listed = sj.signal_case_listing(spark, folder)
