@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidefx.functions.text import norm
+from sidefx.operators.effects import by_report
 from sidefx.operators.ingest import drug_key
 from sidefx.operators.names import canonical_drug_names
 from sidefx.operators.signals import prr_columns
+from sidefx.session import cut_lineage
 
 TOTALS = ["kind", "drug_short_name", "side_effect"]
 #: Stands for the receive date of undated records, which are the oldest.
@@ -46,18 +48,20 @@ def count_totals(drugs: DataFrame, effects: DataFrame, case: str = "patientid")
     """(kind, drug_short_name, side_effect, n): cases per 'pair', per 'drug', per 'effect' and in 'total'.
 
     Only cases naming both a drug and an effect count. The inputs hold each
-    (case, drug) and each (case, effect) once.
+    (case, drug) and each (case, effect) once. One drug and one effect of a case are
+    marked: among its pairs, those with the marked effect name each drug once, those
+    with the marked drug each effect, and one pair has both marks. So one join gives
+    all four counts.
     """
-    both = drugs.select(case).distinct().join(effects.select(case).distinct(), case)
-    d = drugs.join(both, case, "left_semi")
-    e = effects.join(both, case, "left_semi")
+    of_case = Window.partitionBy(case)
+    d = drugs.withColumn("_d", F.col("drug_short_name") == F.min("drug_short_name").over(of_case))
+    e = effects.withColumn("_e", F.col("side_effect") == F.min("side_effect").over(of_case))
+    marked = {"pair": F.lit(True), "drug": F.col("_e"), "effect": F.col("_d"), "total": F.col("_d") & F.col("_e")}
+    pairs = d.join(e, case).groupBy("drug_short_name", "side_effect").agg(*[F.count_if(mark).alias(kind) for kind, mark in marked.items()])
     none = F.lit(None).cast("string")
-    n = F.count(F.lit(1)).alias("n")
-    pairs = d.join(e, case).groupBy("drug_short_name", "side_effect").agg(n).select(F.lit("pair").alias("kind"), "drug_short_name", "side_effect", "n")
-    per_drug = d.groupBy("drug_short_name").agg(n).select(F.lit("drug").alias("kind"), "drug_short_name", none.alias("side_effect"), "n")
-    per_effect = e.groupBy("side_effect").agg(n).select(F.lit("effect").alias("kind"), none.alias("drug_short_name"), "side_effect", "n")
-    total = both.agg(n).select(F.lit("total").alias("kind"), none.alias("drug_short_name"), none.alias("side_effect"), "n")
-    return pairs.unionByName(per_drug).unionByName(per_effect).unionByName(total)
+    names = {"pair": ("drug_short_name", "side_effect"), "drug": ("drug_short_name", none), "effect": (none, "side_effect"), "total": (none, none)}
+    counts = [F.struct(F.lit(kind).alias("kind"), *[(F.col(x) if isinstance(x, str) else x).alias(c) for x, c in zip(names[kind], TOTALS[1:], strict=True)], F.col(kind).alias("n")) for kind in marked]
+    return pairs.select(F.inline(F.array(*counts))).where("n > 0").groupBy(*TOTALS).agg(F.sum("n").alias("n"))
 
 
 def tables_from_totals(totals: DataFrame) -> DataFrame:
@@ -101,11 +105,18 @@ class CaseRecords:
         """(case, received) of each case's latest version."""
         return self.versions.groupBy("case").agg(F.max("received").alias("received"))
 
-    def named_by(self, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The distinct drugs and effects that each case names in its `latest` versions (case, received)."""
-        current = self.versions.join(latest, ["case", "received"]).select("patientid", "case")
-        drugs = self.drugs.join(current, "patientid").select("case", "drug_short_name").distinct()
-        return drugs, self.effects.join(current, "patientid").select("case", "side_effect").distinct()
+    def named_by(self, latest: DataFrame, tasks: int = 1) -> tuple[DataFrame, DataFrame]:
+        """The distinct drugs and effects that each case names in its `latest` versions (case, received).
+
+        Further columns of `latest` are kept. More than one of `tasks` deals the rows
+        to so many tasks by case, so that counting them needs no other shuffle. What
+        reports name is stored before that, since it is read more than once.
+        """
+        case = [c for c in latest.columns if c != "received"]
+        current = cut_lineage(self.versions.join(latest, ["case", "received"]).select("patientid", *case))
+        drugs = cut_lineage(self.drugs.join(current, "patientid").select(*case, "drug_short_name"))
+        effects = cut_lineage(self.effects.join(current, "patientid").select(*case, "side_effect"))
+        return by_report(drugs, tasks, "case").distinct(), by_report(effects, tasks, "case").distinct()
 
 
 def case_revisions(sides: list[tuple[CaseRecords, DataFrame]]) -> DataFrame:
@@ -148,15 +159,19 @@ def case_revisions(sides: list[tuple[CaseRecords, DataFrame]]) -> DataFrame:
 def replaced_totals(stored: CaseRecords, landed: CaseRecords, before: tuple[DataFrame, DataFrame]) -> DataFrame:
     """What landing changes in the totals: the cases it touches lose their old counts and get new ones.
 
-    `before` are the drugs and effects of all stored cases. Columns: those of
-    `count_totals`, with n below 0 where counts are taken back. Records that
-    landed before change nothing, since a case counts once however often it lands.
+    `before` are the drugs and effects of all stored cases; those of cases that did
+    not land may be left out. Columns: those of `count_totals`, with n below 0 where
+    counts are taken back. Records that landed before change nothing, since a case
+    counts once however often it lands.
     """
     touched = landed.versions.select("case").distinct()
-    old = [rows.join(touched, "case", "left_semi") for rows in before]
-    was = stored.newest().join(touched, "case", "left_semi")
-    latest = was.unionByName(landed.newest()).groupBy("case").agg(F.max("received").alias("received"))
-    new = [a.unionByName(b).distinct() for a, b in zip(stored.named_by(latest), landed.named_by(latest), strict=True)]
+    old = [cut_lineage(rows.select("case", name).join(touched, "case", "left_semi")) for rows, name in zip(before, TOTALS[1:], strict=True)]
+    was = stored.newest().join(touched, "case", "left_semi").select("case", F.col("received").alias("was"))
+    latest = cut_lineage(landed.newest().join(was, "case", "left"))
+    # Where the stored version is still among the latest, what it names stays.
+    kept = latest.where("was >= received").select("case")
+    newer = landed.named_by(latest.where("was is null or was <= received").select("case", "received"))
+    new = [a.join(kept, "case", "left_semi").unionByName(b).distinct() for a, b in zip(old, newer, strict=True)]
     taken = count_totals(*old, case="case").withColumn("n", -F.col("n"))
     return taken.unionByName(count_totals(*new, case="case")).groupBy(*TOTALS).agg(F.sum("n").alias("n"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sidefx.functions.text import norm
 from sidefx.operators import cooccurrence as cc
@@ -84,11 +85,11 @@ def signal_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Signals that appear, stay or lapse once landed records join the stored reports."""
     t = ReportTables(spark, base_dir)
     stored = tt.CaseRecords.of(t.reports, common.report_drugs(t), common.report_effects(t))
-    drugs, effects = stored.named_by(stored.newest())
-    before = cut_lineage(drugs), cut_lineage(effects)
     landed, _ = _landed(t)
-    totals = cut_lineage(tt.count_totals(*before, case="case"))
-    return tt.signal_changes(totals, cut_lineage(tt.replaced_totals(stored, landed, before)))
+    touched = landed.versions.select("case", F.lit(True).alias("touched")).distinct()
+    before = stored.named_by(stored.newest().join(touched, "case", "left"), t.report_tasks)
+    totals = cut_lineage(tt.count_totals(*[rows.drop("touched") for rows in before], case="case"))
+    return tt.signal_changes(totals, cut_lineage(tt.replaced_totals(stored, landed, tuple(rows.where("touched") for rows in before))))
 
 
 def ror_signals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -49,6 +49,17 @@ def _joins(df):
     return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
 
 
+def test_one_join_gives_all_counts(spark):
+    drugs = spark.createDataFrame([(1, "X"), (1, "Y"), (2, "X"), (3, "Z")], "patientid long, drug_short_name string")
+    effects = spark.createDataFrame([(1, "RASH"), (1, "FEVER"), (2, "RASH"), (4, "NAUSEA")], "patientid long, side_effect string")
+    totals = tt.count_totals(drugs, effects)
+    assert {tuple(r) for r in totals.collect()} == {
+        ("pair", "X", "RASH", 2), ("pair", "X", "FEVER", 1), ("pair", "Y", "RASH", 1), ("pair", "Y", "FEVER", 1),
+        ("drug", "X", None, 2), ("drug", "Y", None, 1), ("effect", None, "RASH", 2), ("effect", None, "FEVER", 1), ("total", None, None, 2),
+    }
+    assert _joins(totals) == 1
+
+
 def test_revisions_join_reports_with_what_they_name_only(spark):
     reports = spark.createDataFrame([(1, "c", dt.date(2014, 1, 1), 0), (2, "c", dt.date(2014, 1, 2), 1)], "patientid long, safetyreportid string, receivedate date, death int")
     drugs = spark.createDataFrame([(1, "X"), (2, "Y")], "patientid long, drug_short_name string")
