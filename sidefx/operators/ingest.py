@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from sidefx.functions.dates import parse_yyyymmdd, utc_date
 from sidefx.functions.numbers import to_double, to_int
 from sidefx.functions.text import norm
+from sidefx.operators.effects import by_report
+
+#: Landed records that one task compares, more or less.
+RECORDS_A_TASK = 100_000
 
 _RAW_COLUMNS = (
     "safetyreportid",
@@ -40,14 +44,20 @@ def record_key(raw_columns: tuple[str, ...] = _RAW_COLUMNS) -> Column:
     return F.xxhash64(F.to_json(content, _JSON_KEEP_NULLS))
 
 
-def distinct_records(raw: DataFrame) -> DataFrame:
+def record_tasks(raw: DataFrame) -> int:
+    """Into how many tasks to deal landed records, so that a task's share doesn't grow with what landed."""
+    return -(-raw.count() // RECORDS_A_TASK)
+
+
+def distinct_records(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """Raw rows keyed by content, each distinct row once, as `patientid`.
 
     Rows equal in every column are collapsed by a hash aggregate on the row
-    itself, which combines copies map-side (a fetch landed many times shrinks
-    to one row per task before the shuffle); the key is computed afterwards.
+    itself. They are dealt to `tasks` tasks by key before that, as many as
+    `record_tasks` says if not given: a task that reads a large file would
+    otherwise hold all its records to look for copies.
     """
-    return raw.distinct().withColumn("patientid", record_key())
+    return by_report(raw.withColumn("patientid", record_key()), record_tasks(raw) if tasks is None else tasks).distinct()
 
 
 def flatten_reports(records: DataFrame, *also: str) -> DataFrame:

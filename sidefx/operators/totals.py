@@ -27,21 +27,20 @@ TOTALS = ["kind", "drug_short_name", "side_effect"]
 UNDATED = "0001-01-01"
 
 
-def record_drugs_and_effects(records: DataFrame, drug_names: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct (patientid, drug_short_name) and (patientid, side_effect) of keyed landed records."""
+def record_drugs_and_effects(records: DataFrame, drug_names: DataFrame, tasks: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Distinct (patientid, drug_short_name) and (patientid, side_effect) of keyed landed records.
+
+    More than one of `tasks` deals the rows to so many tasks by record.
+    """
     elements = records.select("patientid", F.explode(F.col("patient")["drug"]).alias("d")).select(
         "patientid", drug_key(F.col("d")).alias("drug_id"), F.col("d")["medicinalproduct"].alias("medicinalproduct")
     )
-    products = elements.select("drug_id", "medicinalproduct").dropDuplicates(["drug_id"])
+    products = elements.select("drug_id", "medicinalproduct").distinct()
     names = canonical_drug_names(products, drug_names).where(F.col("drug_short_name").isNotNull())
-    drugs = elements.join(names.select("drug_id", "drug_short_name"), "drug_id").select("patientid", "drug_short_name").distinct()
+    drugs = elements.join(names.select("drug_id", "drug_short_name"), "drug_id").select("patientid", "drug_short_name")
     terms = F.transform(F.col("patient")["reaction"], lambda r: norm(r["reactionmeddrapt"]))
-    effects = (
-        records.select("patientid", F.explode(terms).alias("side_effect"))
-        .where(F.col("side_effect").isNotNull())
-        .distinct()
-    )
-    return drugs, effects
+    effects = records.select("patientid", F.explode(terms).alias("side_effect")).where(F.col("side_effect").isNotNull())
+    return by_report(drugs, tasks).distinct(), by_report(effects, tasks).distinct()
 
 
 def count_totals(drugs: DataFrame, effects: DataFrame, case: str = "patientid") -> DataFrame:

@@ -53,9 +53,10 @@ def signal_case_listing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _landed(t: ReportTables) -> tuple[tt.CaseRecords, DataFrame]:
     """Landed records by case, and their typed reports."""
-    records = cut_lineage(ig.distinct_records(t.raw_reports))
+    tasks = ig.record_tasks(t.raw_reports)
+    records = cut_lineage(ig.distinct_records(t.raw_reports, tasks))
     reports = ig.flatten_reports(records)
-    return tt.CaseRecords.of(reports, *tt.record_drugs_and_effects(records, t.drug_names)), reports
+    return tt.CaseRecords.of(reports, *tt.record_drugs_and_effects(records, t.drug_names, tasks)), reports
 
 
 def case_revisions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidefx.functions.dates import utc_date
-from sidefx.operators.ingest import distinct_records
+from sidefx.operators.ingest import distinct_records, record_tasks
 from sidefx.operators.totals import TOTALS, count_totals, record_drugs_and_effects, tables_from_totals
 from sidefx.operators.signals import prr_columns
 from sidefx.session import cut_lineage
@@ -46,11 +46,13 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, drug_nam
     earlier, this = F.col("batch_id") < batch_id, F.lit(batch_id).cast("long").alias("batch_id")
     # Equal records share their landing time, so only keys of the batch's days are read.
     day = F.coalesce(utc_date("landed_at"), F.lit("1970-01-01").cast("date"))
-    found = distinct_records(batch).withColumn("landed_day", day)
+    tasks = record_tasks(batch)
+    found = distinct_records(batch, tasks).withColumn("landed_day", day)
     seen = read_or_empty(spark, keys_path, _KEYS).where(earlier).join(found.select("landed_day").distinct(), "landed_day", "left_semi")
-    records = cut_lineage(found.join(seen.select("landed_day", "patientid"), ["landed_day", "patientid"], "left_anti"))
+    # The key covers the landing time, and alone it keeps records in the tasks they were dealt to.
+    records = cut_lineage(found.join(seen.select("patientid"), "patientid", "left_anti"))
     overwrite_partitions(records.select("patientid", "landed_day", this), keys_path, "landed_day", "batch_id")
-    drugs, effects = record_drugs_and_effects(records, drug_names)
+    drugs, effects = record_drugs_and_effects(records, drug_names, tasks)
     overwrite_partitions(count_totals(drugs, effects).withColumn("batch_id", this), inc_path, "batch_id")
     totals = totals_until(spark, state_dir, batch_id)
     if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:

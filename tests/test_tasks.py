@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from sidefx.plans import report_jobs, request_jobs, signal_jobs
+from sidefx.operators import ingest, totals
+from sidefx.plans import report_jobs, request_jobs, signal_jobs, stream_jobs
 from sidefx.sources import tables
 
 from tests.conftest import canonical_rows
@@ -42,3 +43,21 @@ def test_repeats_are_removed_within_a_tasks_own_reports(spark, small_dir, monkey
     plan = run(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
     assert not re.search(r"hashpartitioning\(patientid#\d+L, (drug_short_name|side_effect)#", plan)
+
+
+def test_landed_records_are_dealt_to_tasks_by_their_number(spark, small_dir, monkeypatch):
+    t = tables.ReportTables(spark, small_dir)
+    records = ingest.distinct_records(t.raw_reports)
+    whole = [canonical_rows(rows.collect()) for rows in (records.select("patientid"), *totals.record_drugs_and_effects(records, t.drug_names))]
+    alerts = stream_jobs.streaming_signal_alerts(spark, small_dir).collect()
+    monkeypatch.setattr(ingest, "RECORDS_A_TASK", t.raw_reports.count() // 7)
+    tasks = ingest.record_tasks(t.raw_reports)
+    records = ingest.distinct_records(t.raw_reports)
+    dealt = [records.select("patientid"), *totals.record_drugs_and_effects(records, t.drug_names, tasks)]
+    for rows in dealt:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan
+        # No task looks for copies among all records of the files it reads.
+        assert not re.search(r"hashpartitioning\(([^)]*source_url|patientid#\d+L, [a-z])", plan)
+    assert tasks > 1 and all(whole) and [canonical_rows(rows.collect()) for rows in dealt] == whole
+    assert alerts and canonical_rows(stream_jobs.streaming_signal_alerts(spark, small_dir).collect()) == canonical_rows(alerts)
