@@ -45,6 +45,12 @@ def test_repeats_are_removed_within_a_tasks_own_reports(spark, small_dir, monkey
     assert not re.search(r"hashpartitioning\(patientid#\d+L, (drug_short_name|side_effect)#", plan)
 
 
+def test_a_task_joins_a_hundred_thousand_reports_at_most(spark, small_dir):
+    t = tables.ReportTables(spark, small_dir)
+    t.reports = spark.range(1_000_001).toDF("patientid")
+    assert t.report_tasks == 11
+
+
 def test_landed_records_are_dealt_to_tasks_by_their_number(spark, small_dir, monkeypatch):
     t = tables.ReportTables(spark, small_dir)
     records = ingest.distinct_records(t.raw_reports)
