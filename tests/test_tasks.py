@@ -34,7 +34,7 @@ def test_reports_are_dealt_to_tasks_by_their_number(spark, small_dir, monkeypatc
     assert whole and canonical_rows(dealt.collect()) == whole
 
 
-@pytest.mark.parametrize("job", ["information_component", "prr_signals", "reporting_surges", "ror_signals", "class_effects", "ebgm_signals", "first_signal_quarter", "signal_case_listing", "polypharmacy_profile"])
+@pytest.mark.parametrize("job", ["information_component", "prr_signals", "reporting_surges", "ror_signals", "class_effects", "ebgm_signals", "first_signal_quarter", "signal_case_listing", "polypharmacy_profile", "probable_duplicate_reports"])
 def test_repeats_are_removed_within_a_tasks_own_reports(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(tables, "REPORTS_A_TASK", 300)
     # With nothing stored on the way, one plan shows the whole job.
