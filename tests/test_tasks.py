@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from sidefx.operators import ingest, totals
-from sidefx.plans import report_jobs, request_jobs, signal_jobs, stream_jobs
+from sidefx.operators import ingest, models, totals
+from sidefx.plans import common, report_jobs, request_jobs, signal_jobs, stream_jobs
 from sidefx.sources import tables
 
 from tests.conftest import canonical_rows
@@ -45,6 +45,14 @@ def test_repeats_are_removed_within_a_tasks_own_reports(spark, small_dir, monkey
     assert not re.search(r"hashpartitioning\(patientid#\d+L, (drug_short_name|side_effect)#", plan)
 
 
+def test_drugs_of_death_features_stay_within_a_tasks_own_reports(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(tables, "REPORTS_A_TASK", 300)
+    t = tables.ReportTables(spark, small_dir)
+    plan = models.death_features(t.reports, common.report_drugs(t))._jdf.queryExecution().executedPlan().toString()
+    assert f", {t.report_tasks}), REPARTITION_BY_NUM" in plan
+    assert not re.search(r"hashpartitioning\(patientid#\d+L, drug_short_name#", plan)
+
+
 def test_a_task_joins_a_hundred_thousand_reports_at_most(spark, small_dir):
     t = tables.ReportTables(spark, small_dir)
     t.reports = spark.range(1_000_001).toDF("patientid")
